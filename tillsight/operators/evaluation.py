@@ -119,10 +119,9 @@ def roc_curve(cases: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
         group_by,
         look_ahead=["positives", "negatives"],
     )
-    corners = steps.where(
-        "(tp = positives AND fp = negatives)"
-        " OR NOT (positives <=> positives_next AND negatives <=> negatives_next)"
-    )
+    is_first = (F.col("tp") == F.col("positives")) & (F.col("fp") == F.col("negatives"))
+    repeats = F.struct("positives", "negatives").eqNullSafe(F.col("next"))
+    corners = steps.where(is_first | ~repeats).drop("positives", "negatives", "next")
     numbered = with_position(materialize(corners), group_by)
 
     def point(position: Column, threshold: Column, fp: Column, tp: Column) -> Column:

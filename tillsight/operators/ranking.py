@@ -74,33 +74,39 @@ def running_sums(
     """Add running sums within each group to rows that are :func:`in_order`.
 
     Each weight gives ``<name>``, its sum up to and including the row, and ``<name>_total``, its
-    sum over the group. Each ``look_ahead`` column gives ``<name>_next``, its value on the next row.
+    sum over the group. With ``look_ahead``, the struct ``next`` holds those columns of the next row.
     """
     group = Window.partitionBy(*group_by)
     across = group.orderBy("_piece._range")
     within = Window.partitionBy("_piece").orderBy("_key")
     up_to_row = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    # Each new column is worked out within its range, then completed from the other ranges.
+    local, summary, carried, completed = {}, {}, {}, {}
+    for name, weight in weights.items():
+        local[name] = F.sum(weight).over(up_to_row)
+        summary[name] = F.sum(weight)
+        carried[f"_{name}"] = F.sum(name).over(across) - F.col(name)
+        carried[f"{name}_total"] = F.sum(name).over(group)
+        completed[name] = F.col(name) + F.col(f"_{name}")
+    if look_ahead:
+        local["next"] = F.lead(F.struct(*look_ahead)).over(within)
+        summary["next"] = F.min_by(F.struct(*look_ahead), "_key")
+        carried["_next"] = F.lead("next").over(across)
+        completed["next"] = F.coalesce("next", "_next")
+
     rows = ordered.withColumn("_piece", F.struct("_range", *group_by))
-    summaries = rows.groupBy("_piece", *group_by).agg(
-        *(F.sum(weight).alias(name) for name, weight in weights.items()),
-        *(F.min_by(name, "_key").alias(name) for name in look_ahead),
-    )
-    from_other_ranges = summaries.select(
-        "_piece",
-        *((F.sum(name).over(across) - F.col(name)).alias(f"_{name}") for name in weights),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in weights),
-        *(F.lead(name).over(across).alias(f"_{name}") for name in look_ahead),
+    from_other_ranges = (
+        rows.groupBy("_piece", *group_by)
+        .agg(*(aggregate.alias(name) for name, aggregate in summary.items()))
+        .withColumns(carried)
+        .select("_piece", *carried)
     )
-    local = {name: F.sum(weight).over(up_to_row) for name, weight in weights.items()}
-    local |= {f"{name}_next": F.lead(name).over(within) for name in look_ahead}
-    completed = {name: F.col(name) + F.col(f"_{name}") for name in weights}
-    completed |= {f"{name}_next": F.coalesce(f"{name}_next", f"_{name}") for name in look_ahead}
     return (
         rows.withColumns(local)
         .join(from_other_ranges, "_piece")
         .withColumns(completed)
-        .drop("_piece", *(f"_{name}" for name in chain(weights, look_ahead)))
+        .drop("_piece", *(f"_{name}" for name in local))
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructField, StructType
 from tillsight import schemas
 from tillsight.sources.files import publishing
 
-# Spark's defaults escape with backslashes and trim text on writing; RFC 4180 does neither.
+# RFC 4180. By default Spark escapes with backslashes, trims text and drops quoted NUL characters.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

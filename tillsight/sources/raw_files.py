@@ -8,9 +8,11 @@ from tillsight.sources.scratch import stage
 
 def with_file_origin(text: DataFrame) -> DataFrame:
     """Tag the rows of a batch or streaming text source with the file split they were read from."""
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )

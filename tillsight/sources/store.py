@@ -32,6 +32,12 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
+    """Semi- or anti-join on a key in which null is a value like any other."""
+    keys = others.select(*(F.col(name).alias(f"_{name}") for name in key))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], how)
+
+
 class Store:
     """The tables in one folder, as they stood when the store was opened."""
 
@@ -68,12 +74,12 @@ class Store:
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
         rank = F.rank().over(newest_first) if len(change_sets) > 1 else F.lit(1)
         newest = changes.withColumn("_rank", rank).where("_rank = 1 AND NOT _removed")
-        same_key = [base[name].eqNullSafe(changes[name]) for name in table.key]
-        return base.join(changes, same_key, "anti").unionByName(newest.select(table.schema.names))
+        unchanged = _match_keys(base, changes, table.key, "anti")
+        return unchanged.unionByName(newest.select(table.schema.names))
 
     def lookup(self, table: Table, rows: DataFrame) -> DataFrame:
         """Current rows of ``table`` whose key occurs in ``rows``."""
-        return self.read(table).join(rows.select(*table.key).distinct(), list(table.key), "semi")
+        return _match_keys(self.read(table), rows.select(*table.key).distinct(), table.key, "semi")
 
 
 class Transaction(Store):
