@@ -19,7 +19,7 @@ DAY_OFFSETS = (0, 5, 6, 10, 51, 52, 97, 98, 100, 101, 107, 157, 284, 285, 286, 3
 
 CUSTOMER_IDS = ("", "cust00001", "CUST100000", "Ω", "𝒵", "～", *(f"CUST{n:05}" for n in range(60)))
 # The two "São" differ in Unicode form; the last two sort differently by code point and by UTF-16.
-REGIONS = ("North", "north", " North", "", "São", "São", 'A, "B"', "x\ny", "🧩", "～")
+REGIONS = ("North", "north", " North", "", "S\xe3o", "São", 'A, "B"', "x\ny", "🧩", "～")
 CATEGORIES = ("Tools", "Tools ", "Toys", "Unlisted", "", "back\\slash", "null")
 AMOUNTS = ("0.00", "0.50", "1.50", "2.50", "-40.05", "99.99", "1249.00", "99999.50", "9999999.99")
 RATES = ("0.0000", "0.1000", "0.1250", "0.3333", "-0.0300", "1.0000")

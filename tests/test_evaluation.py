@@ -42,7 +42,9 @@ def test_auc_agrees_with_mllib(spark):
     cases = spark.range(20_000).selectExpr(
         "int(id % 3 = 0) AS churned", "double(pmod(hash(id), 900) + churned * 200) AS score"
     )
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="churned", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="churned", numBins=0
+    )
     assert evaluation.roc_auc(cases).first().roc_auc == round(evaluator.evaluate(cases), 4)
 
 

@@ -121,7 +121,9 @@ def test_refresh_copes_with_too_few_customers_for_a_model(spark, request, tables
     assert rows_of(reports.full_refresh_job(spark, data_dir)) == [(*figures, None)]
 
 
-def test_refresh_resumes_at_the_first_unfinished_stage(spark, small, small_dir, tmp_path, monkeypatch):
+def test_refresh_resumes_at_the_first_unfinished_stage(
+    spark, small, small_dir, tmp_path, monkeypatch
+):
     def run() -> str:
         return refresh.run_full_refresh(
             small.order_files, small.customer_files, str(tmp_path), SMALL_FOREST
@@ -149,10 +151,10 @@ def test_refresh_resumes_at_the_first_unfinished_stage(spark, small, small_dir,
 def test_refresh_from_raw_files_starts_afresh_after_a_finished_run(spark, tmp_path, capsys):
     orders, accounts = tmp_path / "orders.csv", tmp_path / "accounts.csv"
     accounts.write_text(f"{','.join(CUSTOMER_FEED.schema.names)}\nC1,,,2020-01-01\n")
-    command = ["refresh", f"--orders={orders}", f"--customers={accounts}", f"--output={tmp_path}/out"]
+    header = ",".join(ORDER_FEED.schema.names)
     for revenue in (5, 8):
-        orders.write_text(f"{','.join(ORDER_FEED.schema.names)}\nO1,C1,2024-01-01,,,,,,{revenue},\n")
-        main(command)
+        orders.write_text(f"{header}\nO1,C1,2024-01-01,,,,,,{revenue},\n")
+        main(["refresh", f"--orders={orders}", f"--customers={accounts}", f"--output={tmp_path}"])
         assert json.loads(capsys.readouterr().out)["total_revenue"] == revenue
 
 
@@ -160,7 +162,7 @@ def test_rerun_drops_customers_who_left_an_audience(spark, small_dir, empty_dir,
     for data_dir in (small_dir, empty_dir):
         members = customers.campaign_audiences(spark, data_dir, str(tmp_path))
         for audience in ("win_back", "no_retargeting"):
-            listed = spark.read.csv(str(tmp_path / names.AUDIENCES / f"{audience}.csv"), header=True)
+            listed = spark.read.csv(f"{tmp_path}/{names.AUDIENCES}/{audience}.csv", header=True)
             expected = members.where(F.col("audience") == audience)
             assert rows_of(listed.select("customer_id")) == rows_of(expected.select("customer_id"))
 

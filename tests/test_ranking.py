@@ -15,7 +15,7 @@ def rows(spark):
     """One group holds half the rows, one is null and one has a single row; values tie often."""
     return spark.range(SIZE).selectExpr(
         "id",
-        "CASE WHEN id = 0 THEN 'alone' WHEN id % 2 = 0 THEN 'big' WHEN id % 3 = 0 THEN '🧩' END team",
+        "CASE WHEN id = 0 THEN 'one' WHEN id % 2 = 0 THEN 'big' WHEN id % 3 = 0 THEN '🧩' END team",
         "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 1 THEN pmod(hash(id), 700) END AS value",
         "pmod(hash(id, 1), 5) AS weight",
     )
@@ -59,5 +59,13 @@ def test_rows_at_finds_order_statistics(rows):
     assert found == {place: in_order[place] for place in places}
 
 
+def test_labels_get_the_same_numbers_however_many_there_are(rows, monkeypatch):
+    in_one_task = ranking.rank_by_measure(rows, "id", "value", "weight")
+    monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", SIZE - 1)
+    in_ranges = ranking.rank_by_measure(rows, "id", "value", "weight")
+    assert in_ranges.dtypes == in_one_task.dtypes
+    assert_same_rows(in_ranges, in_one_task)
+
+
 def test_no_rows_give_no_positions(rows):
     assert ranking.with_position(ranking.in_order(rows.limit(0), ["id"])).isEmpty()

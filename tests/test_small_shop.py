@@ -150,7 +150,7 @@ def test_customer_without_account_is_scored_but_has_no_cohort_or_label(lines, ac
 
 def test_line_without_category_counts_in_the_total_only(lines, accounts):
     more = with_line(lines)
-    assert sales.kpis(more, accounts).first().total_revenue == 1107
+    assert sales.kpis(more, order_rollup(more), accounts).first().total_revenue == 1107
     assert sum(row.revenue for row in sales.category_performance(more).collect()) == 1100
 
 

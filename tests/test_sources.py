@@ -1,23 +1,27 @@
 """Reading and publishing files."""
 
 import csv
+import os
 import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, frame, rows_of, session_settings
 from tillsight import schemas
-from tillsight.sources import csv_files, files, raw_files, scratch, small_tables
+from tillsight.sources import csv_files, files, raw_files, scratch, small_tables, tables
 
 SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def csv_parts(folder: Path) -> list[list[list[str]]]:
     """The records of each part file, in file-name order, as Python's own reader sees them."""
+    csv.field_size_limit(10**6)
     parts = []
     for path in sorted(folder.glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
@@ -26,11 +30,13 @@ def csv_parts(folder: Path) -> list[list[list[str]]]:
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    pieces = [*'a ,"\\\n\r\t#\'\0', "\r\n", "null", "\\N", "NaN", "é", "é", "🧩", "﻿", " "]
+    # Made-up text, built from everything that a CSV reader might treat specially.
+    pieces = [*"a ,\"\\\n\r\t#'\0﻿ 🧩", "\r\n", "null", "\\N", "NaN", "\xe9", "é"]
     rng = random.Random(1)
     texts = [*pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 6))) for _ in range(3_000))]
     texts.append("long " * 50_000)
-    df = frame(spark, [(text, n, text) for n, text in enumerate(texts)], "a string, n int, z string")
+    rows = [(text, n, text) for n, text in enumerate(texts)]
+    df = frame(spark, rows, "a string, n int, z string")
     csv_files.write_csv(df, str(tmp_path / "out"))
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), df.schema), df)
     records = [record for part in csv_parts(tmp_path / "out") for record in part[1:]]
@@ -64,6 +70,18 @@ def test_a_day_of_identical_lines_spreads_over_several_files(spark):
     assert max(sizes) <= 2_000
 
 
+@pytest.mark.parametrize(("region", "splits"), [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_large_csv_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, region, splits):
+    path = tmp_path / "customers.csv"
+    path.write_text(",".join(schemas.CUSTOMERS.names) + f"\nC1, x ,{region},2024-01-01" * 500)
+    whole = rows_of(csv_files.read_customers(spark, str(path)))
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = csv_files.read_customers(spark, str(path))
+        assert (found.rdd.getNumPartitions() > 1) == splits
+        assert rows_of(found) == whole
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "customers.csv"
     path.write_bytes(b"signup_date,note,region,customer_id,segment_true\r\n2024-01-02,x,N,C1,S\r\n")
@@ -95,6 +113,18 @@ def test_tables_are_checked_for_columns_and_types(spark):
     assert rows_of(schemas.require_schema(typed, schema, "t")) == [(datetime(2024, 1, 1, 23), 1.5)]
 
 
+def test_recent_rows_open_only_the_files_that_hold_them(spark, tmp_path):
+    for day in (1, 2, 3):
+        pq.write_table(pa.table({"at": [datetime(2024, 1, day)]}), tmp_path / f"{day}.parquet")
+        os.utime(tmp_path / f"{day}.parquet", (day, day))
+    table, is_recent = spark.read.parquet(str(tmp_path)), F.dayofmonth("at") > 1
+    expected = [(datetime(2024, 1, 2),), (datetime(2024, 1, 3),)]
+    assert rows_of(tables.recent_rows(table.distinct(), is_recent)) == expected
+    recent = tables.recent_rows(table, is_recent)
+    (tmp_path / "1.parquet").write_bytes(b"damaged for the test, so that opening it would fail")
+    assert rows_of(recent) == expected
+
+
 def test_raw_lines_keep_their_numbers_across_file_splits(spark, tmp_path):
     contents = {"big.csv": [f"line {n}" if n % 7 else "" for n in range(3_000)], "é +%.csv": ["x"]}
     for name, lines in contents.items():

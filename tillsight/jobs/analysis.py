@@ -13,7 +13,7 @@ from tillsight.operators.orders import order_rollup, snapshot_of
 from tillsight.session import side_by_side
 from tillsight.sources.csv_files import read_customers, read_transactions, write_csv
 from tillsight.sources.files import child, write_json
-from tillsight.sources.scratch import stage
+from tillsight.sources.scratch import materialize, stage
 from tillsight.sources.small_tables import collect_at_most
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,8 @@ def parallel_lists(ordered: DataFrame, **lists: Column) -> dict[str, list]:
     return {name: [row[index] for row in rows] for index, name in enumerate(lists)}
 
 
-def _kpi_section(lines: DataFrame, accounts: DataFrame) -> dict:
-    return decimals_as_doubles(sales.kpis(lines, accounts)).first().asDict()
+def _kpi_section(lines: DataFrame, orders: DataFrame, accounts: DataFrame) -> dict:
+    return decimals_as_doubles(sales.kpis(lines, orders, accounts)).first().asDict()
 
 
 def _trend_section(monthly: DataFrame, values: Column) -> dict:
@@ -61,7 +61,8 @@ def _segment_section(scored: DataFrame) -> dict:
 
 def _cohort_section(orders: DataFrame, accounts: DataFrame) -> dict:
     retention = cohorts.cohort_retention(cohorts.cohort_counts(orders, accounts))
-    cells = {(cohort, age): value for cohort, age, value in cohorts.cohort_matrix(retention).collect()}
+    heatmap = cohorts.cohort_matrix(retention).collect()
+    cells = {(cohort, age): value for cohort, age, value in heatmap}
     labels = sorted({cohort for cohort, _ in cells})
     ages = sorted({age for _, age in cells})
     matrix = [[cells[cohort, age] for age in ages] for cohort in labels]
@@ -73,7 +74,7 @@ def analysis_report(
 ) -> dict:
     """All sections of the report but ``churn``. Amounts outside ``kpis`` are whole rupees."""
     sections = {
-        "kpis": partial(_kpi_section, lines, accounts),
+        "kpis": partial(_kpi_section, lines, orders, accounts),
         "monthly_revenue": partial(
             _trend_section, sales.monthly_revenue(lines), round_half_even("revenue")
         ),
@@ -90,12 +91,20 @@ def analysis_report(
 
 
 def publish_analysis(lines: DataFrame, accounts: DataFrame, output_dir: str) -> dict:
-    """Publish the RFM file and the report in place of earlier ones, and return the report."""
-    orders = stage(order_rollup(lines).drop("order_id", "region"))
-    scored = rfm.rfm_scores(orders, snapshot_of(lines))
-    report = analysis_report(lines, orders, accounts, scored)
+    """Publish the RFM file and the report in place of earlier ones, and return the report.
+
+    The lines are read twice, to condense them and to roll them up into orders.
+    """
+    spark = lines.sparkSession
+    condensed, orders = side_by_side(
+        spark,
+        partial(materialize, sales.condensed_lines(lines)),
+        partial(stage, order_rollup(lines).drop("order_id", "region")),
+    )
+    scored = rfm.rfm_scores(orders, snapshot_of(condensed))
+    report = analysis_report(condensed, orders, accounts, scored)
     write_csv(rfm.rfm_with_customer(scored, accounts), child(output_dir, names.RFM_CSV))
-    write_json(lines.sparkSession, report, child(output_dir, names.REPORT_JSON))
+    write_json(spark, report, child(output_dir, names.REPORT_JSON))
     log.info("published the analysis in %s: %s", output_dir, report["kpis"])
     return report
 

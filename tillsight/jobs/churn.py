@@ -14,7 +14,7 @@ from tillsight.operators.churn import churn_rate
 from tillsight.operators.orders import snapshot_of
 from tillsight.session import side_by_side
 from tillsight.sources.csv_files import read_rfm
-from tillsight.sources.files import child, read_json, write_json
+from tillsight.sources.files import child, exists, read_json, write_json
 from tillsight.sources.reports import METRIC_NAMES
 from tillsight.sources.scratch import materialize
 
@@ -92,4 +92,7 @@ def run_churn_model(
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> dict:
     """Model churn on the CSV inputs in ``input_dir``, after the sales analysis has run on them."""
+    report_path = child(output_dir, names.REPORT_JSON)
+    if not exists(spark, report_path):
+        raise FileNotFoundError(f"{report_path} is missing; run the sales analysis first")
     return publish_churn(*load_inputs(spark, input_dir), output_dir, settings)

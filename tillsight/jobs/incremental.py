@@ -7,12 +7,15 @@ a time by which loading is complete: a line that turns up later with an earlier
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import total
 from tillsight.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Table, Transaction, transaction
+from tillsight.sources.tables import recent_rows
 
 ORDERS = Table(
     "orders",
@@ -71,32 +74,34 @@ def fold_into_months(store: Transaction, lines: DataFrame) -> DataFrame:
     """Add the lines to the months they are dated in, keeping late ones apart; return the months."""
     month_end, loaded_on = F.last_day("order_date"), F.col("loaded_at").cast("date")
     late = F.datediff(loaded_on, month_end) > DAYS_TO_CLOSE
-    one_line_months = lines.where(F.col("order_date").isNotNull()).withColumns(
-        {
-            "month_end": month_end,
-            "revenue_at_close": F.when(~late, F.col("revenue")),
-            "late_lines": late.cast("long"),
-            "late_revenue": F.when(late, F.col("revenue")),
-            "last_restated_on": F.when(late, loaded_on),
-        }
+    additions = (
+        lines.where(present("order_date"))
+        .groupBy(month_end.alias("month_end"))
+        .agg(
+            F.sum(F.when(~late, F.col("revenue"))).alias("revenue_at_close"),
+            F.count_if(late).alias("late_lines"),
+            F.sum(F.when(late, F.col("revenue"))).alias("late_revenue"),
+            F.sum("revenue").alias("revenue"),
+            F.max(F.when(late, loaded_on)).alias("last_restated_on"),
+        )
     )
     rules = dict.fromkeys(("revenue_at_close", "late_lines", "late_revenue", "revenue"), total)
-    return store.merge(MONTHS, one_line_months, rules | {"last_restated_on": F.max})
+    return store.merge(MONTHS, materialize(additions), rules | {"last_restated_on": F.max})
 
 
 def apply_loads(lines: DataFrame, store_dir: str, fold: Fold, through: datetime) -> None:
     """Fold the lines loaded since the last run into the store; each fold needs its own store."""
 
-    def moment(text: str):
-        return F.lit(text).cast(TIMESTAMP)
+    def loaded_by(moment: str) -> Column:
+        return F.col("loaded_at") <= F.lit(moment).cast(TIMESTAMP)
 
     with transaction(lines.sparkSession, store_dir) as store:
-        new_lines = lines.where(F.col("loaded_at") <= moment(through.isoformat()))
+        is_new = loaded_by(through.isoformat())
         if reached := store.progress.get("loaded_through"):
             if through <= datetime.fromisoformat(reached):
                 return
-            new_lines = new_lines.where(F.col("loaded_at") > moment(reached))
-        fold(store, new_lines)
+            is_new &= ~loaded_by(reached)
+        fold(store, recent_rows(lines, is_new))
         store.progress["loaded_through"] = through.isoformat()
 
 

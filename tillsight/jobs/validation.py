@@ -13,7 +13,9 @@ from tillsight.sources.files import child
 from tillsight.sources.tables import write_table
 
 
-def _set_aside(checked: DataFrame, failing: DataFrame, checks: Iterable[str], path: str) -> DataFrame:
+def _set_aside(
+    checked: DataFrame, failing: DataFrame, checks: Iterable[str], path: str
+) -> DataFrame:
     """Publish the failing rows, and count each check's failures from what was published."""
     write_table(failing, path)
     published = failing.sparkSession.read.schema(failing.schema).parquet(path)

@@ -1,0 +1,37 @@
+"""Sets of labels as the bits of one integer.
+
+Such a set merges like a sum: it has a fixed size and is combined before the shuffle. Counting
+distinct labels the general way instead shuffles one row for every label in every group.
+"""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_LABELS = 64
+
+
+@dataclass(frozen=True)
+class LabelBits:
+    """One bit for each non-null value of a column."""
+
+    column: str
+    labels: list[str]
+
+    @classmethod
+    def find(cls, df: DataFrame, column: str) -> Self | None:
+        """Scan the column for its labels; None if it has none, or more than there are bits."""
+        found = df.select(column).dropna().distinct().limit(MAX_LABELS + 1).collect()
+        return cls(column, [row[0] for row in found]) if 0 < len(found) <= MAX_LABELS else None
+
+    def union(self) -> Column:
+        """Aggregate for the set of labels in a group."""
+        place = F.array_position(F.lit(self.labels), F.col(self.column)) - 1
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+        return F.zeroifnull(F.bit_or(bit))
+
+    def members(self, mask: Column | str) -> Column:
+        """Array of the labels in a set."""
+        return F.filter(F.lit(self.labels), lambda _, place: F.getbit(mask, place) == 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.months import cohort_label, month_starts, next_month_start
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio, round_half_even, total
 from tillsight.operators.orders import (
     order_rollup,
@@ -80,7 +81,7 @@ def churn_rate_breakdown(labelled: DataFrame) -> DataFrame:
         cohort_label("signup_date").alias("cohort"),
         F.col("segment_true").alias("type"),
     )
-    stacked = dimensions.unpivot("churned", None, "dimension", "label").dropna(subset="label")
+    stacked = dimensions.unpivot("churned", None, "dimension", "label").where(present("label"))
     return churn_rate(stacked, ["dimension", "label"])
 
 
@@ -111,11 +112,11 @@ def _status_changes(orders: DataFrame, accounts: DataFrame, inactive_days: int)
     them active until ``lapse``. That is a few rows per buying month, where checking every customer
     against every month of the calendar would multiply the two.
     """
-    signups = accounts.select("customer_id", "signup_date").dropna()
+    signups = accounts.select("customer_id", "signup_date").where(present("signup_date"))
     old_enough = next_month_start(F.date_add("signup_date", inactive_days - 1))
     quiet_too_long = next_month_start(F.date_add("last_order", inactive_days))
     buying_months = (
-        orders.where(F.col("order_date").isNotNull())
+        orders.where(present("order_date"))
         .groupBy("customer_id", next_month_start("order_date").alias("seen"))
         .agg(F.max("order_date").alias("last_order"))
         .join(signups, "customer_id")
@@ -138,7 +139,7 @@ def _status_changes(orders: DataFrame, accounts: DataFrame, inactive_days: int)
             F.when(was_churned & ~stays_churned, seen).alias("returned"),
         )
         .unpivot([], None, "change", "as_of")
-        .dropna()
+        .where(present("as_of"))
     )
 
 

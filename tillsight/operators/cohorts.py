@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.months import cohort_label, month_start, months_apart
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio, round_half_even, total
 from tillsight.schemas import DATE, INT, LONG, cast_to, schema_of
 from tillsight.sources.scratch import materialize
@@ -23,8 +24,8 @@ MAX_PIVOT_COLUMNS = 10_000
 
 def orders_with_signup(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Dated rows of customers whose account has a signup_date, with that date."""
-    signups = accounts.select("customer_id", "signup_date").where(F.col("signup_date").isNotNull())
-    return orders.where(F.col("order_date").isNotNull()).join(signups, "customer_id")
+    signups = accounts.select("customer_id", "signup_date").where(present("signup_date"))
+    return orders.where(present("order_date")).join(signups, "customer_id")
 
 
 def cohort_index(orders: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def cohort_lifetime_value(orders: DataFrame, accounts: DataFrame, snapshot: Colu
     What a customer spent before their signup month counts toward the value from age 0 on.
     """
     cohorts = (
-        accounts.where(F.col("signup_date").isNotNull())
+        accounts.where(present("signup_date"))
         .groupBy(month_start("signup_date").alias("cohort_month"))
         .agg(F.count("*").alias("signups"))
         .withColumn("age", months_apart("cohort_month", F.date_sub(snapshot, 1)))
@@ -133,5 +134,5 @@ def cohort_lifetime_value(orders: DataFrame, accounts: DataFrame, snapshot: Colu
             total("revenue").alias("revenue"),
         )
         .withColumn("value_per_signup", ratio(earned, "signups"))
-        .where(F.col("signups").isNotNull())
+        .where(present("signups"))
     )

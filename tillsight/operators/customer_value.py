@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import band_of, ratio
 from tillsight.operators.orders import rfm_base
 from tillsight.operators.ranking import in_order, with_position
@@ -15,7 +16,7 @@ def top_customers_by_region(orders: DataFrame, accounts: DataFrame, top: int = 1
     Spark cuts each partition down to its own leaders before the shuffle, so a large region does
     not end up in one task. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    regions = accounts.select("customer_id", "region").dropna()
+    regions = accounts.select("customer_id", "region").where(present("region"))
     candidates = materialize(rfm_base(orders).drop("last_order").join(regions, "customer_id"))
     totals = candidates.groupBy("region").agg(F.sum("monetary").alias("region_total"))
     by_spend = Window.partitionBy("region").orderBy(F.desc("monetary"), "customer_id")

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.display import count_text, percent_text, rate_text, rupee_text
 from tillsight.functions.numbers import round_half_even
+from tillsight.operators.ranking import number_labels
 
 NO_DATA = "–"
 
@@ -68,5 +69,5 @@ def headline_metrics(
         lambda a, b: a.unionByName(b, allowMissingColumns=True),
         (section.withColumn("section", F.lit(number)) for number, section in enumerate(sections)),
     )
-    position = F.row_number().over(Window.orderBy("section", revenue.desc(), "label"))
-    return stacked.select(position.alias("position"), "label", "value", "display")
+    numbered = number_labels(stacked, position=["section", -revenue, "label"])
+    return numbered.select("position", "label", "value", "display")

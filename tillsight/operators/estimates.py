@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean
 from tillsight.operators.churn import INACTIVE_DAYS
 from tillsight.operators.cohorts import CELL, cohort_index, orders_with_signup
@@ -49,7 +50,7 @@ def active_buyers(lines: DataFrame, window_days: int = INACTIVE_DAYS) -> DataFra
     and tails backward by one day at a time: three merges per day instead of ``window_days``.
     """
     daily = materialize(
-        lines.dropna(subset=["customer_id", "order_date", "region"])
+        lines.where(present("customer_id", "order_date", "region"))
         .groupBy("region", F.unix_date("order_date").alias("day"))
         .agg(F.count("*").alias("lines"), _buyer_sketch().alias("buyers"))
     )
@@ -102,7 +103,7 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
         "order_value", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY
     )
     return (
-        orders.dropna(subset=["order_date", "region"])
+        orders.where(present("order_date", "region"))
         .groupBy(F.last_day("order_date").alias("month_end"), "region")
         .agg(
             F.count("*").alias("orders"),

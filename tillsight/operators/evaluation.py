@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import band_of, ratio, round_half_even, total
 from tillsight.operators.churn import INACTIVE_DAYS
 from tillsight.operators.ranking import in_order, running_sums, with_position
@@ -36,7 +37,8 @@ def scored_cases(
     )
     horizon = F.col("scored_on"), F.date_add("scored_on", horizon_days - 1)
     bought = F.col("first").between(*horizon) | F.col("last").between(*horizon)
-    cases = risk_scores.where(F.col("score").between(0, 1)).distinct().withColumn("churned", F.lit(1))
+    valid_scores = risk_scores.where(F.col("score").between(0, 1)).distinct()
+    cases = valid_scores.withColumn("churned", F.lit(1))
     for ahead in (0, 1):
         cases = (
             cases.withColumn("block", block_of("scored_on") + ahead)
@@ -163,7 +165,7 @@ def roc_downsample(
         index.cast("int").alias("position"),
         round_half_even("fpr", 4).alias("fpr"),
         round_half_even("tpr", 4).alias("tpr"),
-    ).dropna(subset="position")
+    ).where(present("position"))
 
 
 def decile_lift(cases: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:

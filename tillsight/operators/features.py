@@ -5,9 +5,10 @@ features already cover the 90 days the label is about: a model fitted to it desc
 churned. The forward table takes its features from before those days, so its model predicts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean, total
 from tillsight.operators.churn import (
     INACTIVE_DAYS,
@@ -16,6 +17,7 @@ from tillsight.operators.churn import (
     labelled_customers,
 )
 from tillsight.operators.orders import order_baskets, snapshot_of
+from tillsight.operators.ranking import number_labels
 from tillsight.sources.scratch import materialize, stage
 
 # distinct_categories is the widest single basket, not a lifetime count. avg_discount_used weighs
@@ -54,7 +56,7 @@ def _profile(counted: Column) -> list[Column]:
 
 
 def _per_customer(baskets: DataFrame, *aggregates: Column) -> DataFrame:
-    return baskets.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*aggregates)
+    return baskets.where(present("customer_id")).groupBy("customer_id").agg(*aggregates)
 
 
 def customer_features(baskets: DataFrame) -> DataFrame:
@@ -74,8 +76,9 @@ def region_codes(customers: DataFrame) -> DataFrame:
 
     The codes are staged, so Spark knows their size and need not shuffle customers by region.
     """
-    code = F.row_number().over(Window.orderBy("region")) - 1
-    return stage(customers.select("region").dropna().distinct().withColumn("region_enc", code))
+    regions = customers.select("region").where(present("region")).distinct()
+    numbered = number_labels(regions, number=["region"])
+    return stage(numbered.select("region", (F.col("number") - 1).alias("region_enc")))
 
 
 def encode_region(customers: DataFrame, codes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ is trimmed or case-folded, and an empty field is null.
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ def file_layouts(file_lines: DataFrame, schema: StructType) -> DataFrame:
     """For each file with a valid header: its ``width`` and the ``places`` of the columns."""
     names = F.col("names")
 
-    def named_once(column: str):
+    def named_once(column: str) -> Column:
         return F.size(F.filter(names, lambda name: name == column)) == 1
 
     return (
@@ -65,14 +65,29 @@ def judge_lines(file_lines: DataFrame, layouts: DataFrame, schema: StructType) -
         .withColumn("fields", record_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns(values)
-        .select(*file_lines.columns, *values, F.coalesce(*reasons, F.lit(ACCEPTED)).alias("verdict"))
+        .withColumn("verdict", F.coalesce(*reasons, F.lit(ACCEPTED)))
+        .select(*file_lines.columns, *values, "verdict")
+    )
+
+
+def _count_copies(lines: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``.
+
+    The rows are grouped as one struct. Grouped column by column, they would be left where an
+    earlier join on file_name put them, and a huge file would stay in one task.
+    """
+    return (
+        lines.groupBy(F.struct(*lines.columns).alias("line"))
+        .agg(F.count("*").alias("copies"))
+        .select("line.*", "copies")
     )
 
 
 def check_files(file_lines: DataFrame, schema: StructType) -> DataFrame:
     """Every line after the header, once however often it was delivered, typed and judged."""
     data_lines = file_lines.where(F.col("line_no") > HEADER_LINE).select(FILE_LINES.names)
-    return judge_lines(data_lines.distinct(), file_layouts(file_lines, schema), schema)
+    once_each = _count_copies(data_lines).drop("copies")
+    return judge_lines(once_each, file_layouts(file_lines, schema), schema)
 
 
 def file_audit(file_lines: DataFrame, schema: StructType) -> DataFrame:
@@ -83,12 +98,12 @@ def file_audit(file_lines: DataFrame, schema: StructType) -> DataFrame:
     is_data = F.col("line_no") > HEADER_LINE
     return (
         judge_lines(file_lines, file_layouts(file_lines, schema), schema)
-        .groupBy("file_name", "line_no", "verdict")
-        .agg((F.count("*") - 1).alias("surplus"))
+        .select("file_name", "line_no", "verdict")
+        .transform(_count_copies)
         .groupBy("file_name")
         .agg(
             F.every(F.col("verdict") != "bad_header").alias("header_ok"),
-            F.sum("surplus").alias("repeated_rows"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
             F.count_if(is_data).alias("data_lines"),
             *(
                 F.count_if(is_data & (F.col("verdict") == verdict)).alias(verdict)

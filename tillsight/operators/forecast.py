@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.months import month_start, months_apart
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import as_double, ratio, total
 from tillsight.sources.scratch import materialize
 
@@ -30,14 +31,14 @@ def _revenue_between(first: int, last: int) -> Column:
 def _monthly_history(lines: DataFrame) -> DataFrame:
     """Each series' months, once per kind of prediction, as offsets from that kind's origin."""
     monthly = materialize(
-        lines.where(F.col("order_date").isNotNull())
+        lines.where(present("order_date"))
         .groupBy("region", "category", month_start("order_date").alias("month"))
         .agg(total("revenue").alias("revenue"))
     )
     last_month = monthly.agg(F.max("month")).scalar()
     origins = {"backtest": F.add_months(last_month, -QUARTER), "forecast": last_month}
     return (
-        monthly.dropna(subset=["region", "category"])
+        monthly.where(present("region", "category"))
         .withColumns(origins)
         .unpivot(monthly.columns, list(origins), "kind", "origin")
         .withColumn("offset", months_apart("origin", "month"))

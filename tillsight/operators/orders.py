@@ -8,9 +8,9 @@ fixed size and is combined before the shuffle, so a huge order or customer burde
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean, total
-
-_MASK_BITS = 64
+from tillsight.operators.bitmasks import LabelBits
 
 
 def snapshot_date(lines: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def snapshot_of(lines: DataFrame) -> Column:
 def order_rollup(lines: DataFrame, *further_aggregates: Column) -> DataFrame:
     """One row per order: customer_id, order_date, region and order_value."""
     return (
-        lines.where(F.col("order_id").isNotNull())
+        lines.where(present("order_id"))
         .groupBy("order_id")
         .agg(
             F.min("customer_id").alias("customer_id"),
@@ -38,33 +38,19 @@ def order_rollup(lines: DataFrame, *further_aggregates: Column) -> DataFrame:
     )
 
 
-def _distinct_categories(lines: DataFrame) -> Column:
-    """Aggregate that counts distinct categories.
-
-    ``count_distinct`` costs a second shuffle of nearly all lines. A shop whose categories fit
-    into the bits of one integer does without it.
-    """
-    found = lines.select("category").dropna().distinct().limit(_MASK_BITS + 1).collect()
-    if not 0 < len(found) <= _MASK_BITS:
-        return F.count_distinct("category")
-    place = F.array_position(F.lit([row.category for row in found]), F.col("category")) - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0)).cast("long")
-
-
 def order_baskets(lines: DataFrame) -> DataFrame:
     """The order rollup, with each order's number of categories and its mean discount."""
+    bits = LabelBits.find(lines, "category")
+    categories = F.bit_count(bits.union()).cast("long") if bits else F.count_distinct("category")
     return order_rollup(
-        lines,
-        _distinct_categories(lines).alias("n_categories"),
-        mean("discount_pct").alias("avg_discount"),
+        lines, categories.alias("n_categories"), mean("discount_pct").alias("avg_discount")
     )
 
 
 def rfm_base(orders: DataFrame) -> DataFrame:
     """One row per customer with an order: last_order, frequency (orders), monetary (their sum)."""
     return (
-        orders.where(F.col("customer_id").isNotNull())
+        orders.where(present("customer_id"))
         .groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_order"),

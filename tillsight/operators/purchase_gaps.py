@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio
 
 
 def purchase_days(purchases: DataFrame) -> DataFrame:
     """Distinct customer_id and order_date pairs. However busy, a customer has one row a day."""
-    return purchases.select("customer_id", "order_date").dropna().distinct()
+    pair = ["customer_id", "order_date"]
+    return purchases.where(present(*pair)).select(pair).distinct()
 
 
 def with_next_purchase(days: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def gap_distribution(orders: DataFrame) -> DataFrame:
     all_gaps = F.sum("gaps").over(Window.partitionBy())
     return (
         with_next_purchase(purchase_days(orders))
-        .where(F.col("gap_days").isNotNull())
+        .where(present("gap_days"))
         .groupBy("gap_days")
         .agg(F.count("*").alias("gaps"), F.count_distinct("customer_id").alias("customers"))
         .withColumn("cumulative_share", ratio(this_long_at_most, all_gaps))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import net_revenue, price_limits
 from tillsight.functions.months import month_start
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import total
 from tillsight.operators.orders import order_rollup
 from tillsight.operators.pricing import category_lookup
@@ -23,7 +24,7 @@ def line_checks() -> dict[str, Column]:
     """When a line fails each check. A comparison with a missing value fails none."""
     lowest, highest = price_limits()
     return {
-        "null_field": reduce(or_, (F.col(name).isNull() for name in ORDER_LINES.names)),
+        "null_field": ~present(*ORDER_LINES.names),
         "unknown_customer": F.col("customer_id").isNotNull() & F.col("has_account").isNull(),
         "before_signup": F.col("order_date") < F.col("signup_date"),
         "region_mismatch": F.col("region") != F.col("home_region"),
@@ -73,11 +74,10 @@ def failing_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def line_revenue_audit(lines: DataFrame) -> DataFrame:
     """The lines whose booked revenue is missing or differs from what their price implies."""
+    factors = ["unit_price", "quantity", "discount_pct"]
     return (
-        lines.select(
-            "order_id", "order_date", "category", "unit_price", "quantity", "discount_pct", "revenue"
-        )
-        .dropna(subset=["unit_price", "quantity", "discount_pct"])
+        lines.where(present(*factors))
+        .select("order_id", "order_date", "category", *factors, "revenue")
         .withColumn("expected_revenue", net_revenue())
         .where(~F.col("revenue").eqNullSafe(F.col("expected_revenue")))
         .withColumn("difference", F.col("revenue") - F.col("expected_revenue"))

@@ -20,6 +20,8 @@ from tillsight.sources.scratch import materialize
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 2**15
 
+MAX_ROWS_IN_ONE_TASK = 100_000
+
 SortOrder = Sequence[Column | str]
 
 
@@ -74,7 +76,7 @@ def running_sums(
     """Add running sums within each group to rows that are :func:`in_order`.
 
     Each weight gives ``<name>``, its sum up to and including the row, and ``<name>_total``, its
-    sum over the group. With ``look_ahead``, the struct ``next`` holds those columns of the next row.
+    sum over the group. The struct ``next`` holds the ``look_ahead`` columns of the next row.
     """
     group = Window.partitionBy(*group_by)
     across = group.orderBy("_piece._range")
@@ -144,9 +146,23 @@ def rows_at(
     return dict(found.collect())
 
 
-def rank_by_measure(df: DataFrame, measure: str, label: str, name: str = "position") -> DataFrame:
-    """Number a finished breakdown from 1 by descending measure, ties by label.
+def number_labels(df: DataFrame, **orders: SortOrder) -> DataFrame:
+    """Number a table with one row per label from 1, in one new column for each named order.
 
-    Meant for one row per category, region or segment; rank customers with :func:`with_position`.
+    A shop has few categories and regions, which one task numbers fastest. But labels are free
+    text, so their number is checked, and beyond ``MAX_ROWS_IN_ONE_TASK`` they are cut into ranges.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(F.desc(measure), label)))
+    rows = materialize(df)
+    if rows.count() <= MAX_ROWS_IN_ONE_TASK:
+        return rows.withColumns(
+            {name: F.row_number().over(Window.orderBy(*order)) for name, order in orders.items()}
+        )
+    for name, order in orders.items():
+        number = F.col("position").cast("int").alias(name)
+        rows = with_position(in_order(rows, order)).select(*rows.columns, number)
+    return rows
+
+
+def rank_by_measure(breakdown: DataFrame, label: str, *measures: str) -> DataFrame:
+    """Add ``<measure>_position`` to a breakdown: from 1 by descending measure, ties by label."""
+    return number_labels(breakdown, **{f"{m}_position": [-F.col(m), label] for m in measures})

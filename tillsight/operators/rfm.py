@@ -10,14 +10,16 @@ are split by customer_id and each frequency score holds a fifth of the customers
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean, round_half_even
 from tillsight.operators.orders import recency_days, rfm_base
-from tillsight.operators.ranking import in_order, rank_by_measure, rows_at, with_position
+from tillsight.operators.ranking import in_order, rows_at, with_position
 from tillsight.schemas import DOUBLE, INT, LONG, MONEY_TOTAL, RFM, TEXT, schema_of
 from tillsight.sources.scratch import materialize
 from tillsight.sources.small_tables import literal_table
@@ -54,15 +56,18 @@ FALLBACK_SEGMENT = "Needs Attention"
 
 def rfm_measures(orders: DataFrame, snapshot: Column) -> DataFrame:
     """Recency, frequency and monetary value of every customer with a dated order."""
-    return recency_days(rfm_base(orders).where(F.col("last_order").isNotNull()), snapshot)
+    return recency_days(rfm_base(orders).where(present("last_order")), snapshot)
 
 
 def _values_at(buyers: DataFrame, size: int, places: Sequence[int]) -> Cuts:
     """For each measure, the ``value`` and ``customer_id`` at these places of its order."""
     if size == 0:
         return {measure: [] for measure in MEASURES}
-    values = F.array(*(F.col(measure).cast(MONEY_TOTAL) for measure in MEASURES))
-    stacked = buyers.select(F.posexplode(values).alias("measure_no", "value"), "customer_id")
+    one_per_measure = (
+        buyers.select(F.lit(measure_no), F.col(measure).cast(MONEY_TOTAL), "customer_id")
+        for measure_no, measure in enumerate(MEASURES)
+    )
+    stacked = reduce(DataFrame.union, one_per_measure).toDF("measure_no", "value", "customer_id")
     wanted = {
         measure: [measure_no * size + place for place in places]
         for measure_no, measure in enumerate(MEASURES)
@@ -184,6 +189,7 @@ def quintile_edges(buyers: DataFrame) -> DataFrame:
 
 def segment_summary(rfm: DataFrame) -> DataFrame:
     """Size and mean measures of each segment, with its position by mean monetary value."""
+    by_worth = Window.orderBy(F.desc("avg_monetary"), "segment")
     return (
         rfm.groupBy("segment")
         .agg(
@@ -192,7 +198,7 @@ def segment_summary(rfm: DataFrame) -> DataFrame:
             mean("frequency").alias("avg_frequency"),
             mean("recency").alias("avg_recency"),
         )
-        .transform(rank_by_measure, "avg_monetary", "segment")
+        .withColumn("position", F.row_number().over(by_worth))
     )
 
 

@@ -4,19 +4,15 @@ Revenue is broken down by each line's own date, region and category. Orders are
 order's. A row whose key is null is left out of that breakdown, but not out of the totals.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import margin
 from tillsight.functions.months import month_label, month_starts
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio, round_half_even, total
 from tillsight.operators.ranking import rank_by_measure
 
-MIX_DIMENSIONS = ("month_end", "region", "category")
-
 
 def row_count(df: DataFrame) -> Column:
     """The number of rows of ``df``, as an expression that any DataFrame can use."""
@@ -29,14 +25,11 @@ def with_avg_order_value(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_order_value", round_half_even(per_order, 2))
 
 
-def kpis(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def kpis(lines: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row: revenue, orders, accounts (whether or not they bought) and average order value."""
     return (
-        lines.agg(
-            total("revenue").alias("total_revenue"),
-            F.count_distinct("order_id").alias("total_orders"),
-        )
-        .withColumn("total_customers", row_count(accounts))
+        lines.agg(total("revenue").alias("total_revenue"))
+        .withColumns({"total_orders": row_count(orders), "total_customers": row_count(accounts)})
         .transform(with_avg_order_value)
     )
 
@@ -57,7 +50,7 @@ def _by_month(df: DataFrame, measure: Column, name: str) -> DataFrame:
     """Aggregate per month; each month then brings along the empty ones that follow it."""
     next_occupied = F.lead("month").over(Window.orderBy("month"))
     return (
-        df.where(F.col("order_date").isNotNull())
+        df.where(present("order_date"))
         .groupBy(F.last_day("order_date").alias("month"))
         .agg(measure.alias(name))
         .withColumn("until", F.coalesce(F.add_months(next_occupied, -1), "month"))
@@ -89,7 +82,7 @@ def monthly_trend(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def revenue_by(lines: DataFrame, label: str) -> DataFrame:
     """Revenue and margin for each non-null value of the column ``label``."""
     return (
-        lines.where(F.col(label).isNotNull())
+        lines.where(present(label))
         .groupBy(label)
         .agg(total("revenue").alias("revenue"), total(margin()).alias("margin"))
     )
@@ -97,16 +90,12 @@ def revenue_by(lines: DataFrame, label: str) -> DataFrame:
 
 def region_orders(orders: DataFrame) -> DataFrame:
     """Orders per non-null region."""
-    return orders.dropna(subset="region").groupBy("region").agg(F.count("*").alias("orders"))
+    return orders.where(present("region")).groupBy("region").agg(F.count("*").alias("orders"))
 
 
 def category_performance(lines: DataFrame) -> DataFrame:
     """Categories with their revenue and margin, and their position by each."""
-    return (
-        revenue_by(lines, "category")
-        .transform(rank_by_measure, "revenue", "category", "revenue_position")
-        .transform(rank_by_measure, "margin", "category", "margin_position")
-    )
+    return rank_by_measure(revenue_by(lines, "category"), "category", "revenue", "margin")
 
 
 def region_performance(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -116,41 +105,18 @@ def region_performance(lines: DataFrame, orders: DataFrame) -> DataFrame:
         .drop("margin")
         .join(region_orders(orders), "region", "left")
         .fillna({"orders": 0})
-        .transform(rank_by_measure, "revenue", "region", "revenue_position")
-        .transform(rank_by_measure, "orders", "region", "orders_position")
+        .transform(rank_by_measure, "region", "revenue", "orders")
     )
 
 
-def _subtotals(df: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate over every subset of the mix dimensions, so that a null always means "all"."""
-    known = [(F.grouping(name) == 1) | F.col(name).isNotNull() for name in MIX_DIMENSIONS]
-    return (
-        df.cube(*MIX_DIMENSIONS)
-        .agg(*aggregates, reduce(and_, known).alias("known"))
-        .where("known")
-        .drop("known")
-    )
-
-
-def revenue_mix(lines: DataFrame) -> DataFrame:
-    """Lines, revenue, margin, orders and buyers by month, region and category, with subtotals.
+def condensed_lines(lines: DataFrame) -> DataFrame:
+    """Merge the lines that share month, region, category and margin rate.
 
-    One cube with two distinct counts would copy every line 24 times. Instead the sums are rolled
-    up from the finest cells, and each distinct count runs on just the columns it needs.
+    The few rows left give the same revenue, margin, monthly figures and snapshot date as all
+    lines, so a job that needs several of those reads the lines only once.
     """
-    dated = lines.withColumn("month_end", F.last_day("order_date"))
-    cells = dated.groupBy(*MIX_DIMENSIONS).agg(
-        F.count("*").alias("line_count"),
-        total("revenue").alias("revenue"),
-        total(margin()).alias("margin"),
-    )
-    sums = [F.sum(name).alias(name) for name in ("line_count", "revenue", "margin")]
-    parts = [
-        _subtotals(cells, *sums),
-        _subtotals(dated, F.count_distinct("order_id").alias("orders")),
-        _subtotals(dated, F.count_distinct("customer_id").alias("buyers")),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.groupBy(*MIX_DIMENSIONS).agg(
-        *sums, F.sum("orders").alias("orders"), F.sum("buyers").alias("buyers")
+    return (
+        lines.groupBy(F.last_day("order_date").alias("month"), "region", "category", "margin_pct")
+        .agg(F.max("order_date").alias("order_date"), F.sum("revenue").alias("revenue"))
+        .drop("month")
     )

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean, ratio, total
 
 # Seasons as first and last day of the year, so the festive one opens a date earlier in leap
@@ -67,7 +68,7 @@ def season_comparison(lines: DataFrame) -> DataFrame:
     ``lift`` compares a season's revenue per day with that of the same category's regular season.
     """
     sales = (
-        lines.dropna(subset=["order_date", "category"])
+        lines.where(present("order_date", "category"))
         .groupBy(*_season_keys(), "category")
         .agg(total("revenue").alias("revenue"), mean("discount_pct").alias("avg_discount"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import margin
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio, total
 from tillsight.operators.orders import order_rollup, snapshot_of
 from tillsight.operators.rfm import rfm_scores
@@ -55,7 +56,7 @@ def segment_category_mix(lines: DataFrame) -> DataFrame:
     orders = stage(order_rollup(lines).drop("region"))
     segments = rfm_scores(orders, snapshot_of(lines)).select("customer_id", "segment")
     return (
-        lines.where(F.col("category").isNotNull())
+        lines.where(present("category"))
         .drop("customer_id")
         .join(orders.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id", "category")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import decimals_as_doubles
 from tillsight.jobs import names
 from tillsight.jobs.lists import publish_audiences
@@ -55,7 +56,7 @@ def rfm_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored buyer's rank by orders, which shows why equal frequencies can score apart."""
-    buyers = rfm_base(order_rollup(ShopTables(spark, data_dir).lines)).dropna(subset="last_order")
+    buyers = rfm_base(order_rollup(ShopTables(spark, data_dir).lines)).where(present("last_order"))
     return rfm.frequency_rank(buyers.select("customer_id", "frequency"))
 
 

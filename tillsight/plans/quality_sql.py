@@ -29,7 +29,8 @@ ORDER_LINE_VALIDATION = """
              LEFT JOIN product_categories AS listed USING (category)
              LEFT JOIN conflicts USING (order_id))
     SELECT check_name, rows_checked, rows_failed
-    FROM (UNPIVOT failures ON COLUMNS(* EXCLUDE rows_checked) INTO NAME check_name VALUE rows_failed)
+    FROM (UNPIVOT failures ON COLUMNS(* EXCLUDE rows_checked)
+          INTO NAME check_name VALUE rows_failed)
     UNION ALL
     SELECT 'no_orders', count(*), count(*) FILTER (NOT EXISTS (
         SELECT 1 FROM order_lines AS line WHERE line.customer_id = account.customer_id))

@@ -64,7 +64,9 @@ def churn_model_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return churn_numbers(read_report(spark, child(output_dir, names.REPORT_JSON)))
 
 
-def full_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Refresh everything from the stores' raw files; give the published headline figures."""
     output_dir = output_dir or scratch_folder(spark, "refresh")
     shop = ShopTables(spark, data_dir)

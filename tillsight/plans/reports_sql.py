@@ -65,7 +65,8 @@ ANALYSIS_NUMBERS = f"""
                row_number() OVER (ORDER BY month_end), unnest([{half_even("revenue")}, orders])
         FROM trend
         UNION ALL {_breakdown("category_revenue", "category", "revenue")}
-        UNION ALL {_breakdown("category_margin", "category", "revenue::DECIMAL(24, 2) * margin_pct")}
+        UNION ALL
+        {_breakdown("category_margin", "category", "revenue::DECIMAL(24, 2) * margin_pct")}
         UNION ALL {_breakdown("region_revenue", "region", "revenue")}
         UNION ALL
         SELECT 'rfm_segments', segment,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.numbers import decimals_as_doubles
-from tillsight.operators import dashboard, estimates, forecast, orders, sales, seasons
+from tillsight.operators import dashboard, drilldown, estimates, forecast, orders, sales, seasons
 from tillsight.sources.tables import ShopTables
 
 
@@ -16,7 +16,8 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, customers and average order value, with their dashboard text."""
     shop = ShopTables(spark, data_dir)
-    return decimals_as_doubles(dashboard.kpi_tiles(sales.kpis(shop.lines, shop.accounts)))
+    figures = sales.kpis(shop.lines, orders.order_rollup(shop.lines), shop.accounts)
+    return decimals_as_doubles(dashboard.kpi_tiles(figures))
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_mix_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, margin, orders and buyers by month, region and category, with every subtotal."""
-    return decimals_as_doubles(sales.revenue_mix(ShopTables(spark, data_dir).lines))
+    return decimals_as_doubles(drilldown.revenue_mix(ShopTables(spark, data_dir).lines))
 
 
 def seasonal_line_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def stream_daily_revenue(
     return _stored(spark, store_dir, revenue.DAILY_REVENUE)
 
 
-def stream_sales_kpis(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_sales_kpis(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The four headline figures and the snapshot date, as last published."""
     store_dir = store_dir or scratch_folder(spark, "live-kpis")
     accounts = ShopTables(spark, data_dir).accounts

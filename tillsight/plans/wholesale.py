@@ -21,6 +21,7 @@ def conform_external_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and worth of each RFM segment among the other shop's customers."""
-    orders = stage(order_rollup(WholesaleTables(spark, data_dir).lines).drop("order_id", "region"))
-    # All items of an order carry the order's date, so the snapshot needs no second join.
-    return rfm.segment_summary(rfm.rfm_scores(orders, snapshot_of(orders))).drop("position")
+    needed = ["order_id", "customer_id", "order_date", "region", "revenue"]
+    lines = stage(WholesaleTables(spark, data_dir).lines.select(needed))
+    scored = rfm.rfm_scores(order_rollup(lines), snapshot_of(lines))
+    return rfm.segment_summary(scored).drop("position")

@@ -31,6 +31,6 @@ def build_session(
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Submit independent pieces of Spark work at once and return their results in order."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
         futures = [pool.submit(in_session(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -18,12 +18,13 @@ _DIALECT = {
 }
 _STRICT_READING = {
     **_DIALECT,
-    "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
     "enableDateTimeParsingFallback": False,
 }
 
+LARGE_FILE_BYTES = 2**30
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Publish ``df`` as a folder of headed CSV files, in place of any earlier output."""
@@ -31,21 +32,30 @@ def write_csv(df: DataFrame, path: str) -> None:
         df.write.options(**_DIALECT, emptyValue="").csv(draft)
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and no record spans several lines."""
+    text = spark.read.text(path)
+    if text.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    leaves_a_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return text.where(leaves_a_quote_open).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns from a headed CSV file, or a folder of files with one header.
 
     Columns are found by name and others are ignored. A missing column stops the job at once; a
-    value that does not fit its type stops it when that column is read. Text may hold line
-    breaks, so each file is read by one task: large inputs should come as many files, the way
-    :func:`write_csv` leaves them.
+    value that does not fit its type stops it when that column is read. Files with line breaks in
+    their text cannot be split, so such input should come in parts, as :func:`write_csv` leaves it.
     """
-    header = spark.read.options(**_STRICT_READING).csv(path).columns
+    header = spark.read.options(**_STRICT_READING).csv(path, multiLine=True).columns
     schemas.require_columns(header, schema.names, path)
     declared = {field.name: field for field in schema}
     as_laid_out = StructType(
         [declared.get(name, StructField(name, schemas.TEXT)) for name in header]
     )
-    return spark.read.options(**_STRICT_READING).schema(as_laid_out).csv(path).select(schema.names)
+    reader = spark.read.options(**_STRICT_READING).schema(as_laid_out)
+    return reader.csv(path, multiLine=not _worth_splitting(spark, path)).select(schema.names)
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small documents and folder publishing on any file system that Spark can reach.
 
-Nothing here deletes anything: a replaced folder is kept under ``_replaced`` beside its successor.
+Output is never deleted: a replaced folder is kept under ``_replaced`` beside its successor.
 """
 
 import json
@@ -61,6 +61,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).isFile(_path(spark, path))
 
 
+def temporary_child(spark: SparkSession, folder: str) -> str:
+    """A fresh path inside ``folder``. What is written there goes when the application ends."""
+    path = child(folder, unique_name("temporary"))
+    system, location = _file_system(spark, path), _path(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return child(path, "data")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Load one JSON document; raises ``FileNotFoundError`` if there is none."""
     system, location = _file_system(spark, path), _path(spark, path)

@@ -66,27 +66,28 @@ def _listed_numbers(section: str, values: str, field: str) -> Column:
     )
 
 
-def _cohort_numbers() -> Column:
-    section = F.col("cohort_retention")
-
+def _matrix_numbers(section: str) -> Column:
     def row(cohort: Column, index: Column) -> Column:
         return F.zip_with(
-            section["months"],
-            section["matrix"][index],
-            lambda age, value: _number("cohort_retention", cohort, age.cast("string"), index, value),
+            F.col(section)["months"],
+            F.col(section)["matrix"][index],
+            lambda age, value: _number(section, cohort, age.cast("string"), index, value),
         )
 
-    return F.flatten(F.transform(section["cohorts"], row))
+    return F.flatten(F.transform(F.col(section)["cohorts"], row))
 
 
 def analysis_numbers(report: DataFrame) -> DataFrame:
     """One row per number of the sales analysis: section, label, field, position and value."""
-    kpis = (_number("kpis", name, "value", i, F.col("kpis")[name]) for i, name in enumerate(KPI_NAMES))
+    kpis = (
+        _number("kpis", name, "value", index, F.col("kpis")[name])
+        for index, name in enumerate(KPI_NAMES)
+    )
     numbers = F.concat(
         F.array(*kpis),
         *(_listed_numbers(section, "values", "value") for section in SERIES_SECTIONS),
         *(_listed_numbers("rfm_segments", field, field) for field in SEGMENT_FIELDS),
-        _cohort_numbers(),
+        _matrix_numbers("cohort_retention"),
     )
     return report.select(F.inline(numbers))
 

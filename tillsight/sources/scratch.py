@@ -8,9 +8,10 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.files import child, unique_name
+from tillsight.sources.files import child, temporary_child, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = "tillsight"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Path of a fresh folder inside the shared one."""
-    return child(shared_folder(spark), "tillsight", unique_name(purpose))
+    return child(shared_folder(spark), _OWN_FOLDER, unique_name(purpose))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,12 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, as a Parquet table.
+    """Compute ``df`` now, as a Parquet table that lasts as long as the application.
 
     Costs a little more than :func:`materialize`, but later reads prune columns and the planner
     knows the table's real size when it picks a join.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "staged")
+    folder = temporary_child(spark, child(shared_folder(spark), _OWN_FOLDER))
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

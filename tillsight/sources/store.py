@@ -6,21 +6,23 @@ progress therefore move together: a job that stops half-way leaves the earlier s
 and its restart neither loses nor doubles anything. A store has one writer at a time.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tillsight.functions.nulls import present
 from tillsight.schemas import cast_to, schema_of
 from tillsight.sources.files import child, exists, read_json, unique_name, write_json
 from tillsight.sources.small_tables import literal_table
 
-# A table is rewritten in one piece once this many upserts lie on top of it.
-MAX_CHANGE_SETS = 16
+# This many folders of appended or changed rows are rewritten as one, to keep reads cheap.
+COMPACT_AFTER = 16
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,22 @@ class Table:
     key: tuple[str, ...] = ()
 
 
-def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
-    """Semi- or anti-join on a key in which null is a value like any other."""
-    keys = others.select(*(F.col(name).alias(f"_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], how)
+@dataclass
+class _Folders:
+    """Where a table's rows lie. A key's rows in a later change set hide all its earlier ones."""
+
+    base: list[str] = field(default_factory=list)
+    change_sets: list[str] = field(default_factory=list)
+    appends: int = 0
+
+
+def _keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key as one struct, in which null is a value like any other."""
+    return rows.select(F.struct(*key).alias("_key"))
+
+
+def _match(rows: DataFrame, key: Sequence[str], keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, F.struct(*key) == F.col("_key"), how)
 
 
 class Store:
@@ -48,12 +62,11 @@ class Store:
         try:
             manifest = read_json(spark, self._manifest_path)
         except FileNotFoundError:
-            manifest = {"progress": {}, "base": {}, "changes": {}}
+            manifest = {"progress": {}, "tables": {}}
         self.progress: dict = manifest["progress"]
-        self._base: dict[str, list[str]] = manifest["base"]
-        self._changes: dict[str, list[str]] = manifest["changes"]
+        self._tables = {name: _Folders(**entry) for name, entry in manifest["tables"].items()}
 
-    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(child(self.folder, p) for p in parts))
@@ -61,25 +74,43 @@ class Store:
     def _scan_changes(self, table: Table, part: str) -> DataFrame:
         return self._scan(schema_of(*table.schema, _removed=BooleanType()), [part])
 
-    def read(self, table: Table) -> DataFrame:
-        """Current rows of ``table``; none if it was never written."""
-        base = self._scan(table.schema, self._base.get(table.name, []))
+    def read(self, table: Table, key_filter: Column | str = "true") -> DataFrame:
+        """Current rows of ``table``, or those whose key passes a filter; none before any write."""
+        folders = self._tables.get(table.name, _Folders())
+        base = self._scan(table.schema, folders.base).where(key_filter)
         change_sets = [
             self._scan_changes(table, part).withColumn("_version", F.lit(version))
-            for version, part in enumerate(self._changes.get(table.name, []))
+            for version, part in enumerate(folders.change_sets)
         ]
         if not change_sets:
             return base
-        changes = reduce(DataFrame.unionByName, change_sets)
+        changes = reduce(DataFrame.unionByName, change_sets).where(key_filter)
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
         rank = F.rank().over(newest_first) if len(change_sets) > 1 else F.lit(1)
         newest = changes.withColumn("_rank", rank).where("_rank = 1 AND NOT _removed")
-        unchanged = _match_keys(base, changes, table.key, "anti")
+        unchanged = _match(base, table.key, _keys(changes, table.key), "anti")
         return unchanged.unionByName(newest.select(table.schema.names))
 
+    def _read_around(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Current rows whose key lies within the span of the keys of ``rows``.
+
+        Order ids and dates grow with time, so Parquet's statistics then skip most older files.
+        """
+        if table.name not in self._tables:
+            return self.read(table)
+        spans = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in key)).first()
+        inside = (F.col(name).isNull() | F.col(name).between(*spans[name]) for name in key)
+        return self.read(table, reduce(and_, inside))
+
     def lookup(self, table: Table, rows: DataFrame) -> DataFrame:
         """Current rows of ``table`` whose key occurs in ``rows``."""
-        return _match_keys(self.read(table), rows.select(*table.key).distinct(), table.key, "semi")
+        nearby = self._read_around(table, rows, table.key)
+        return _match(nearby, table.key, _keys(rows, table.key).distinct(), "semi")
+
+    def folders_in_use(self) -> list[str]:
+        """The folders that hold current rows. Any other ``rows-*`` folder is superseded."""
+        tables = self._tables.values()
+        return [child(self.folder, part) for t in tables for part in (*t.base, *t.change_sets)]
 
 
 class Transaction(Store):
@@ -93,53 +124,62 @@ class Transaction(Store):
         rows.write.parquet(child(self.folder, part))
         return part
 
+    def _add_part(self, table: Table, part: str) -> DataFrame:
+        folders = self._tables.setdefault(table.name, _Folders())
+        folders.base.append(part)
+        folders.appends += 1
+        # Folders merge like the digits of a counter, so a row is rewritten only a few times.
+        count = folders.appends
+        while count % COMPACT_AFTER == 0:
+            latest = self._scan(table.schema, folders.base[-COMPACT_AFTER:])
+            folders.base[-COMPACT_AFTER:] = [self._write(table, latest)]
+            count //= COMPACT_AFTER
+        return self._scan(table.schema, [part])
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``table``."""
-        self._base[table.name] = [self._write(table, cast_to(rows, table.schema))]
-        self._changes[table.name] = []
+        self._tables[table.name] = _Folders([self._write(table, cast_to(rows, table.schema))])
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without a key."""
-        part = self._write(table, cast_to(rows, table.schema))
-        self._base.setdefault(table.name, []).append(part)
-        return self._scan(table.schema, [part])
+        return self._add_part(table, self._write(table, cast_to(rows, table.schema)))
 
     def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct null-free rows that ``table`` does not hold yet."""
         columns = table.schema.names
-        distinct = rows.select(columns).dropna().distinct()
-        return self.append(table, distinct.join(self.read(table), columns, "anti"))
+        offered = rows.select(columns).where(present(*columns))
+        seen = self._read_around(table, offered, columns)
+        return self.append(table, offered.distinct().join(seen, columns, "anti"))
 
     def append_routed(self, tables: list[Table], rows: DataFrame, route: Column) -> list[DataFrame]:
         """Add each row to the table that ``route`` names, in a single pass over ``rows``."""
-        folder = child("+".join(table.name for table in tables), unique_name("rows"))
-        rows.withColumn("table", route).write.partitionBy("table").parquet(
-            child(self.folder, folder)
-        )
-        written = []
-        for table in tables:
+        folder = child("routed", unique_name("rows"))
+        writer = rows.withColumn("table", route).write.partitionBy("table")
+        writer.parquet(child(self.folder, folder))
+
+        def added_to(table: Table) -> DataFrame:
             part = child(folder, f"table={table.name}")
-            parts = [part] if exists(self.spark, child(self.folder, part)) else []
-            self._base.setdefault(table.name, []).extend(parts)
-            written.append(self._scan(table.schema, parts))
-        return written
+            got_rows = exists(self.spark, child(self.folder, part))
+            return self._add_part(table, part) if got_rows else self._scan(table.schema, [])
+
+        return [added_to(table) for table in tables]
 
     def upsert(self, table: Table, rows: DataFrame, stale: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same key.
 
         Keys in ``stale`` lose their stored rows even if ``rows`` brings none for them.
         """
-        if table.name not in self._base:
+        if table.name not in self._tables:
             return self.replace(table, rows)
-        if len(self._changes[table.name]) >= MAX_CHANGE_SETS:
+        if len(self._tables[table.name].change_sets) >= COMPACT_AFTER:
             self.replace(table, self.read(table))
         change = cast_to(rows, table.schema).withColumn("_removed", F.lit(False))
         if stale is not None:
             removals = stale.select(*table.key, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
         part = self._write(table, change)
-        self._changes[table.name].append(part)
+        self._tables[table.name].change_sets.append(part)
         return self._scan_changes(table, part).where("NOT _removed").drop("_removed")
 
     def merge(
@@ -154,8 +194,8 @@ class Transaction(Store):
 
     def commit(self) -> None:
         """Show all writes so far, and ``progress``, to whoever opens the store next."""
-        manifest = {"progress": self.progress, "base": self._base, "changes": self._changes}
-        write_json(self.spark, manifest, self._manifest_path)
+        tables = {name: asdict(folders) for name, folders in self._tables.items()}
+        write_json(self.spark, {"progress": self.progress, "tables": tables}, self._manifest_path)
 
 
 @contextmanager

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight import schemas
@@ -21,6 +23,22 @@ def write_table(df: DataFrame, path: str) -> None:
         df.write.parquet(draft)
 
 
+def recent_rows(table: DataFrame, condition: Column) -> DataFrame:
+    """``table.where(condition)``, for rows that lie in files written at about the same time.
+
+    Spark cannot skip Parquet files by a timestamp without a time zone. So one narrow scan finds
+    when the files that hold such rows were written, and later scans open only those files.
+    """
+    rows = table.where(condition)
+    written = F.unix_micros("_metadata.file_modification_time")
+    try:
+        span = rows.agg(F.min(written), F.max(written))
+    except AnalysisException:
+        # The table does not come straight from files.
+        return rows
+    return rows.where(written.between(*span.first()))
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """Opens each table on first use, and stops on a missing column or a wrong type."""

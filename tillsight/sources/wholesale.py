@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.operators.conform import conform_customers, conform_transactions
 from tillsight.sources.tables import table_path
 
@@ -56,7 +57,7 @@ class WholesaleTables:
     @cached_property
     def lines(self) -> DataFrame:
         """Line items whose order, part, customer, nation and region all exist."""
-        located = self._customers_with_region.where(F.col("r_regionkey").isNotNull())
+        located = self._customers_with_region.where(present("r_regionkey"))
         orders = self._open("orders").join(located, F.col("o_custkey") == F.col("c_custkey"))
         items = (
             self._open("lineitem")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
 
 from tillsight.functions.money import margin
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import total
 from tillsight.operators.sales import row_count, with_avg_order_value
 from tillsight.schemas import DATE, DOUBLE, LONG, MONEY_TOTAL, TEXT, schema_of
@@ -41,7 +42,7 @@ _SEEN_ORDERS = Table("seen_orders", schema_of(order_id=TEXT))
 def keep_daily_revenue(lines: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep ``DAILY_REVENUE`` current. A late line counts on its order date."""
     changed_days = (
-        lines.where(F.col("order_date").isNotNull())
+        lines.where(present("order_date"))
         .groupBy(*DAILY_REVENUE.key)
         .agg(
             F.count("*").alias("line_count"),
@@ -49,8 +50,11 @@ def keep_daily_revenue(lines: DataFrame, store_dir: str) -> DataStreamWriter:
             total(margin()).alias("margin"),
         )
     )
-    writer = into_store(changed_days, store_dir, lambda store, days: store.upsert(DAILY_REVENUE, days))
-    return writer.outputMode("update")
+
+    def apply_batch(store: Transaction, days: DataFrame) -> None:
+        store.upsert(DAILY_REVENUE, days)
+
+    return into_store(changed_days, store_dir, apply_batch).outputMode("update")
 
 
 def keep_sales_kpis(lines: DataFrame, accounts: DataFrame, store_dir: str) -> DataStreamWriter:
