@@ -73,6 +73,7 @@ def test_preparation_stops_before_writing_if_a_column_is_missing(spark, tmp_path
 
 def test_analysis_stops_on_an_unreadable_value_that_it_does_not_use(spark, analysed):
     before = document(analysed, names.REPORT_JSON)
+    # Made up for the test: a word in place of the unit price.
     damaged = f"{','.join(ORDER_FEED.schema.names)}\nO1,C1,2024-01-01,N,T,ask,1,0,1,0\n"
     (analysed / names.ORDER_LINES_CSV / "more.csv").write_text(damaged)
     with pytest.raises(Exception, match="more.csv"):

@@ -95,6 +95,7 @@ def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
         csv_files.read_customers(spark, str(tmp_path / "customers.csv"))
 
 
+# The damaged records are made up for the test.
 @pytest.mark.parametrize("record", ["C1,S,N,2024-02-30", "C1,S,N,2024-1-2", "C1,S,N", "C1,S,N,,x"])
 def test_unreadable_csv_record_stops_the_read(spark, tmp_path, record):
     (tmp_path / "customers.csv").write_text(f"{','.join(schemas.CUSTOMERS.names)}\n{record}\n")

@@ -52,10 +52,10 @@ def rfm_clusters(buyers: DataFrame, clusters: int = 6, seed: int = SEED) -> Data
     point, _ = standardise(buyers, logarithms)
     points = buyers.withColumn("point", point).withColumn("features", array_to_vector("point"))
 
+    # The default solver fails on a table whose only point is the origin.
+    kmeans = KMeans(k=clusters, solver="row", maxIter=300)
     for attempt, (tolerance, seeding_steps) in enumerate(_ATTEMPTS):
-        kmeans = KMeans(
-            k=clusters, tol=tolerance, initSteps=seeding_steps, maxIter=300, seed=seed + attempt
-        )
+        kmeans.setParams(tol=tolerance, initSteps=seeding_steps, seed=seed + attempt)
         assigned = kmeans.fit(points).transform(points)
         centres = _centres(assigned)
         all_in_use = len(centres) == clusters or (
