@@ -12,7 +12,7 @@ from tests.support import SMALL_FOREST, Stopped, rows_of, run_sql, stop, write_t
 from tillsight.cli import main
 from tillsight.jobs import churn, names, refresh
 from tillsight.jobs.analysis import run_sales_analysis
-from tillsight.jobs.ingest import CUSTOMER_FEED, ORDER_FEED
+from tillsight.jobs.ingest import ACCOUNTS, CUSTOMER_FEED, ORDER_FEED
 from tillsight.jobs.prepare import export_inputs, run_preparation
 from tillsight.plans import cohorts, customers, loading_sql, quality, reports, shared_sql
 from tillsight.plans.catalog import QUERIES
@@ -159,6 +159,18 @@ def test_refresh_from_raw_files_starts_afresh_after_a_finished_run(spark, tmp_pa
         assert json.loads(capsys.readouterr().out)["total_revenue"] == revenue
 
 
+def test_exported_files_load_back_on_the_command_line(spark, small_dir, tmp_path):
+    main(["export", "--input", small_dir, "--output", str(tmp_path)])
+    store = f"--store={tmp_path}/store"
+    main(["load-orders", f"--files={tmp_path}/{names.ORDER_LINES_CSV}", store])
+    main(["load-customers", f"--files={tmp_path}/{names.CUSTOMERS_CSV}", store])
+    # A feed has one record per line, so a record with a line break in it is set aside.
+    on_one_line = "WHERE region IS NULL OR NOT contains(region, chr(10))"
+    loaded = Store(spark, f"{tmp_path}/store")
+    for table, source in ((ORDER_FEED.accepted, "order_lines"), (ACCOUNTS, "customer_accounts")):
+        assert loaded.read(table).count() == len(run_sql(small_dir, f"FROM {source} {on_one_line}"))
+
+
 def test_rerun_drops_customers_who_left_an_audience(spark, small_dir, empty_dir, tmp_path):
     for data_dir in (small_dir, empty_dir):
         members = customers.campaign_audiences(spark, data_dir, str(tmp_path))

@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -163,6 +164,15 @@ def test_json_documents_are_replaced_whole(spark, tmp_path):
     assert [file.name for file in (tmp_path / "new folder").iterdir()] == ["doc.json"]
 
 
+def test_json_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "doc.json")
+    files.write_json(spark, {"version": 1}, path)
+    like_hdfs = Mock(wraps=files._file_system(spark, path), **{"rename.return_value": False})
+    monkeypatch.setattr(files, "_file_system", lambda *_: like_hdfs)
+    files.write_json(spark, {"version": 2}, path)
+    assert files.read_json(spark, path) == {"version": 2}
+
+
 def test_intermediate_results_go_to_the_folder_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

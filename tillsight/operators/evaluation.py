@@ -1,7 +1,8 @@
 """Judging churn scores against what customers went on to do.
 
 The operators take *cases*: rows with a ``score`` and a 0/1 ``churned``. They judge all cases
-together, or each group in ``group_by`` on its own. All results are exact; scores are never binned.
+together, or each group in ``group_by`` on its own. Curves and areas are exact, however close
+the scores lie.
 """
 
 from collections.abc import Sequence
@@ -191,3 +192,18 @@ def decile_lift(cases: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
             }
         )
     )
+
+
+def calibration(cases: DataFrame, group_by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """Mean score against actual churn rate in equally wide score bands, numbered from 1.
+
+    A scorer can rank well and still be far off in level, and then a fixed threshold misleads.
+    ``brier`` is the band's mean squared difference between score and outcome.
+    """
+    band = F.least(F.floor(F.col("score") * bands) + 1, F.lit(bands)).cast("int")
+    return cases.groupBy(*group_by, band.alias("band")).agg(
+        F.count("*").alias("cases"),
+        F.avg("score").alias("avg_score"),
+        F.avg("churned").alias("churn_rate"),
+        F.avg((F.col("score") - F.col("churned")) ** 2).alias("brier"),
+    )

@@ -96,6 +96,11 @@ def training_table(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     return encoded.select("customer_id", *TRAINING_FEATURES, "churned")
 
 
+def staged_baskets(lines: DataFrame) -> DataFrame:
+    """What the features need of each order, computed once for use at several cutoffs."""
+    return stage(order_baskets(lines).drop("order_id", "region"))
+
+
 def profiles_as_of(
     baskets: DataFrame, accounts: DataFrame, cutoff: Column, horizon_days: int = INACTIVE_DAYS
 ) -> DataFrame:
@@ -124,3 +129,8 @@ def forward_table(
     """Buyers as they stood ``horizon_days`` before ``snapshot``, labelled by the days since."""
     cutoff = F.date_sub(snapshot, horizon_days)
     return profiles_as_of(baskets, accounts, cutoff, horizon_days).where(F.col("frequency") > 0)
+
+
+def current_profiles(baskets: DataFrame, accounts: DataFrame, snapshot: Column) -> DataFrame:
+    """Today's eligible customers with the forward table's features, for a model to score."""
+    return profiles_as_of(baskets, accounts, snapshot).drop("cutoff", "churned")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio
+from tillsight.operators.churn import INACTIVE_DAYS
 
 
 def purchase_days(purchases: DataFrame) -> DataFrame:
@@ -32,3 +33,34 @@ def gap_distribution(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("gaps"), F.count_distinct("customer_id").alias("customers"))
         .withColumn("cumulative_share", ratio(this_long_at_most, all_gaps))
     )
+
+
+def revenue_by_buyer_status(orders: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Each month's buyers, orders and revenue, split by how the buyers came into the month.
+
+    A customer is ``new`` in the month of their first order. In a later month they are ``won_back``
+    if its first order ended more than ``inactive_days`` quiet days, and otherwise ``returning``.
+    """
+    earlier_order = F.lag("last").over(Window.partitionBy("customer_id").orderBy("month_end"))
+    status = (
+        F.when(earlier_order.isNull(), "new")
+        .when(F.datediff("first", earlier_order) > inactive_days, "won_back")
+        .otherwise("returning")
+    )
+    return (
+        orders.where(present("customer_id", "order_date"))
+        .groupBy("customer_id", F.last_day("order_date").alias("month_end"))
+        .agg(
+            F.min("order_date").alias("first"),
+            F.max("order_date").alias("last"),
+            F.count("*").alias("orders"),
+            F.sum("order_value").alias("revenue"),
+        )
+        .withColumn("status", status)
+        .groupBy("month_end", "status")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )

@@ -19,6 +19,7 @@ from tillsight.sources.scratch import materialize
 # Sampled ranges vary in size; many of them per shuffle partition even that out.
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 2**15
+MIN_ROWS_PER_RANGE = 20
 
 MAX_ROWS_IN_ONE_TASK = 100_000
 
@@ -34,7 +35,7 @@ def _cut_into_ranges(df: DataFrame, order_by: SortOrder, size: int) -> DataFrame
     """Add the sort key as ``_key``, and as ``_range`` the number of sampled keys below it."""
     parts = (F.col(part) if isinstance(part, str) else part for part in order_by)
     keyed = df.withColumn("_key", F.struct(*(part.alias(f"k{i}") for i, part in enumerate(parts))))
-    fraction = min(1.0, _range_count(df) / max(size, 1))
+    fraction = min(1 / MIN_ROWS_PER_RANGE, _range_count(df) / max(size, 1))
     sample = [row[0] for row in keyed.sample(fraction, seed=0).select(F.to_json("_key")).collect()]
     cuts = F.sort_array(
         F.from_json(F.lit(f"[{','.join(sample)}]"), ArrayType(keyed.schema["_key"].dataType))

@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.numbers import decimals_as_doubles
 from tillsight.models.splits import stratified_split
-from tillsight.operators import churn, estimates, features
+from tillsight.operators import churn, estimates, features, purchase_gaps, risk
 from tillsight.operators.orders import order_baskets, order_rollup, rfm_base, snapshot_of
-from tillsight.operators.purchase_gaps import gap_distribution
 from tillsight.sources.tables import ShopTables
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of days between purchases, to judge whether 90 quiet days mean churn."""
-    return gap_distribution(order_rollup(ShopTables(spark, data_dir).lines))
+    return purchase_gaps.gap_distribution(order_rollup(ShopTables(spark, data_dir).lines))
+
+
+def revenue_by_buyer_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue came from new, returning and won-back customers."""
+    orders = order_rollup(ShopTables(spark, data_dir).lines)
+    return decimals_as_doubles(purchase_gaps.revenue_by_buyer_status(orders))
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +77,14 @@ def churn_forward_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(
         features.forward_table(order_baskets(shop.lines), shop.accounts, snapshot_of(shop.lines))
     )
+
+
+def churn_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far today's customers have moved from those that the forward model learns from."""
+    shop = ShopTables(spark, data_dir)
+    history = features.staged_baskets(shop.lines), shop.accounts, snapshot_of(shop.lines)
+    return risk.feature_drift(
+        features.forward_table(*history),
+        features.current_profiles(*history),
+        [*features.BEHAVIOURS, "recency"],
+    )

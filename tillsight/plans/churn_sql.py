@@ -12,6 +12,23 @@ REPEAT_PURCHASE_GAPS = f"""
            sum(count(*)) OVER (ORDER BY gap_days) / sum(count(*)) OVER () AS cumulative_share
     FROM gaps_of WHERE gap_days > 0 GROUP BY gap_days"""
 
+REVENUE_BY_BUYER_STATUS = f"""
+    WITH {ORDERS},
+    spaced AS (
+        SELECT *, last_day(order_date) AS month_end, order_date - lag(order_date)
+               OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS gap
+        FROM baskets WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+    opened AS (
+        SELECT *, first_value(gap)
+               OVER (PARTITION BY customer_id, month_end ORDER BY order_date, order_id) AS first_gap
+        FROM spaced)
+    SELECT month_end,
+           CASE WHEN first_gap <= 90 THEN 'returning' WHEN first_gap > 90 THEN 'won_back'
+                ELSE 'new' END AS status,
+           count(DISTINCT customer_id) AS buyers, count(*) AS orders,
+           sum(order_value)::DOUBLE AS revenue
+    FROM opened GROUP BY month_end, status"""
+
 CHURN_RATE_BREAKDOWN = f"""
     WITH {PROFILES},
     stacked AS (

@@ -41,6 +41,11 @@ def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.decile_lift(_cases(spark, data_dir), PER_SCORER_AND_DAY)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scorer's claimed risks match the churn rates that followed, by score band."""
+    return evaluation.calibration(_cases(spark, data_dir), PER_SCORER)
+
+
 def approx_score_auc_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each scorer's ROC AUC per scoring day, to watch it drift."""
     return estimates.estimated_auc(_cases(spark, data_dir), PER_SCORER_AND_DAY)

@@ -66,3 +66,10 @@ SCORE_DECILE_LIFT = f"""
            sum(sum(churned)) OVER (PARTITION BY scorer, scored_on ORDER BY decile) / all_churned
                AS captured_share
     FROM placed GROUP BY scorer, scored_on, decile, all_churned, all_cases"""
+
+SCORE_CALIBRATION = f"""
+    WITH {CASES}
+    SELECT scorer, if(score = 1, 10, floor(score * 10) + 1)::INTEGER AS band, count(*) AS cases,
+           avg(score) AS avg_score, avg(churned) AS churn_rate,
+           avg((score - churned) * (score - churned)) AS brier
+    FROM cases GROUP BY scorer, band"""

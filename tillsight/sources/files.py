@@ -43,6 +43,15 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _rename_over(spark: SparkSession, system, source, target) -> None:
+    """HDFS renames onto an existing file only through ``FileContext``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(source, target, options)
+
+
 def _write_bytes(system, path, content: bytes) -> None:
     stream = system.create(path, True)
     try:
@@ -92,12 +101,7 @@ def write_json(spark: SparkSession, document: dict, path: str) -> None:
     draft = _path(spark, child(posixpath.dirname(path), unique_name("_draft")))
     _write_bytes(system, draft, content)
     if not system.rename(draft, target):
-        # HDFS renames onto an existing file only through FileContext.
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-        context.rename(draft, target, options)
+        _rename_over(spark, system, draft, target)
 
 
 @contextmanager
