@@ -11,7 +11,7 @@ PRICE_CEILING = Decimal("1.3")
 
 
 def net_revenue() -> Column:
-    """``unit_price * quantity * (1 - discount_pct)`` in cents, halves away from zero."""
+    """``unit_price * quantity * (1 - discount_pct)`` to 2 places, halves away from zero."""
     return F.round(F.col("unit_price") * F.col("quantity") * (1 - F.col("discount_pct")), 2)
 
 

@@ -41,7 +41,7 @@ def clamp_price(
 
 
 def line_revenue(lines: DataFrame) -> DataFrame:
-    """Add ``revenue``: price times quantity, net of the discount, in cents."""
+    """Add ``revenue``: price times quantity, net of the discount, to 2 places."""
     return lines.withColumn("revenue", net_revenue().cast(MONEY))
 
 

@@ -20,7 +20,7 @@ def row_count(df: DataFrame) -> Column:
 
 
 def with_avg_order_value(totals: DataFrame) -> DataFrame:
-    """Add ``avg_order_value``, in cents, to total_revenue and total_orders."""
+    """Add ``avg_order_value``, to 2 places, to total_revenue and total_orders."""
     per_order = ratio("total_revenue", "total_orders")
     return totals.withColumn("avg_order_value", round_half_even(per_order, 2))
 
