@@ -30,7 +30,11 @@ def _buyer_sketch() -> Column:
 
 
 def cohort_buyers(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Exact lines and estimated distinct buyers per cohort cell, by each line's own values."""
+    """Exact lines and estimated distinct buyers per cohort cell, by each line's own values.
+
+    Lines are shuffled only to find their signup date, a join in which adaptive execution splits a
+    busy customer. After it just one sketch per cell and task travels on.
+    """
     return (
         orders_with_signup(lines, accounts)
         .transform(cohort_index)

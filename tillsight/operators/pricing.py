@@ -55,7 +55,10 @@ def _clamped_checkouts(checkouts: DataFrame, categories: DataFrame) -> DataFrame
 
 
 def price_checkouts(checkouts: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:
-    """One order line per checkout line, placed in its customer's home region."""
+    """One order line per checkout line, placed in its customer's home region.
+
+    Both lookups are plain equi-joins on tables, so adaptive execution splits a hot key's lines.
+    """
     return (
         _clamped_checkouts(checkouts, categories)
         .transform(line_revenue)

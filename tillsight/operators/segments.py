@@ -53,6 +53,7 @@ def segment_migration(lines: DataFrame, days: int = 90) -> DataFrame:
 
 def segment_category_mix(lines: DataFrame) -> DataFrame:
     """Buyers, revenue and margin by segment and category. A line goes with its order's customer."""
+    # Staged for their two uses, and so that Spark can split a huge order's lines in the join.
     orders = stage(order_rollup(lines).drop("region"))
     segments = rfm_scores(orders, snapshot_of(lines)).select("customer_id", "segment")
     return (

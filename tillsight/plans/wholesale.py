@@ -22,6 +22,7 @@ def conform_external_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and worth of each RFM segment among the other shop's customers."""
     needed = ["order_id", "customer_id", "order_date", "region", "revenue"]
+    # Staged, so that the joins run once and a huge order is not tied to one task by its rollup.
     lines = stage(WholesaleTables(spark, data_dir).lines.select(needed))
     scored = rfm.rfm_scores(order_rollup(lines), snapshot_of(lines))
     return rfm.segment_summary(scored).drop("position")

@@ -55,8 +55,9 @@ def keep_lapse_alerts(
         before, now = advance_snapshot(store, batch)
         if now is None:
             return
-        deadline = F.date_add("order_date", inactive_days)
-        fell_due = store.read(_PURCHASE_DAYS).where((deadline >= before) & (deadline < now))
+        since, until = (F.date_sub(F.lit(day), inactive_days) for day in (before, now))
+        order_date = F.col("order_date")
+        fell_due = store.read(_PURCHASE_DAYS).where((order_date >= since) & (order_date < until))
         new_days = store.append_unseen(_PURCHASE_DAYS, batch)
         affected = stage(new_days.union(fell_due).select("customer_id").distinct())
         history = store.read(_PURCHASE_DAYS).join(affected, "customer_id", "semi")

@@ -64,4 +64,8 @@ def into_store(
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
