@@ -42,7 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` now, as a Parquet table that lasts as long as the application.
 
     Costs a little more than :func:`materialize`, but later reads prune columns and the planner
@@ -50,5 +50,5 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = temporary_child(spark, child(shared_folder(spark), _OWN_FOLDER))
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder)
