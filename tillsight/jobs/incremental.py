@@ -1,7 +1,7 @@
 """Keeping stored orders and monthly revenue current from new loads only.
 
-Each run takes the lines loaded after the point that the last run reached, up to ``through``. Give
-a time by which loading is complete: a line that turns up later with an earlier loaded_at is missed.
+Each run takes the loads after the one that the last run reached. That load may still have been
+landing then, so the store keeps the lines it has had of it, and the next run applies the rest.
 """
 
 from collections.abc import Callable
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.nulls import present
 from tillsight.functions.numbers import total
-from tillsight.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
-from tillsight.sources.scratch import materialize
+from tillsight.operators.orders import order_rollup
+from tillsight.schemas import BOOKED_LINES, DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
+from tillsight.sources.scratch import materialize, stage
 from tillsight.sources.store import Table, Transaction, transaction
 from tillsight.sources.tables import recent_rows
 
@@ -44,21 +45,26 @@ MONTHS = Table(
     key=("month_end",),
 )
 
+_NEWEST_LOAD = Table("newest_load", BOOKED_LINES)
+
 # A month's books stay open for this many days after its end.
 DAYS_TO_CLOSE = 1
 
 Fold = Callable[[Transaction, DataFrame], DataFrame]
 
 
-def fold_into_orders(store: Transaction, lines: DataFrame) -> DataFrame:
-    """Insert the lines' new orders and update their stored ones; return those orders."""
-    one_line_orders = lines.withColumns(
-        {
-            "order_value": F.col("revenue"),
-            "line_count": F.lit(1),
-            "last_loaded_on": F.col("loaded_at").cast("date"),
-        }
-    )
+class BackdatedLoadError(RuntimeError):
+    """Lines have turned up in a load that is older than the newest one applied."""
+
+
+def order_additions(lines: DataFrame) -> DataFrame:
+    """What the lines add to each of their orders. They are read once, now."""
+    loaded_on = F.max("loaded_at").cast("date").alias("last_loaded_on")
+    return stage(order_rollup(lines, F.count("*").alias("line_count"), loaded_on))
+
+
+def add_to_orders(store: Transaction, additions: DataFrame) -> DataFrame:
+    """Insert the new orders among :func:`order_additions` and update the others; return them."""
     rules = {
         "customer_id": F.min,
         "order_date": F.min,
@@ -67,7 +73,12 @@ def fold_into_orders(store: Transaction, lines: DataFrame) -> DataFrame:
         "line_count": F.sum,
         "last_loaded_on": F.max,
     }
-    return store.merge(ORDERS, one_line_orders, rules)
+    return store.merge(ORDERS, additions, rules)
+
+
+def fold_into_orders(store: Transaction, lines: DataFrame) -> DataFrame:
+    """Insert the lines' new orders and update their stored ones; return those orders."""
+    return add_to_orders(store, order_additions(lines))
 
 
 def fold_into_months(store: Transaction, lines: DataFrame) -> DataFrame:
@@ -90,19 +101,47 @@ def fold_into_months(store: Transaction, lines: DataFrame) -> DataFrame:
 
 
 def apply_loads(lines: DataFrame, store_dir: str, fold: Fold, through: datetime) -> None:
-    """Fold the lines loaded since the last run into the store; each fold needs its own store."""
+    """Fold the lines loaded by ``through`` that the store lacks; each fold needs its own store.
+
+    Lines added to a load after a later one was applied cannot be told from those already there.
+    They raise :class:`BackdatedLoadError` rather than go missing.
+    """
 
-    def loaded_by(moment: str) -> Column:
-        return F.col("loaded_at") <= F.lit(moment).cast(TIMESTAMP)
+    def moment(time: datetime | str | None) -> Column:
+        return F.lit(time and str(time)).cast(TIMESTAMP)
 
+    loaded_at = F.col("loaded_at")
     with transaction(lines.sparkSession, store_dir) as store:
-        is_new = loaded_by(through.isoformat())
-        if reached := store.progress.get("loaded_through"):
-            if through <= datetime.fromisoformat(reached):
-                return
-            is_new &= ~loaded_by(reached)
-        fold(store, recent_rows(lines, is_new))
-        store.progress["loaded_through"] = through.isoformat()
+        reached = store.progress.get("loaded_through")
+        if reached and through < datetime.fromisoformat(reached):
+            return
+        due = lines.where(loaded_at <= moment(through))
+        found = due.agg(
+            F.max(loaded_at).alias("newest"),
+            F.count("*").alias("lines"),
+            F.count_if(loaded_at < moment(reached)).alias("older"),
+            F.count_if(loaded_at <= moment(reached)).alias("known"),
+        ).first()
+        older = store.progress.get("older_lines", found.older)
+        applied = store.progress.get("applied_lines", found.known)
+        if found.older > older:
+            raise BackdatedLoadError(f"loads before {reached} have grown; fill a new store")
+        stragglers = found.known - found.older > applied - older
+        if found.lines == found.known and not stragglers:
+            return
+
+        recent = recent_rows(due, loaded_at >= moment(reached)) if reached else due
+        new = recent.where(~loaded_at.eqNullSafe(moment(reached)))
+        if stragglers:
+            reopened = recent.where(loaded_at == moment(reached))
+            new = new.union(reopened.exceptAll(store.read(_NEWEST_LOAD)))
+        fold(store, new)
+        newest_load = store.replace(_NEWEST_LOAD, recent.where(loaded_at == moment(found.newest)))
+        store.progress.update(
+            loaded_through=found.newest.isoformat(),
+            applied_lines=found.lines,
+            older_lines=found.lines - newest_load.count(),
+        )
 
 
 def catch_up(lines: DataFrame, store_dir: str, fold: Fold, runs: int = 1) -> None:
