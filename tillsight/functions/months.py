@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_of_day(number: int | None) -> Column:
+    """The date so many days after 1970-01-01. Python's own dates end with the year 9999."""
+    return F.date_from_unix_date(F.lit(number).cast("int"))
+
+
 def month_start(day: Column | str) -> Column:
     """First day of the month that holds ``day``."""
     return F.trunc(day, "month")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.nulls import present
-from tillsight.functions.numbers import mean, total
+from tillsight.functions.numbers import mean, ratio, total
 from tillsight.operators.churn import (
     INACTIVE_DAYS,
     churn_eligible,
@@ -37,20 +37,29 @@ FORWARD_FEATURES = (*BEHAVIOURS, "recency", "region_enc")
 _DISCOUNT_UNITS = 1e15
 
 
+def discount_units(discount: Column) -> Column:
+    """Whole units add up the same in any order; doubles would shift a feature from run to run."""
+    return F.rint(discount * _DISCOUNT_UNITS).cast("long").cast("decimal(28,0)")
+
+
+def mean_discount(units: Column, orders: Column) -> Column:
+    """The mean discount of so many orders, from the sum of their :func:`discount_units`."""
+    return ratio(units, orders) / _DISCOUNT_UNITS
+
+
 def _profile(counted: Column) -> list[Column]:
     """Aggregates that describe the baskets for which ``counted`` holds."""
     value, categories, discount, day = (
         F.when(counted, F.col(name))
         for name in ("order_value", "n_categories", "avg_discount", "order_date")
     )
-    # Whole units add up the same in any order; doubles would shift a feature from run to run.
-    discount_units = F.rint(discount * _DISCOUNT_UNITS).cast("long").cast("decimal(28,0)")
+    units = discount_units(discount)
     return [
         F.count_if(counted).alias("frequency"),
         total(value).alias("monetary"),
         mean(value).alias("avg_order_value"),
         F.max(categories).alias("distinct_categories"),
-        (mean(discount_units) / _DISCOUNT_UNITS).alias("avg_discount_used"),
+        mean_discount(F.sum(units), F.count(units)).alias("avg_discount_used"),
         F.max(day).alias("last_order"),
     ]
 

@@ -5,10 +5,12 @@ Output is never deleted: a replaced folder is kept under ``_replaced`` beside it
 
 import json
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,9 @@ REPLACED_FOLDER = "_replaced"
 # These stores show an object only once it is complete, and have no atomic rename.
 _OBJECT_STORES = frozenset({"s3", "s3a", "gs", "oss"})
 
+_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)(\.[a-z.]+)")
+_PIECES_PER_WRITE = 10_000
+
 
 def child(folder: str, *names: str) -> str:
     """Join names onto a local path or URI."""
@@ -52,10 +57,11 @@ def _rename_over(spark: SparkSession, system, source, target) -> None:
     context.rename(source, target, options)
 
 
-def _write_bytes(system, path, content: bytes) -> None:
-    stream = system.create(path, True)
+def _write_text(system, path, pieces: Iterable[str]) -> None:
+    stream, pieces = system.create(path, True), iter(pieces)
     try:
-        stream.write(content)
+        while block := "".join(islice(pieces, _PIECES_PER_WRITE)):
+            stream.write(block.encode())
     finally:
         stream.close()
 
@@ -70,6 +76,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).isFile(_path(spark, path))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    return _file_system(spark, path).getContentSummary(_path(spark, path)).getLength()
+
+
+def number_parts(spark: SparkSession, folder: str) -> None:
+    """Rename a new folder's part files, so that their names sort in the order of their rows.
+
+    Spark's own names do so only up to 100,000 tasks and 1,000 files a task.
+    """
+    system = _path(spark, folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    listed = (status.getPath().getName() for status in system.listStatus(_path(spark, folder)))
+    parts = filter(None, map(_PART_FILE.fullmatch, listed))
+    for number, part in enumerate(sorted(parts, key=lambda part: (int(part[1]), int(part[2])))):
+        source, target = child(folder, part[0]), child(folder, f"part-{number:012d}{part[3]}")
+        if not system.rename(_path(spark, source), _path(spark, target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+
 def temporary_child(spark: SparkSession, folder: str) -> str:
     """A fresh path inside ``folder``. What is written there goes when the application ends."""
     path = child(folder, unique_name("temporary"))
@@ -91,16 +116,34 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def _json_pieces(value: object) -> Iterator[str]:
+    if isinstance(value, dict):
+        yield "{"
+        for index, (name, member) in enumerate(value.items()):
+            yield f"{', ' * bool(index)}{json.dumps(name)}: "
+            yield from _json_pieces(member)
+        yield "}"
+    elif isinstance(value, Iterator):
+        yield "["
+        for index, member in enumerate(value):
+            yield ", " * bool(index) + json.dumps(member, allow_nan=False)
+        yield "]"
+    else:
+        yield json.dumps(value, allow_nan=False)
+
+
 def write_json(spark: SparkSession, document: dict, path: str) -> None:
-    """Publish one JSON document, so that a reader sees either the earlier one or this one."""
-    content = json.dumps(document, allow_nan=False).encode()
+    """Publish one JSON document, so that a reader sees either the earlier one or this one.
+
+    An iterator in the document is written as a list, without ever being held whole.
+    """
     system, target = _file_system(spark, path), _path(spark, path)
-    if system.getUri().getScheme() in _OBJECT_STORES:
-        _write_bytes(system, target, content)
-        return
     draft = _path(spark, child(posixpath.dirname(path), unique_name("_draft")))
-    _write_bytes(system, draft, content)
-    if not system.rename(draft, target):
+    _write_text(system, draft, _json_pieces(document))
+    if system.getUri().getScheme() in _OBJECT_STORES:
+        move = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        move(system, draft, system, target, True, True, system.getConf())
+    elif not system.rename(draft, target):
         _rename_over(spark, system, draft, target)
 
 

@@ -18,10 +18,10 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tillsight.functions.nulls import present
 from tillsight.schemas import cast_to, schema_of
-from tillsight.sources.files import child, exists, read_json, unique_name, write_json
+from tillsight.sources.files import child, exists, read_json, size_in_bytes, unique_name, write_json
 from tillsight.sources.small_tables import literal_table
 
-# This many folders of appended or changed rows are rewritten as one, to keep reads cheap.
+# Once a table has this many folders of appended or changed rows, the newer ones are merged.
 COMPACT_AFTER = 16
 
 
@@ -74,27 +74,32 @@ class Store:
     def _scan_changes(self, table: Table, part: str) -> DataFrame:
         return self._scan(schema_of(*table.schema, _removed=BooleanType()), [part])
 
+    def _newest_changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """Each key's rows in the last of these change sets that names it."""
+        versions = (
+            self._scan_changes(table, part).withColumn("_version", F.lit(version))
+            for version, part in enumerate(parts)
+        )
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
+        rank = F.rank().over(newest_first) if len(parts) > 1 else F.lit(1)
+        ranked = reduce(DataFrame.unionByName, versions).withColumn("_rank", rank)
+        return ranked.where("_rank = 1").drop("_rank", "_version")
+
     def read(self, table: Table, key_filter: Column | str = "true") -> DataFrame:
         """Current rows of ``table``, or those whose key passes a filter; none before any write."""
         folders = self._tables.get(table.name, _Folders())
         base = self._scan(table.schema, folders.base).where(key_filter)
-        change_sets = [
-            self._scan_changes(table, part).withColumn("_version", F.lit(version))
-            for version, part in enumerate(folders.change_sets)
-        ]
-        if not change_sets:
+        if not folders.change_sets:
             return base
-        changes = reduce(DataFrame.unionByName, change_sets).where(key_filter)
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-        rank = F.rank().over(newest_first) if len(change_sets) > 1 else F.lit(1)
-        newest = changes.withColumn("_rank", rank).where("_rank = 1 AND NOT _removed")
+        changes = self._newest_changes(table, folders.change_sets).where(key_filter)
         unchanged = _match(base, table.key, _keys(changes, table.key), "anti")
-        return unchanged.unionByName(newest.select(table.schema.names))
+        return unchanged.unionByName(changes.where("NOT _removed").select(table.schema.names))
 
     def _read_around(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Current rows whose key lies within the span of the keys of ``rows``.
 
-        Order ids and dates grow with time, so Parquet's statistics then skip most older files.
+        Files are sorted by key, and order ids and dates grow with time, so Parquet's statistics
+        then skip most files and pages.
         """
         if table.name not in self._tables:
             return self.read(table)
@@ -121,9 +126,26 @@ class Transaction(Store):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = child(table.name, unique_name("rows"))
-        rows.write.parquet(child(self.folder, part))
+        in_order = rows.sortWithinPartitions(*table.key) if table.key else rows
+        in_order.write.parquet(child(self.folder, part))
         return part
 
+    def _compact(self, table: Table) -> None:
+        """Merge folders from the oldest one that is no larger than all the newer ones together.
+
+        The work thus follows the changes: the table is rewritten only once they outweigh it.
+        """
+        folders = self._tables[table.name]
+        layers = [folders.base, *([part] for part in folders.change_sets)]
+        sizes = [sum(size_in_bytes(self.spark, child(self.folder, p)) for p in x) for x in layers]
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        oldest = next(outweighed, len(sizes) - 2)
+        if oldest == 0:
+            self.replace(table, self.read(table))
+        else:
+            merged = self._newest_changes(table, folders.change_sets[oldest - 1 :])
+            folders.change_sets[oldest - 1 :] = [self._write(table, merged)]
+
     def _add_part(self, table: Table, part: str) -> DataFrame:
         folders = self._tables.setdefault(table.name, _Folders())
         folders.base.append(part)
@@ -173,7 +195,7 @@ class Transaction(Store):
         if table.name not in self._tables:
             return self.replace(table, rows)
         if len(self._tables[table.name].change_sets) >= COMPACT_AFTER:
-            self.replace(table, self.read(table))
+            self._compact(table)
         change = cast_to(rows, table.schema).withColumn("_removed", F.lit(False))
         if stale is not None:
             removals = stale.select(*table.key, F.lit(True).alias("_removed"))

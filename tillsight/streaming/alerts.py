@@ -3,14 +3,17 @@
 Time is told by the order dates that have arrived, never by the clock. An alert is raised when that
 time passes a customer's deadline, closed when they return, and withdrawn or corrected when a late
 line shows that they bought in between.
-"""
 
-from datetime import date
+No history of purchase days is kept. A customer's first day, last day and closed alerts mark out
+their *spells* of buying, and a further day inside a spell changes nothing.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillsight.functions.months import date_of_day
+from tillsight.functions.nulls import present
 from tillsight.operators.churn import INACTIVE_DAYS
 from tillsight.operators.purchase_gaps import with_next_purchase
 from tillsight.schemas import DATE, TEXT, schema_of
@@ -24,15 +27,24 @@ LAPSE_ALERTS = Table(
     schema_of(customer_id=TEXT, last_order=DATE, lapsed_on=DATE, returned_on=DATE),
     key=("customer_id",),
 )
-_PURCHASE_DAYS = Table("purchase_days", schema_of(customer_id=TEXT, order_date=DATE))
+_BUYERS = Table(
+    "buyers", schema_of(customer_id=TEXT, first_day=DATE, last_day=DATE), key=("customer_id",)
+)
+
 
+def _spell_edges(rows: DataFrame, opens: str, closes: str) -> DataFrame:
+    """Days with a ``step`` of 1 where a spell opens and of -1 where one closes."""
+    starts, ends = (rows.select("customer_id", day, F.lit(n)) for day, n in ((opens, 1), (closes, -1)))
+    return starts.union(ends).toDF("customer_id", "order_date", "step")
 
-def lapses(days: DataFrame, snapshot: date, inactive_days: int) -> DataFrame:
-    """The purchase days followed by more than ``inactive_days`` quiet days, up to ``snapshot``."""
-    quiet_days = F.coalesce("gap_days", F.datediff(F.lit(snapshot), "order_date"))
+
+def _lapses(days: DataFrame, snapshot: int, inactive_days: int) -> DataFrame:
+    """The days outside a spell that more than ``inactive_days`` quiet days follow, up to today."""
+    in_spell = F.sum("step").over(Window.partitionBy("customer_id").orderBy("order_date")) > 0
+    quiet_days = F.coalesce("gap_days", F.datediff(date_of_day(snapshot), "order_date"))
     return (
-        with_next_purchase(days)
-        .where(quiet_days > inactive_days)
+        with_next_purchase(days.withColumn("in_spell", in_spell))
+        .where(~F.col("in_spell") & (quiet_days > inactive_days))
         .select(
             "customer_id",
             F.col("order_date").alias("last_order"),
@@ -47,20 +59,32 @@ def keep_lapse_alerts(
 ) -> DataStreamWriter:
     """Keep ``LAPSE_ALERTS`` current.
 
-    A batch can change the alerts of only two kinds of customer: those with a new purchase day, and
-    those with a purchase day whose deadline the snapshot has just passed.
+    A batch can change the alerts of only two kinds of customer: those with a purchase in it, and
+    those whose last purchase day has a deadline that the snapshot has just passed.
     """
 
     def apply_batch(store: Transaction, batch: DataFrame) -> None:
-        before, now = advance_snapshot(store, batch)
+        arrived = stage(batch.distinct())
+        before, now = advance_snapshot(store, arrived)
         if now is None:
             return
-        since, until = (F.date_sub(F.lit(day), inactive_days) for day in (before, now))
-        order_date = F.col("order_date")
-        fell_due = store.read(_PURCHASE_DAYS).where((order_date >= since) & (order_date < until))
-        new_days = store.append_unseen(_PURCHASE_DAYS, batch)
-        affected = stage(new_days.union(fell_due).select("customer_id").distinct())
-        history = store.read(_PURCHASE_DAYS).join(affected, "customer_id", "semi")
-        store.upsert(LAPSE_ALERTS, lapses(history, now, inactive_days), stale=affected)
+        purchases = arrived.where(present(*arrived.columns))
+        if before not in (None, now):
+            due = date_of_day(before - inactive_days), date_of_day(now - inactive_days - 1)
+            fell_due = store.read(_BUYERS).where(F.col("last_day").between(*due))
+            purchases = stage(purchases.union(fell_due.select("customer_id", "last_day")))
+        closed = store.lookup(LAPSE_ALERTS, purchases).where(present("returned_on"))
+        days = stage(
+            purchases.withColumn("step", F.lit(0))
+            .union(_spell_edges(store.lookup(_BUYERS, purchases), "first_day", "last_day"))
+            .union(_spell_edges(closed, "returned_on", "last_order"))
+            .groupBy("customer_id", "order_date")
+            .agg(F.sum("step").alias("step"))
+        )
+        spans = days.groupBy("customer_id").agg(
+            F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day")
+        )
+        affected = store.upsert(_BUYERS, spans)
+        store.upsert(LAPSE_ALERTS, _lapses(days, now, inactive_days), stale=affected)
 
     return into_store(lines.select("customer_id", "order_date"), store_dir, apply_batch)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.functions.months import month_start
-from tillsight.jobs.incremental import ORDERS, fold_into_orders
+from tillsight.jobs.incremental import ORDERS, add_to_orders, order_additions
 from tillsight.operators.cohorts import CELL, COHORT_COUNTS, cohort_index, orders_with_signup
-from tillsight.operators.orders import rfm_base
 from tillsight.schemas import DATE, LONG, MONEY_TOTAL, TEXT, schema_of
-from tillsight.sources.scratch import materialize, stage
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Table, Transaction
 from tillsight.streaming.runner import into_store
+from tillsight.streaming.totals import RunningTotals
 
 CUSTOMER_TOTALS = Table(
     "customer_totals",
@@ -23,23 +23,20 @@ COHORT_BUYERS = Table("cohort_buyers", COHORT_COUNTS, key=CELL)
 _BUYING_MONTHS = Table("buying_months", schema_of(customer_id=TEXT, order_date=DATE))
 
 
-def affected_customers(orders_before: DataFrame, orders_after: DataFrame) -> DataFrame:
-    """Who owned the changed orders, and who owns them now: a late line can move an order.
-
-    The result is staged. While it is small, Spark then applies a semi-join with it ahead of an
-    aggregation by customer; otherwise it aggregates first, which no busy customer can skew.
-    """
-    owners = orders_before.select("customer_id").union(orders_after.select("customer_id"))
-    return stage(owners.dropna().distinct())
-
-
 def keep_customer_totals(lines: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep ``CUSTOMER_TOTALS`` current. A customer who is left without orders loses their row."""
+    running = RunningTotals(
+        CUSTOMER_TOTALS,
+        ORDERS,
+        sums={"monetary": F.col("order_value")},
+        maxima={"last_order": F.col("order_date")},
+    )
 
     def apply_batch(store: Transaction, batch: DataFrame) -> None:
-        affected = affected_customers(store.lookup(ORDERS, batch), fold_into_orders(store, batch))
-        totals = rfm_base(store.read(ORDERS)).join(affected, "customer_id", "semi")
-        store.upsert(CUSTOMER_TOTALS, totals, stale=affected)
+        additions = order_additions(batch)
+        old_orders = store.lookup(ORDERS, additions)
+        totals = running.after(store, old_orders, add_to_orders(store, additions))
+        store.upsert(CUSTOMER_TOTALS, totals.where(F.col("frequency") > 0), stale=totals)
 
     needed = lines.select("order_id", "customer_id", "order_date", "region", "revenue", "loaded_at")
     return into_store(needed, store_dir, apply_batch)

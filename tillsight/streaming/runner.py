@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillsight.schemas import require_schema
 from tillsight.sources.files import child, is_file
 from tillsight.sources.store import Transaction, transaction
 
@@ -31,7 +32,12 @@ def file_arrivals(spark: SparkSession, in_batches: bool = True) -> DataStreamRea
 def read_table_stream(
     spark: SparkSession, path: str, schema: StructType, in_batches: bool = True
 ) -> DataFrame:
-    """Stream the Parquet files that are in the folder ``path`` or arrive there, or one file."""
+    """Stream the Parquet files that are in the folder ``path`` or arrive there, or one file.
+
+    As in a batch job, a table with a missing column or a wrong type is refused at the start.
+    """
+    if spark.read.schema(schema).parquet(path).inputFiles():
+        require_schema(spark.read.parquet(path), schema, path)
     if is_file(spark, path):
         # A stream takes a folder or a pattern; this pattern matches just the one file.
         folder, name = posixpath.split(path)

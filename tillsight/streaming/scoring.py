@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
 
+from tillsight.functions.months import date_of_day
 from tillsight.functions.numbers import ratio, total
 from tillsight.models.forest import ChurnModel
 from tillsight.operators.churn import churn_eligible, features_with_customer
-from tillsight.operators.features import customer_features
+from tillsight.operators.features import discount_units, mean_discount
 from tillsight.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, schema_of
+from tillsight.sources.scratch import stage
 from tillsight.sources.store import Table, Transaction
-from tillsight.streaming.customers import affected_customers
 from tillsight.streaming.runner import into_store
 from tillsight.streaming.snapshot import advance_snapshot
+from tillsight.streaming.totals import RunningTotals
 
 CHURN_SCORES = Table(
     "churn_scores",
@@ -33,6 +35,8 @@ CUSTOMER_FEATURES = Table(
         distinct_categories=LONG,
         avg_discount_used=DOUBLE,
         last_order=DATE,
+        discount_units=DecimalType(38, 0),
+        discount_orders=LONG,
     ),
     key=("customer_id",),
 )
@@ -54,27 +58,46 @@ _BASKETS = Table(
 _ORDER_CATEGORIES = Table("order_categories", schema_of(order_id=TEXT, category=TEXT))
 
 
-def _fold_into_baskets(store: Transaction, lines: DataFrame) -> DataFrame:
-    new_categories = store.append_unseen(_ORDER_CATEGORIES, lines)
-    additions = lines.withColumns(
-        {
-            "order_value": F.col("revenue"),
-            "discount_total": F.col("discount_pct"),
-            "discount_lines": F.col("discount_pct").isNotNull().cast("long"),
-        }
-    ).unionByName(new_categories.withColumn("n_categories", F.lit(1)), allowMissingColumns=True)
+def _fold_into_baskets(store: Transaction, pieces: DataFrame) -> DataFrame:
+    new_categories = store.append_unseen(_ORDER_CATEGORIES, pieces)
+    counted = new_categories.withColumn("n_categories", F.lit(1))
+    additions = pieces.unionByName(counted, allowMissingColumns=True)
     sums = dict.fromkeys(("order_value", "n_categories", "discount_total", "discount_lines"), total)
     return store.merge(_BASKETS, additions, {"customer_id": F.min, "order_date": F.min, **sums})
 
 
-def _update_features(store: Transaction, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the customers whom the lines affect, and the new features of those with orders."""
-    affected = affected_customers(store.lookup(_BASKETS, lines), _fold_into_baskets(store, lines))
-    baskets = store.read(_BASKETS).withColumn(
-        "avg_discount", ratio("discount_total", "discount_lines")
+def _basket_pieces(lines: DataFrame) -> DataFrame:
+    """The lines, read once and merged where only their amounts differ."""
+    return stage(
+        lines.groupBy("order_id", "customer_id", "order_date", "category").agg(
+            F.sum("revenue").alias("order_value"),
+            F.sum("discount_pct").alias("discount_total"),
+            F.count("discount_pct").alias("discount_lines"),
+        )
+    )
+
+
+def _update_features(store: Transaction, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the customers whom a batch affects, and the new features of those with orders."""
+    units = discount_units(ratio("discount_total", "discount_lines"))
+    running = RunningTotals(
+        CUSTOMER_FEATURES,
+        _BASKETS,
+        sums={
+            "monetary": F.col("order_value"),
+            "discount_units": units,
+            "discount_orders": units.isNotNull().cast("long"),
+        },
+        maxima={"last_order": F.col("order_date"), "distinct_categories": F.col("n_categories")},
+    )
+    totals = running.after(store, store.lookup(_BASKETS, pieces), _fold_into_baskets(store, pieces))
+    features = totals.where(F.col("frequency") > 0).withColumns(
+        {
+            "avg_order_value": ratio("monetary", "frequency"),
+            "avg_discount_used": mean_discount(F.col("discount_units"), F.col("discount_orders")),
+        }
     )
-    features = customer_features(baskets).join(affected, "customer_id", "semi")
-    return affected, store.upsert(CUSTOMER_FEATURES, features, stale=affected)
+    return totals, store.upsert(CUSTOMER_FEATURES, features, stale=totals)
 
 
 def keep_churn_scores(
@@ -88,11 +111,12 @@ def keep_churn_scores(
     model = ChurnModel.load(lines.sparkSession, model_dir)
 
     def apply_batch(store: Transaction, batch: DataFrame) -> None:
-        affected, features = _update_features(store, batch)
-        before, now = advance_snapshot(store, batch)
+        pieces = _basket_pieces(batch)
+        affected, features = _update_features(store, pieces)
+        before, now = advance_snapshot(store, pieces)
 
         def scores(buyers: DataFrame) -> DataFrame:
-            as_of = F.lit(now).cast("date")
+            as_of = date_of_day(now)
             return model.score(churn_eligible(features_with_customer(buyers, accounts, as_of)))
 
         if now == before:

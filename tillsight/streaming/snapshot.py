@@ -1,18 +1,16 @@
 """The snapshot date of a stream: the day after the latest order date that has arrived."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.operators.orders import snapshot_date
 from tillsight.sources.store import Transaction
 
 
-def advance_snapshot(store: Transaction, lines: DataFrame) -> tuple[date | None, date | None]:
-    """Move the store's snapshot date past ``lines``; return it as it was and as it is now."""
-    saved = store.progress.get("snapshot_date")
-    before = date.fromisoformat(saved) if saved else None
-    now = max(filter(None, (before, snapshot_date(lines).first().snapshot_date)), default=None)
-    if now:
-        store.progress["snapshot_date"] = now.isoformat()
+def advance_snapshot(store: Transaction, lines: DataFrame) -> tuple[int | None, int | None]:
+    """Move the store's snapshot past ``lines``; return its day number as it was and as it is."""
+    before = store.progress.get("snapshot_day")
+    (arrived,) = snapshot_date(lines).select(F.unix_date("snapshot_date")).first()
+    now = max((day for day in (before, arrived) if day is not None), default=None)
+    store.progress["snapshot_day"] = now
     return before, now
