@@ -6,34 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.nulls import present
-from tillsight.functions.numbers import as_double, ratio
+from tillsight.functions.numbers import as_double, ratio, total
 from tillsight.operators.churn import INACTIVE_DAYS
 from tillsight.operators.evaluation import CHURN_THRESHOLD
 from tillsight.operators.ranking import in_order, running_sums
-from tillsight.operators.segments import UNSCORED
 
 
 def revenue_at_risk(
-    scored: DataFrame, rfm: DataFrame, horizon_days: int = INACTIVE_DAYS
+    scored: DataFrame, rfm: DataFrame, orders: DataFrame, horizon_days: int = INACTIVE_DAYS
 ) -> DataFrame:
-    """Per RFM segment, the customers and the revenue that the coming horizon is expected to lose.
+    """Per RFM segment, the revenue that the coming horizon is expected to lose.
 
-    ``usual_revenue`` is what the customers have spent per horizon since they signed up, counting
-    one who returned more than they bought as 0. ``revenue_at_risk`` weighs each customer's part by
-    their churn probability.
+    ``recent_revenue`` is what the customers spent in the last horizon, counting one who returned
+    more than they bought as 0. ``revenue_at_risk`` weighs each customer's part by their churn
+    probability, so someone who has long been silent adds nothing. What such ``lapsed`` customers
+    spent in the horizon up to their last order is gone already, and shown as ``lapsed_revenue``.
+
+    Buyers without a probability (no account, or too new a one) are counted as ``unscored``, with
+    their recent revenue. ``flagged`` and ``expected_churners`` are among those not yet lapsed.
     """
-    usual = F.greatest(ratio("monetary", "tenure_days") * horizon_days, F.lit(0.0))
-    return (
-        scored.join(rfm.select("customer_id", "segment"), "customer_id", "left")
-        .fillna({"segment": UNSCORED})
-        .groupBy("segment")
-        .agg(
-            F.count("*").alias("customers"),
-            F.count_if(F.col("probability") > CHURN_THRESHOLD).alias("flagged"),
-            F.sum("probability").alias("expected_churners"),
-            F.sum(usual).alias("usual_revenue"),
-            F.sum(usual * F.col("probability")).alias("revenue_at_risk"),
-        )
+    lapsed, probability = F.col("recency") > horizon_days, F.col("probability")
+    age = F.datediff("last_order", "order_date") + F.when(lapsed, 1).otherwise(F.col("recency"))
+    in_last_horizon = total(F.when(age <= horizon_days, F.col("order_value")))
+    customers = (
+        orders.groupBy("customer_id", "order_date")
+        .agg(F.sum("order_value").alias("order_value"))
+        .join(rfm, "customer_id")
+        .groupBy("customer_id", "segment", "recency")
+        .agg(F.greatest(in_last_horizon, F.lit(0)).alias("spend"))
+        .join(scored.select("customer_id", "probability"), "customer_id", "left")
+    )
+    recent = F.when(~lapsed, F.col("spend"))
+    return customers.groupBy("segment").agg(
+        F.count("*").alias("customers"),
+        F.count(probability).alias("scored"),
+        F.count_if(probability.isNull()).alias("unscored"),
+        F.count_if(lapsed).alias("lapsed"),
+        F.count_if(~lapsed & (probability > CHURN_THRESHOLD)).alias("flagged"),
+        total(F.when(~lapsed, probability)).alias("expected_churners"),
+        total(recent).alias("recent_revenue"),
+        total(recent * probability).alias("revenue_at_risk"),
+        total(F.when(probability.isNull(), recent)).alias("unscored_revenue"),
+        total(F.when(lapsed, F.col("spend"))).alias("lapsed_revenue"),
     )
 
 
