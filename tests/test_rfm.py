@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import frame, rows_of, run_sql
 from tillsight.operators import rfm
-from tillsight.plans import customers
+from tillsight.plans import customers, customers_sql
 
 BUYERS = "customer_id long, recency int, frequency long, monetary decimal(38,2)"
 
@@ -75,8 +75,8 @@ def test_segment_rules_can_be_replaced(spark):
     assert rows_of(segmented.select("segment")) == [("Big",), (rfm.FALLBACK_SEGMENT,)]
 
 
-def test_sampled_cuts_misplace_nobody_by_more_than_one_percent(spark):
-    size = 4 * rfm.CUT_SAMPLE_SIZE
+def test_sketched_cuts_misplace_nobody_by_more_than_one_percent(spark):
+    size = 400_000
     buyers = spark.range(size).selectExpr(
         "id AS customer_id",
         "CAST(id / 500 AS int) AS recency",
@@ -90,8 +90,18 @@ def test_sampled_cuts_misplace_nobody_by_more_than_one_percent(spark):
         assert share_below.between((found[measure] - 1) / 5 - 0.01, found[measure] / 5 + 0.01).all()
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_a_small_customer_base_is_not_sampled(spark, request, tables):
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir", "empty_dir"])
+def test_sketched_scores_keep_their_bound_at_every_size(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    estimated = customers.approx_rfm_scores(spark, data_dir)
-    assert_same_rows(estimated, customers.rfm_segments(spark, data_dir).select(estimated.columns))
+    found = customers.approx_rfm_scores(spark, data_dir).toArrow().sort_by("customer_id").to_pandas()
+    exact = run_sql(data_dir, customers_sql.RFM_SEGMENTS).sort_by("customer_id").to_pandas()
+    measured = ["customer_id", *rfm.MEASURES]
+    pd.testing.assert_frame_equal(found[measured], exact[measured])
+    leeway, last = 1 + len(exact) / 100, max(len(exact) - 1, 1)
+    for quintile, measure, ties in (
+        (6 - found.r_score, "recency", "min"),
+        (found.f_score, "frequency", "first"),
+        (found.m_score, "monetary", "min"),
+    ):
+        below = exact[measure].rank(method=ties) - 1
+        assert below.between((quintile - 1) * last / 5 - leeway, quintile * last / 5 + leeway).all()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean, round_half_even
 from tillsight.operators.orders import recency_days, rfm_base
+from tillsight.operators.quantiles import ids_near, quantile_grid, value_near
 from tillsight.operators.ranking import in_order, rows_at, with_position
 from tillsight.schemas import DOUBLE, INT, LONG, MONEY_TOTAL, RFM, TEXT, schema_of
 from tillsight.sources.scratch import materialize
@@ -27,10 +28,6 @@ from tillsight.sources.small_tables import literal_table
 BINS = 5
 MEASURES = ("recency", "frequency", "monetary")
 
-# A quintile cut from this many sampled customers is off by 0.16% of all customers at one standard
-# deviation, which leaves more than six of them before it is off by 1%.
-CUT_SAMPLE_SIZE = 100_000
-
 Cuts = dict[str, list[Row]]
 
 
@@ -76,18 +73,32 @@ def _values_at(buyers: DataFrame, size: int, places: Sequence[int]) -> Cuts:
     return {measure: [found[place] for place in wanted[measure]] for measure in MEASURES}
 
 
+def cut_places(size: int) -> list[int]:
+    """Where the four cuts lie among ``size`` customers in ascending order, counted from 0."""
+    return [k * (size - 1) // BINS for k in range(1, BINS)] if size else []
+
+
 def exact_cuts(buyers: DataFrame) -> Cuts:
     """The four values between the five scores of each measure."""
     size = buyers.count()
-    return _values_at(buyers, size, [k * (size - 1) // BINS for k in range(1, BINS)])
+    return _values_at(buyers, size, cut_places(size))
 
 
-def estimated_cuts(buyers: DataFrame, sample_size: int = CUT_SAMPLE_SIZE) -> Cuts:
-    """Cuts from a random sample, for a customer base too large to search three times."""
-    size = buyers.count()
-    if size > sample_size:
-        buyers = materialize(buyers.sample(sample_size / size, seed=1))
-    return exact_cuts(buyers)
+def estimated_cuts(buyers: DataFrame) -> Cuts:
+    """Cuts from mergeable sketches of all customers, none of whom is shuffled or sorted.
+
+    Each cut lies within 0.3% of the customers of its exact place, at any size.
+    """
+    size, *grids = buyers.agg(F.count("*"), *map(quantile_grid, MEASURES)).first()
+    places = cut_places(size)
+    cuts = {
+        measure: [Row(value=value_near(grid, place, size)) for place in places]
+        for measure, grid in zip(MEASURES, grids, strict=True)
+    }
+    tied = [cut.value for cut in cuts["frequency"]]
+    ids = ids_near(buyers, "frequency", "customer_id", list(zip(places, tied, strict=True)), size)
+    cuts["frequency"] = [Row(value=v, customer_id=i) for v, i in zip(tied, ids, strict=True)]
+    return cuts
 
 
 def _quintile(above_cuts: list[Column]) -> Column:

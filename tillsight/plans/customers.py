@@ -35,7 +35,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores and segments from sampled quintile cuts, for a very large customer base."""
+    """Scores and segments from sketched quintile cuts, for a very large customer base."""
     lines = ShopTables(spark, data_dir).lines
     scored = rfm.rfm_scores(order_rollup(lines), snapshot_of(lines), rfm.estimated_cuts)
     return decimals_as_doubles(
