@@ -2,17 +2,26 @@
 
 Usage: ``python -m tests.skewed_run DATA_DIR LOG_DIR QUERY...``. Nothing is small enough to be
 broadcast or to share a partition, and the thresholds for skew are scaled down to the data. A query
-that keeps a store runs a second time, on the store that the first run filled.
+that keeps a store runs a second time, on the store that the first run filled. At the end one new
+line arrives, and the streams in ``FOLLOWED_UP`` take it.
 """
 
 import inspect
 import sys
+from datetime import date, datetime
 
+from tests.support import frame
+from tillsight.jobs.names import MODEL
+from tillsight.models.churn import fit_descriptive_model
 from tillsight.plans.catalog import QUERIES
+from tillsight.schemas import BOOKED_LINES
 from tillsight.session import build_session
+from tillsight.sources.files import child
 from tillsight.sources.scratch import scratch_folder
+from tillsight.sources.tables import ShopTables, table_path
 
 QUERY_PROPERTY = "tillsight.query"
+FOLLOWED_UP = ("stream_customer_totals", "stream_lapse_alerts", "stream_churn_scoring")
 
 AS_IF_LARGE = {
     "spark.master": "local[*]",
@@ -33,16 +42,38 @@ AS_IF_LARGE = {
 }
 
 
+def follow_up(name: str) -> str:
+    return f"{name}, one more line"
+
+
 def main(data_dir: str, log_dir: str, *names: str) -> None:
     with build_session("tillsight-skew", {**AS_IF_LARGE, "spark.eventLog.dir": log_dir}) as spark:
         spark.sparkContext.setLogLevel("ERROR")
-        for name in names:
-            spark.sparkContext.setLocalProperty(QUERY_PROPERTY, name)
-            runs = [{}]
-            if "store_dir" in inspect.signature(QUERIES[name]).parameters:
-                runs = [{"store_dir": scratch_folder(spark, name)}] * 2
-            for options in runs:
-                QUERIES[name](spark, data_dir, **options).write.format("noop").mode("append").save()
+        stores = {
+            name: {"store_dir": scratch_folder(spark, name)}
+            for name in names
+            if "store_dir" in inspect.signature(QUERIES[name]).parameters
+        }
+
+        def run(name: str, label: str) -> None:
+            spark.sparkContext.setLocalProperty(QUERY_PROPERTY, label)
+            result = QUERIES[name](spark, data_dir, **stores.get(name, {}))
+            result.write.format("noop").mode("append").save()
+
+        # Fitting is not under test here, so the scoring stream gets a model of no customers.
+        shop = ShopTables(spark, data_dir)
+        spark.sparkContext.setLocalProperty(QUERY_PROPERTY, "preparation")
+        model, _ = fit_descriptive_model(shop.lines.limit(0), shop.accounts)
+        model.save(child(stores["stream_churn_scoring"]["store_dir"], MODEL))
+
+        for name in (*names, *stores):
+            run(name, name)
+        spark.sparkContext.setLocalProperty(QUERY_PROPERTY, "preparation")
+        line = {"order_id": "Z", "customer_id": "Z", "order_date": date(2024, 6, 1)}
+        arrival = frame(spark, [line | {"loaded_at": datetime(2030, 1, 1)}], BOOKED_LINES)
+        arrival.write.parquet(table_path(data_dir, "order_lines"), mode="append")
+        for name in FOLLOWED_UP:
+            run(name, follow_up(name))
 
 
 if __name__ == "__main__":

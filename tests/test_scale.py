@@ -13,7 +13,7 @@ import pytest
 
 from tests import skewed_run
 from tests.support import run_sql
-from tillsight.plans import quality, sales
+from tillsight.plans import cohorts, quality, sales, scorers
 
 KEYED_TABLES = ("customer_accounts", "product_categories", "customer", "part", "nation", "region")
 
@@ -73,6 +73,7 @@ QUERIES = (
     "stream_customer_totals",
     "stream_cohort_buyers",
     "stream_lapse_alerts",
+    "stream_churn_scoring",
 )
 
 FILES_PER_TABLE = 16
@@ -82,9 +83,10 @@ LARGE_STAGE_ROWS = 2_000
 
 @dataclass
 class Trace:
-    """The plans that a query ran, and per stage the rows that each task read from the shuffle."""
+    """A query's plans, the rows it read from files, and those each task read from the shuffle."""
 
     plans: list[str] = field(default_factory=list)
+    rows_scanned: int = 0
     rows_read: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
@@ -102,6 +104,8 @@ def read_traces(log: Path) -> dict[str, Trace]:
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 trace_of[event["Stage ID"]].rows_read[event["Stage ID"]].append(rows)
+                scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]
+                trace_of[event["Stage ID"]].rows_scanned += scanned
     return traces
 
 
@@ -132,6 +136,33 @@ def test_plans_stay_in_the_jvm_and_force_no_broadcast_or_cross_join(traces, quer
     assert re.findall(unwanted, "".join(traces[query].plans)) == []
 
 
+@pytest.mark.parametrize("query", skewed_run.FOLLOWED_UP)
+def test_a_batch_of_one_line_does_not_scan_the_history(traces, query):
+    assert 0 < traces[skewed_run.follow_up(query)].rows_scanned < 100
+
+
+def test_the_analysis_job_does_not_sort_the_lines(traces):
+    sort = "rangepartitioning(order_date"
+    assert sort in "".join(traces["prepare_order_export"].plans)
+    assert sort not in "".join(traces["sales_analysis_job"].plans)
+
+
+def test_baskets_take_one_scan(spark, small_dir, capsys):
+    sales.order_baskets(spark, small_dir).explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema") == 1
+
+
+def test_cohort_estimates_count_lines_before_the_join(spark, small_dir, capsys):
+    cohorts.approx_cohort_buyers(spark, small_dir).explain()
+    assert "partial_count" in capsys.readouterr().out.partition("Join")[2]
+
+
+def test_scorers_read_only_the_days_they_are_judged_on(spark, small_dir, capsys):
+    scorers.score_calibration(spark, small_dir).explain("formatted")
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(order_date.*LessThanOrEqual\(order_date"
+    assert len(re.findall(pushed, capsys.readouterr().out)) == 2
+
+
 @pytest.mark.parametrize(
     ("query", "scans"),
     [

@@ -1,5 +1,6 @@
 """A shop of seven customers, with every figure worked out by hand."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -60,7 +61,8 @@ def accounts(spark, folder):
 
 @pytest.fixture(scope="module")
 def report(spark, folder):
-    return run_sales_analysis(spark, str(folder), str(folder))
+    run_sales_analysis(spark, str(folder), str(folder))
+    return json.loads((folder / names.REPORT_JSON).read_text())
 
 
 def with_line(lines, **values):

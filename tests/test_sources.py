@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, frame, rows_of, session_settings
 from tillsight import schemas
-from tillsight.sources import csv_files, files, raw_files, scratch, small_tables, tables
+from tillsight.sources import csv_files, files, raw_files, scratch, tables
 
 SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -52,12 +52,13 @@ def test_null_and_empty_text_are_both_written_as_empty_fields(spark, tmp_path):
     assert rows_of(csv_files.read_customers(spark, str(tmp_path / "out"))) == [(None,) * 4] * 2
 
 
-def test_exported_files_never_go_back_in_time(spark, small, tmp_path):
+def test_exported_files_are_bounded_and_never_go_back_in_time(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 200)
     lines = small.lines.select(schemas.ORDER_LINES.names)
     with session_settings(spark, SMALL_PARTITIONS):
         csv_files.write_csv(csv_files.sort_transactions(lines), str(tmp_path / "out"))
     parts = csv_parts(tmp_path / "out")
-    assert len(parts) > 1
+    assert len(parts) > 8 and max(map(len, parts)) == 1 + 200
     assert all(part[0] == schemas.ORDER_LINES.names for part in parts)
     days = [record[2] or "undated" for part in parts for record in part[1:]]
     assert days == sorted(days)
@@ -71,16 +72,21 @@ def test_a_day_of_identical_lines_spreads_over_several_files(spark):
     assert max(sizes) <= 2_000
 
 
-@pytest.mark.parametrize(("region", "splits"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_large_csv_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, region, splits):
+def test_part_names_sort_beyond_the_digits_that_spark_pads_to(spark, tmp_path):
+    in_order = ["00002-id-c999", "00002-id-c1000", "99999-id-c000", "100000-id-c000"]
+    for name in in_order:
+        (tmp_path / f"part-{name}.csv").write_text(name)
+    files.number_parts(spark, str(tmp_path))
+    assert [path.read_text() for path in sorted(tmp_path.iterdir())] == in_order
+
+
+def test_a_large_csv_is_split_only_if_the_caller_says_so(spark, tmp_path):
     path = tmp_path / "customers.csv"
-    path.write_text(",".join(schemas.CUSTOMERS.names) + f"\nC1, x ,{region},2024-01-01" * 500)
-    whole = rows_of(csv_files.read_customers(spark, str(path)))
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
+    path.write_text(",".join(schemas.CUSTOMERS.names) + '\nC1, x ,"a, ""b""",2024-01-01' * 500)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = csv_files.read_customers(spark, str(path))
-        assert (found.rdd.getNumPartitions() > 1) == splits
-        assert rows_of(found) == whole
+        whole, split = (csv_files.read_customers(spark, str(path), say) for say in (False, True))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert rows_of(whole) == rows_of(split) == [("C1", " x ", 'a, "b"', date(2024, 1, 1))] * 500
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
@@ -97,7 +103,9 @@ def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
 
 
 # The damaged records are made up for the test.
-@pytest.mark.parametrize("record", ["C1,S,N,2024-02-30", "C1,S,N,2024-1-2", "C1,S,N", "C1,S,N,,x"])
+@pytest.mark.parametrize(
+    "record", ["C1,S,N,2024-02-30", "C1,S,N,2024-1-2", "C1,S,N", "C1,S,N,,x", "   "]
+)
 def test_unreadable_csv_record_stops_the_read(spark, tmp_path, record):
     (tmp_path / "customers.csv").write_text(f"{','.join(schemas.CUSTOMERS.names)}\n{record}\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE|CROSS_VERSION"):
@@ -187,9 +195,3 @@ def test_a_cluster_must_name_a_shared_folder():
     )
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(on_a_cluster)
-
-
-def test_bounded_collect_raises_instead_of_cutting_rows_off(spark):
-    assert len(small_tables.collect_at_most(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(ValueError, match="ids has more than 2 rows"):
-        small_tables.collect_at_most(spark.range(3), 2, "ids")

@@ -1,37 +1,37 @@
 """The descriptive analysis: from order lines and customers to the RFM file and the report."""
 
 import logging
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import decimals_as_doubles, round_half_even
-from tillsight.jobs import names
+from tillsight.jobs.names import Inputs, Outputs
 from tillsight.operators import cohorts, rfm, sales
 from tillsight.operators.orders import order_rollup, snapshot_of
 from tillsight.session import side_by_side
 from tillsight.sources.csv_files import read_customers, read_transactions, write_csv
-from tillsight.sources.files import child, write_json
+from tillsight.sources.files import write_json
 from tillsight.sources.scratch import materialize, stage
-from tillsight.sources.small_tables import collect_at_most
 
 log = logging.getLogger(__name__)
 
-# The report is a single document. A chart with more labels than this points to a broken input.
-MAX_LABELS = 100_000
 
-
-def load_inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+def load_inputs(
+    spark: SparkSession, inputs: Inputs | str, splittable: bool = False
+) -> list[DataFrame]:
     """Parse the order lines and the customers once, stopping on any value that is unreadable."""
-    lines = read_transactions(spark, child(input_dir, names.ORDER_LINES_CSV))
-    accounts = read_customers(spark, child(input_dir, names.CUSTOMERS_CSV))
+    inputs = Inputs.of(inputs)
+    lines = read_transactions(spark, inputs.order_lines, splittable)
+    accounts = read_customers(spark, inputs.customers, splittable)
     return side_by_side(spark, partial(stage, lines), partial(stage, accounts))
 
 
 def parallel_lists(ordered: DataFrame, **lists: Column) -> dict[str, list]:
-    """A report section: one list per expression, each in the order of the rows."""
-    rows = collect_at_most(ordered.select(*lists.values()), MAX_LABELS, "a report section")
+    """A report section of few rows: one list per expression, each in the order of the rows."""
+    rows = ordered.select(*lists.values()).collect()
     return {name: [row[index] for row in rows] for index, name in enumerate(lists)}
 
 
@@ -44,8 +44,13 @@ def _trend_section(monthly: DataFrame, values: Column) -> dict:
 
 
 def _breakdown_section(lines: DataFrame, label: str, measure: str) -> dict:
-    largest_first = sales.revenue_by(lines, label).orderBy(F.desc(measure), label)
-    return parallel_lists(largest_first, labels=F.col(label), values=round_half_even(measure))
+    """Labels are free text and can be any number, so they are fetched a partition at a time."""
+    largest_first = materialize(sales.revenue_by(lines, label).orderBy(F.desc(measure), label))
+
+    def streamed(values: Column) -> Iterator:
+        yield from (value for (value,) in largest_first.select(values).toLocalIterator())
+
+    return {"labels": streamed(F.col(label)), "values": streamed(round_half_even(measure))}
 
 
 def _segment_section(scored: DataFrame) -> dict:
@@ -72,7 +77,7 @@ def _cohort_section(orders: DataFrame, accounts: DataFrame) -> dict:
 def analysis_report(
     lines: DataFrame, orders: DataFrame, accounts: DataFrame, scored: DataFrame
 ) -> dict:
-    """All sections of the report but ``churn``. Amounts outside ``kpis`` are whole rupees."""
+    """All sections but ``churn``, for ``write_json``. Amounts outside ``kpis`` are whole rupees."""
     sections = {
         "kpis": partial(_kpi_section, lines, orders, accounts),
         "monthly_revenue": partial(
@@ -90,12 +95,12 @@ def analysis_report(
     return dict(zip(sections, side_by_side(lines.sparkSession, *sections.values()), strict=True))
 
 
-def publish_analysis(lines: DataFrame, accounts: DataFrame, output_dir: str) -> dict:
-    """Publish the RFM file and the report in place of earlier ones, and return the report.
+def publish_analysis(lines: DataFrame, accounts: DataFrame, outputs: Outputs | str) -> dict:
+    """Publish the RFM file and the report in place of earlier ones, and return its ``kpis``.
 
     The lines are read twice, to condense them and to roll them up into orders.
     """
-    spark = lines.sparkSession
+    spark, outputs = lines.sparkSession, Outputs.of(outputs)
     condensed, orders = side_by_side(
         spark,
         partial(materialize, sales.condensed_lines(lines)),
@@ -103,12 +108,14 @@ def publish_analysis(lines: DataFrame, accounts: DataFrame, output_dir: str) ->
     )
     scored = rfm.rfm_scores(orders, snapshot_of(condensed))
     report = analysis_report(condensed, orders, accounts, scored)
-    write_csv(rfm.rfm_with_customer(scored, accounts), child(output_dir, names.RFM_CSV))
-    write_json(spark, report, child(output_dir, names.REPORT_JSON))
-    log.info("published the analysis in %s: %s", output_dir, report["kpis"])
-    return report
+    write_csv(rfm.rfm_with_customer(scored, accounts), outputs.rfm)
+    write_json(spark, report, outputs.report)
+    log.info("published %s: %s", outputs.report, report["kpis"])
+    return report["kpis"]
 
 
-def run_sales_analysis(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
-    """Analyse the CSV inputs in ``input_dir`` and publish the results in ``output_dir``."""
-    return publish_analysis(*load_inputs(spark, input_dir), output_dir)
+def run_sales_analysis(
+    spark: SparkSession, inputs: Inputs | str, outputs: Outputs | str, splittable: bool = False
+) -> dict:
+    """Analyse the CSV inputs and publish the results. Give folders, or name each file."""
+    return publish_analysis(*load_inputs(spark, inputs, splittable), outputs)

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.jobs import names
 from tillsight.jobs.analysis import load_inputs, parallel_lists
+from tillsight.jobs.names import Inputs, Outputs
 from tillsight.models.churn import fit_descriptive_model
 from tillsight.models.forest import DEFAULT_FOREST, ForestSettings
 from tillsight.operators import evaluation
@@ -14,7 +14,7 @@ from tillsight.operators.churn import churn_rate
 from tillsight.operators.orders import snapshot_of
 from tillsight.session import side_by_side
 from tillsight.sources.csv_files import read_rfm
-from tillsight.sources.files import child, exists, read_json, write_json
+from tillsight.sources.files import exists, read_json, write_json
 from tillsight.sources.reports import METRIC_NAMES
 from tillsight.sources.scratch import materialize
 
@@ -65,34 +65,34 @@ def _require_same_snapshot(lines: DataFrame, rfm_path: str) -> None:
 def publish_churn(
     lines: DataFrame,
     accounts: DataFrame,
-    output_dir: str,
+    outputs: Outputs | str,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> dict:
-    """Publish the churn section, on its own and merged into the analysis in ``output_dir``."""
-    spark = lines.sparkSession
-    report_path = child(output_dir, names.REPORT_JSON)
-    report = read_json(spark, report_path)
-    _require_same_snapshot(lines, child(output_dir, names.RFM_CSV))
+    """Publish the churn section, on its own and merged into the published analysis."""
+    spark, outputs = lines.sparkSession, Outputs.of(outputs)
+    report = read_json(spark, outputs.report)
+    _require_same_snapshot(lines, outputs.rfm)
 
     model, eligible = fit_descriptive_model(lines, accounts, settings)
     scored = model.score(eligible.where(F.col("split") == "test"))
     held_out = materialize(scored.select("churned", F.col("probability").alias("score")))
     churn = churn_report(held_out, eligible, model.feature_importance())
 
-    write_json(spark, churn, child(output_dir, names.CHURN_JSON))
-    write_json(spark, merge_report(report, churn), report_path)
-    log.info("published the churn section in %s: %s", output_dir, churn["metrics"])
+    write_json(spark, churn, outputs.churn)
+    write_json(spark, merge_report(report, churn), outputs.report)
+    log.info("published the churn section in %s: %s", outputs.report, churn["metrics"])
     return churn
 
 
 def run_churn_model(
     spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
+    inputs: Inputs | str,
+    outputs: Outputs | str,
     settings: ForestSettings = DEFAULT_FOREST,
+    splittable: bool = False,
 ) -> dict:
-    """Model churn on the CSV inputs in ``input_dir``, after the sales analysis has run on them."""
-    report_path = child(output_dir, names.REPORT_JSON)
-    if not exists(spark, report_path):
-        raise FileNotFoundError(f"{report_path} is missing; run the sales analysis first")
-    return publish_churn(*load_inputs(spark, input_dir), output_dir, settings)
+    """Model churn on the CSV inputs, after the sales analysis has run on them."""
+    outputs = Outputs.of(outputs)
+    if not exists(spark, outputs.report):
+        raise FileNotFoundError(f"{outputs.report} is missing; run the sales analysis first")
+    return publish_churn(*load_inputs(spark, inputs, splittable), outputs, settings)

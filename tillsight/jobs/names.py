@@ -1,5 +1,9 @@
 """What the jobs call the files inside their input and output folders."""
 
+from typing import NamedTuple, Self
+
+from tillsight.sources.files import child
+
 # A CSV name may stand for one file or for a folder of part files. The jobs write folders.
 ORDER_LINES_CSV = "order_lines.csv"
 CUSTOMERS_CSV = "customers.csv"
@@ -16,3 +20,33 @@ AUDIENCES = "audiences"
 MODEL = "model"
 FAILING_LINES = "failing_lines"
 FAILING_ACCOUNTS = "failing_accounts"
+SEGMENT_HISTORY = "segment_history"
+
+
+class Inputs(NamedTuple):
+    """The paths of the analysis' two CSV inputs."""
+
+    order_lines: str
+    customers: str
+
+    @classmethod
+    def of(cls, place: Self | str) -> Self:
+        """The paths as given, or the usual names inside a folder."""
+        if isinstance(place, cls):
+            return place
+        return cls(child(place, ORDER_LINES_CSV), child(place, CUSTOMERS_CSV))
+
+
+class Outputs(NamedTuple):
+    """The paths of what the analysis and the churn job publish."""
+
+    rfm: str
+    report: str
+    churn: str
+
+    @classmethod
+    def of(cls, place: Self | str) -> Self:
+        """The paths as given, or the usual names inside a folder."""
+        if isinstance(place, cls):
+            return place
+        return cls(child(place, RFM_CSV), child(place, REPORT_JSON), child(place, CHURN_JSON))

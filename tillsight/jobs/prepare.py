@@ -23,10 +23,10 @@ from tillsight.sources.tables import ShopTables
 log = logging.getLogger(__name__)
 
 
-def export_order_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the lines as CSV in date order, and return them as they read back."""
-    path = child(output_dir, names.ORDER_LINES_CSV)
-    write_csv(sort_transactions(lines.select(ORDER_LINES.names)), path)
+def export_order_lines(lines: DataFrame, output_dir: str, by_date: bool = True) -> DataFrame:
+    """Publish the lines as CSV, and return them as they read back. The analyses need no order."""
+    path, exported = child(output_dir, names.ORDER_LINES_CSV), lines.select(ORDER_LINES.names)
+    write_csv(sort_transactions(exported) if by_date else exported, path)
     return read_transactions(lines.sparkSession, path)
 
 
@@ -37,11 +37,13 @@ def export_customers(accounts: DataFrame, output_dir: str) -> DataFrame:
     return read_customers(accounts.sparkSession, path)
 
 
-def export_inputs(lines: DataFrame, accounts: DataFrame, output_dir: str) -> list[DataFrame]:
+def export_inputs(
+    lines: DataFrame, accounts: DataFrame, output_dir: str, by_date: bool = True
+) -> list[DataFrame]:
     """Publish both inputs, and return them as they read back."""
     return side_by_side(
         lines.sparkSession,
-        lambda: export_order_lines(lines, output_dir),
+        lambda: export_order_lines(lines, output_dir, by_date),
         lambda: export_customers(accounts, output_dir),
     )
 

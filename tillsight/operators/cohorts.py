@@ -15,11 +15,10 @@ from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio, round_half_even, total
 from tillsight.schemas import DATE, INT, LONG, cast_to, schema_of
 from tillsight.sources.scratch import materialize
-from tillsight.sources.small_tables import collect_at_most, literal_table
+from tillsight.sources.small_tables import literal_table
 
 CELL = ("cohort_month", "cohort_index")
 COHORT_COUNTS = schema_of(cohort_month=DATE, cohort_index=INT, active_customers=LONG)
-MAX_PIVOT_COLUMNS = 10_000
 
 
 def orders_with_signup(orders: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -93,13 +92,12 @@ def cohort_matrix(retention: DataFrame, cohorts: int = 12, ages: int = 7) -> Dat
 
 
 def cohort_pivot(counts: DataFrame, ages: Sequence[int] | None = None) -> DataFrame:
-    """One row per cohort and one buyer-count column per age, by default every age that occurs."""
-    if ages is None:
-        counts = materialize(counts)
-        occurring = counts.select("cohort_index").distinct()
-        rows = collect_at_most(occurring, MAX_PIVOT_COLUMNS, "the list of cohort ages")
-        ages = sorted(row.cohort_index for row in rows)
-    return counts.groupBy("cohort_month").pivot("cohort_index", list(ages)).max("active_customers")
+    """One row per cohort and one buyer-count column per age, by default every age that occurs.
+
+    How many those may be is up to the setting ``spark.sql.pivotMaxValues``.
+    """
+    cohorts = (materialize(counts) if ages is None else counts).groupBy("cohort_month")
+    return cohorts.pivot("cohort_index", ages and list(ages)).max("active_customers")
 
 
 def cohort_unpivot(wide: DataFrame) -> DataFrame:

@@ -4,57 +4,23 @@ In the result a null dimension always means "all". A line whose own month, regio
 null therefore counts only in the subtotals that do not use that dimension.
 """
 
-from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import margin
-from tillsight.functions.nulls import present
 from tillsight.functions.numbers import total
-from tillsight.operators.bitmasks import LabelBits
 
 DIMENSIONS = ("month_end", "region", "category")
 
 
-def _subtotals(
-    df: DataFrame, dimensions: Sequence[str], *aggregates: Column, always_by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate over every subset of ``dimensions``."""
-    subsets = [
-        [*always_by, *subset]
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    known = [(F.grouping(name) == 1) | F.col(name).isNotNull() for name in dimensions]
-    return (
-        df.groupingSets(subsets, *always_by, *dimensions)
-        .agg(*aggregates, reduce(and_, known).alias("known"))
-        .where("known")
-        .drop("known")
-    )
-
-
-def _distinct_counts(lines: DataFrame, key: str, name: str, bits: LabelBits | None) -> DataFrame:
-    """Rows whose ``name`` adds up, per subtotal, to the number of distinct values of ``key``.
-
-    With categories as bits, a line is copied into four subtotals rather than eight, and keys with
-    the same set of categories are counted together before that set is spelled out.
-    """
-    if bits is None:
-        return _subtotals(lines, DIMENSIONS, F.count_distinct(key).alias(name))
-    place = ["month_end", "region"]
-    each_and_all = F.array_append(bits.members("categories"), F.lit(None).cast("string"))
-    return (
-        lines.where(present(key))
-        .transform(_subtotals, place, bits.union().alias("categories"), always_by=[key])
-        .groupBy(*place, "categories")
-        .agg(F.count("*").alias(name))
-        .select(*place, F.explode(each_and_all).alias("category"), name)
-    )
+def _subtotals(df: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate over every subset of the dimensions."""
+    known = [(F.grouping(name) == 1) | F.col(name).isNotNull() for name in DIMENSIONS]
+    subtotals = df.cube(*DIMENSIONS).agg(*aggregates, reduce(and_, known).alias("known"))
+    return subtotals.where("known").drop("known")
 
 
 def revenue_mix(lines: DataFrame) -> DataFrame:
@@ -64,17 +30,16 @@ def revenue_mix(lines: DataFrame) -> DataFrame:
     up from the finest cells, and each distinct count runs on just the columns it needs.
     """
     lines = lines.withColumn("month_end", F.last_day("order_date"))
-    bits = LabelBits.find(lines, "category")
     cells = lines.groupBy(*DIMENSIONS).agg(
         F.count("*").alias("line_count"),
         total("revenue").alias("revenue"),
         total(margin()).alias("margin"),
     )
     sums = [F.sum(name).alias(name) for name in ("line_count", "revenue", "margin")]
-    orders = _distinct_counts(lines, "order_id", "orders", bits)
-    buyers = _distinct_counts(lines, "customer_id", "buyers", bits)
+    orders = _subtotals(lines, F.count_distinct("order_id").alias("orders"))
+    buyers = _subtotals(lines, F.count_distinct("customer_id").alias("buyers"))
     return (
-        _subtotals(cells, DIMENSIONS, *sums)
+        _subtotals(cells, *sums)
         .unionByName(orders, allowMissingColumns=True)
         .unionByName(buyers, allowMissingColumns=True)
         .groupBy(*DIMENSIONS)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.months import month_start
 from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean
 from tillsight.operators.churn import INACTIVE_DAYS
@@ -32,15 +33,17 @@ def _buyer_sketch() -> Column:
 def cohort_buyers(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Exact lines and estimated distinct buyers per cohort cell, by each line's own values.
 
-    Lines are shuffled only to find their signup date, a join in which adaptive execution splits a
-    busy customer. After it just one sketch per cell and task travels on.
+    Lines are counted per customer and month first, so the join for the signup date sees no busy
+    customer. After it just one sketch per cell and task travels on.
     """
     return (
-        orders_with_signup(lines, accounts)
+        lines.groupBy("customer_id", month_start("order_date").alias("order_date"))
+        .count()
+        .transform(orders_with_signup, accounts)
         .transform(cohort_index)
         .groupBy(*CELL)
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.hll_sketch_estimate(_buyer_sketch()).alias("active_customers"),
         )
     )

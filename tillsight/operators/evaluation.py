@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.months import date_of_day
 from tillsight.functions.nulls import present
 from tillsight.functions.numbers import band_of, ratio, round_half_even, total
 from tillsight.operators.churn import INACTIVE_DAYS
@@ -27,19 +28,22 @@ def scored_cases(
 
     The calendar is cut into blocks as long as the horizon. A horizon then covers the end of one
     block and the start of the next, so it holds a purchase exactly if it holds the customer's
-    first or last one in either block: two lookups, however much the customer buys.
+    first or last one in either block: two lookups, however much the customer buys. Only the lines
+    dated from the first horizon to the last are read.
     """
 
     def block_of(day: str) -> Column:
         return F.floor(F.unix_date(day) / horizon_days)
 
-    blocks = lines.groupBy("customer_id", block_of("order_date").alias("block")).agg(
+    valid_scores, day = risk_scores.where(F.col("score").between(0, 1)), F.unix_date("scored_on")
+    span = valid_scores.agg(F.min(day), F.max(day) + horizon_days - 1).first()
+    watched = lines.where(F.col("order_date").between(*map(date_of_day, span)))
+    blocks = watched.groupBy("customer_id", block_of("order_date").alias("block")).agg(
         F.min("order_date").alias("first"), F.max("order_date").alias("last")
     )
     horizon = F.col("scored_on"), F.date_add("scored_on", horizon_days - 1)
     bought = F.col("first").between(*horizon) | F.col("last").between(*horizon)
-    valid_scores = risk_scores.where(F.col("score").between(0, 1)).distinct()
-    cases = valid_scores.withColumn("churned", F.lit(1))
+    cases = valid_scores.distinct().withColumn("churned", F.lit(1))
     for ahead in (0, 1):
         cases = (
             cases.withColumn("block", block_of("scored_on") + ahead)

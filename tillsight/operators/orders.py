@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.nulls import present
 from tillsight.functions.numbers import mean, total
-from tillsight.operators.bitmasks import LabelBits
 
 
 def snapshot_date(lines: DataFrame) -> DataFrame:
@@ -40,11 +39,8 @@ def order_rollup(lines: DataFrame, *further_aggregates: Column) -> DataFrame:
 
 def order_baskets(lines: DataFrame) -> DataFrame:
     """The order rollup, with each order's number of categories and its mean discount."""
-    bits = LabelBits.find(lines, "category")
-    categories = F.bit_count(bits.union()).cast("long") if bits else F.count_distinct("category")
-    return order_rollup(
-        lines, categories.alias("n_categories"), mean("discount_pct").alias("avg_discount")
-    )
+    categories = F.count_distinct("category").alias("n_categories")
+    return order_rollup(lines, categories, mean("discount_pct").alias("avg_discount"))
 
 
 def rfm_base(orders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import PRICE_CEILING, PRICE_FLOOR, net_revenue, price_limits
-from tillsight.schemas import MONEY, ORDER_LINES
+from tillsight.schemas import LINE_AMOUNT, MONEY, ORDER_LINES
 
 FIRST_ORDER_NUMBER = 100_000
 
@@ -42,7 +42,7 @@ def clamp_price(
 
 def line_revenue(lines: DataFrame) -> DataFrame:
     """Add ``revenue``: price times quantity, net of the discount, to 2 places."""
-    return lines.withColumn("revenue", net_revenue().cast(MONEY))
+    return lines.withColumn("revenue", net_revenue().cast(LINE_AMOUNT))
 
 
 def _clamped_checkouts(checkouts: DataFrame, categories: DataFrame) -> DataFrame:

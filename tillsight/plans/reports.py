@@ -48,7 +48,7 @@ def sales_analysis_job(
     """Export the tables as CSV and analyse the export; list every number of the report."""
     output_dir = output_dir or scratch_folder(spark, "analysis")
     shop = ShopTables(spark, data_dir)
-    prepare.export_inputs(shop.lines, shop.accounts, output_dir)
+    prepare.export_inputs(shop.lines, shop.accounts, output_dir, by_date=False)
     analysis.run_sales_analysis(spark, output_dir, output_dir)
     return analysis_numbers(read_report(spark, child(output_dir, names.REPORT_JSON)))
 
@@ -57,7 +57,7 @@ def churn_model_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the tables as CSV, analyse the export and model churn; give the held-out results."""
     output_dir = output_dir or scratch_folder(spark, "churn")
     shop = ShopTables(spark, data_dir)
-    prepare.export_inputs(shop.lines, shop.accounts, output_dir)
+    prepare.export_inputs(shop.lines, shop.accounts, output_dir, by_date=False)
     lines, accounts = analysis.load_inputs(spark, output_dir)
     analysis.publish_analysis(lines, accounts, output_dir)
     publish_churn(lines, accounts, output_dir)

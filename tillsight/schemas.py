@@ -28,6 +28,8 @@ INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 MONEY = DecimalType(18, 2)
+# Holds any price times any quantity, at any discount.
+LINE_AMOUNT = DecimalType(29, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 RATE = DecimalType(5, 4)
 
@@ -54,6 +56,11 @@ ORDER_LINES = schema_of(
     margin_pct=RATE,
 )
 
+# Order lines in CSV, where the revenue may have been worked out rather than booked.
+PUBLISHED_LINES = schema_of(
+    **{field.name: field.dataType for field in ORDER_LINES} | {"revenue": LINE_AMOUNT}
+)
+
 BOOKED_LINES = schema_of(*ORDER_LINES, loaded_at=TIMESTAMP)
 
 CUSTOMERS = schema_of(customer_id=TEXT, segment_true=TEXT, region=TEXT, signup_date=DATE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillsight import schemas
-from tillsight.sources.files import publishing
+from tillsight.sources.files import number_parts, publishing
 
 # RFC 4180. By default Spark escapes with backslashes, trims text and drops quoted NUL characters.
 _DIALECT = {
@@ -23,30 +23,31 @@ _STRICT_READING = {
     "enableDateTimeParsingFallback": False,
 }
 
-LARGE_FILE_BYTES = 2**30
+# A file is read by one task, so it is closed after this many rows: about 100 MB of order lines.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Publish ``df`` as a folder of headed CSV files, in place of any earlier output."""
-    with publishing(df.sparkSession, path) as draft:
-        df.write.options(**_DIALECT, emptyValue="").csv(draft)
-
+    """Publish ``df`` as a folder of headed CSV files, in place of any earlier output.
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no record spans several lines."""
-    text = spark.read.text(path)
-    if text.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    leaves_a_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return text.where(leaves_a_quote_open).isEmpty()
+    Taken in the order of their names, the files hold the rows in the order of ``df``.
+    """
+    with publishing(df.sparkSession, path) as draft:
+        df.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(draft)
+        number_parts(df.sparkSession, draft)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, splittable: bool = False
+) -> DataFrame:
     """Read the declared columns from a headed CSV file, or a folder of files with one header.
 
     Columns are found by name and others are ignored. A missing column stops the job at once; a
-    value that does not fit its type stops it when that column is read. Files with line breaks in
-    their text cannot be split, so such input should come in parts, as :func:`write_csv` leaves it.
+    value that does not fit its type stops it when that column is read.
+
+    Text may hold line breaks, so one task reads each file, and large input should come in parts.
+    With ``splittable`` the caller vouches that every record is one line: many tasks then share a
+    file, and lines of nothing but spaces are skipped.
     """
     header = spark.read.options(**_STRICT_READING).csv(path, multiLine=True).columns
     schemas.require_columns(header, schema.names, path)
@@ -55,17 +56,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         [declared.get(name, StructField(name, schemas.TEXT)) for name in header]
     )
     reader = spark.read.options(**_STRICT_READING).schema(as_laid_out)
-    return reader.csv(path, multiLine=not _worth_splitting(spark, path)).select(schema.names)
+    return reader.csv(path, multiLine=not splittable).select(schema.names)
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Read order lines from CSV."""
-    return read_csv(spark, path, schemas.ORDER_LINES)
+    return read_csv(spark, path, schemas.PUBLISHED_LINES, splittable)
 
 
-def read_customers(spark: SparkSession, path: str) -> DataFrame:
+def read_customers(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Read customer accounts from CSV."""
-    return read_csv(spark, path, schemas.CUSTOMERS)
+    return read_csv(spark, path, schemas.CUSTOMERS, splittable)
 
 
 def read_rfm(spark: SparkSession, path: str) -> DataFrame:

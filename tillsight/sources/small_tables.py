@@ -1,9 +1,9 @@
-"""Moving a bounded number of rows between Spark and plain Python."""
+"""Handing a bounded number of rows from plain Python to Spark."""
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -14,11 +14,3 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     constant = F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(schema))
     # The limit tells the optimizer the row count; it drops joins with an empty table.
     return spark.range(1, numPartitions=1).select(F.inline(constant)).limit(len(records))
-
-
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of ``df``; raises rather than fetch more than ``limit`` or cut any off."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows")
-    return rows
