@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.numbers import decimals_as_doubles
 from tillsight.models.splits import stratified_split
-from tillsight.operators import churn, estimates, features, purchase_gaps, risk
+from tillsight.operators import churn, estimates, features, purchase_gaps, risk, survival
 from tillsight.operators.orders import order_baskets, order_rollup, rfm_base, snapshot_of
 from tillsight.sources.tables import ShopTables
 
@@ -20,6 +20,13 @@ def revenue_by_buyer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(purchase_gaps.revenue_by_buyer_status(orders))
 
 
+def customer_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per home region, the share of buyers who last so many days without a 90-day lapse."""
+    shop = ShopTables(spark, data_dir)
+    buyers = survival.lifetimes(order_rollup(shop.lines), snapshot_of(shop.lines))
+    return survival.survival_curves(buyers.join(shop.accounts, "customer_id"), "region")
+
+
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers who bought in the last 90 days, for every day and region."""
     return estimates.active_buyers(ShopTables(spark, data_dir).lines)

@@ -7,12 +7,14 @@ from tillsight.functions.numbers import decimals_as_doubles
 from tillsight.jobs import names
 from tillsight.jobs.lists import publish_audiences
 from tillsight.models import clusters
+from tillsight.models.customer_spend import spend_forecast
 from tillsight.operators import customer_value, rfm, segments
 from tillsight.operators.orders import order_rollup, rfm_base, snapshot_of
+from tillsight.operators.segment_history import segment_history
 from tillsight.sources.csv_files import write_csv
 from tillsight.sources.files import child
 from tillsight.sources.scratch import scratch_folder
-from tillsight.sources.tables import ShopTables
+from tillsight.sources.tables import ShopTables, write_table
 
 
 def _measures(lines: DataFrame) -> DataFrame:
@@ -70,6 +72,22 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_migration(ShopTables(spark, data_dir).lines)
 
 
+def rfm_segment_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every customer's segments over time, with periods of validity; also published as a table."""
+    history = segment_history(order_rollup(ShopTables(spark, data_dir).lines))
+    path = child(output_dir or scratch_folder(spark, "history"), names.SEGMENT_HISTORY)
+    write_table(history, path)
+    return decimals_as_doubles(spark.read.parquet(path))
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer will spend in the next 90 days, with a backtest on the last 90."""
+    lines = ShopTables(spark, data_dir).lines
+    return decimals_as_doubles(spend_forecast(order_rollup(lines), snapshot_of(lines)))
+
+
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories each segment buys, and the margin it brings there."""
     return decimals_as_doubles(segments.segment_category_mix(ShopTables(spark, data_dir).lines))
