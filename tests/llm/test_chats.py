@@ -27,7 +27,7 @@ def compared_pairwise(turns) -> list[tuple[int, int, str]]:
     return [
         (min(ids), len(ids), rendered(chat))
         for chat in set(chats.values())
-        if not any(len(other) > len(chat) and other[: len(chat)] == chat for other in chats.values())
+        if not any(other != chat and other[: len(chat)] == chat for other in chats.values())
         for ids in [[conv_id for conv_id, other in chats.items() if other == chat]]
     ]
 
@@ -65,14 +65,19 @@ def test_odd_turns_and_the_spans_to_train_on(spark):
     rows = format_chats(log(spark, turns)).orderBy("conv_id", "part").collect()
     assert [(row.conv_id, row.part, row.text) for row in rows] == [
         (None, 0, rendered([("user", "stray")])),
-        (1, 0, rendered([("user", "hi 😀"), ("assistant", "")])),
-        (1, 1, rendered([("unknown", "last")])),
+        (1, 0, rendered([("user", "hi 😀"), ("assistant", ""), ("unknown", "last")])),
         (3, 0, rendered([("assistant", long_text), ("user", "tie")])),
         (4, 0, rendered([("assistant", "hi 😀")])),
     ]
     trained = [[row.text[start:end] for start, end in row.trained_spans] for row in rows]
     ending = "<|im_end|>\n"
-    assert trained == [[], [ending], [], [long_text + ending], ["hi 😀" + ending]]
+    assert trained == [[], [ending], [long_text + ending], ["hi 😀" + ending]]
+
+
+def test_a_mass_of_turns_with_one_number_is_cut_into_parts(spark):
+    turns = [(conv_id, 0, "user", str(n)) for conv_id in (None, 7) for n in range(2500)]
+    parts = format_chats(log(spark, turns)).select("conv_id", "part", "copies", "n_turns")
+    assert_rows(parts, [(7, 0, 2, 1024), (7, 1, 2, 1024), (7, 2, 2, 452)])
 
 
 def test_an_empty_log(spark):

@@ -5,22 +5,22 @@ each turn. Every turn gets a rolling hash of the turns up to it. A conversation
 an inner hash of another is such a snapshot, and an anti-join removes it. Only hashes are compared;
 the texts are shuffled once, to be rendered.
 
-A conversation is worked on in *parts* of consecutive turn numbers, so even one that holds much of
-the log is spread over many tasks.
+A conversation is worked on in *parts* of a bounded number of turns, so even one that holds much
+of the log is spread over many tasks.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.joins import lookup
+from tillsight.llm.spans import SPANS
+from tillsight.operators.ranking import in_order, with_position
 from tillsight.sources.scratch import stage
 
 TURNS_PER_PART = 1024
 
-_LAST_PART = 2**63 - 1
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -35,84 +35,96 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
-    """The log with each turn's ``piece`` (its conversation and part) and content ``digest``."""
-    if turns_per_part < 1:
-        raise ValueError("a part needs at least one turn")
-    block = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART))
+def _turns(log: DataFrame) -> DataFrame:
+    """The log as ``text`` and ``turn``, a struct that sorts the turns and tells them apart."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    return log.select(
-        F.struct("conv_id", block.alias("block")).alias("piece"),
-        "turn",
+    turn = F.struct(
+        "conv_id",
+        F.col("turn").isNull().alias("unnumbered"),
+        F.col("turn").alias("number"),
         role.alias("role"),
-        text.alias("text"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
+        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32).alias("digest"),
     )
+    return log.select(turn.alias("turn"), text.alias("text"))
 
 
-def _up_to_turn() -> Window:
-    in_order = Window.partitionBy("piece").orderBy("turn", "role", "digest")
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn's ``position`` from 1, and its ``piece``: conversation and part."""
+    distinct = turns.select("turn.conv_id", "turn").distinct()
+    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
+    positioned = with_position(in_order(distinct, ["turn"], ["conv_id"]), ["conv_id"])
+    return positioned.select("turn", "position", F.struct("conv_id", part).alias("piece"))
 
 
-def _rolled(
-    turns: DataFrame,
-    fold: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    **values: Column,
-) -> DataFrame:
-    """Add each value folded over the conversation so far: within the piece, then across pieces."""
-    pieces = Window.partitionBy("piece.conv_id").orderBy("piece.block")
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        turns.groupBy("piece")
-        .agg(*(fold(value).alias(name) for name, value in values.items()))
-        .select("piece", F.struct(*(fold(F.col(n)).over(earlier).alias(n) for n in values)))
-        .toDF("piece", "carried")
-    )
-    rolled = {
-        name: combine(fold(value).over(_up_to_turn()), F.zeroifnull(F.col("carried")[name]))
-        for name, value in values.items()
-    }
-    return turns.join(carried, "piece").withColumns(rolled).drop("carried")
-
-
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per distinct turn, its ``prefix``: its position and a 128-bit hash of the turns up to it.
+def _prefix_hashes(numbered: DataFrame) -> DataFrame:
+    """Per turn, the length and 128-bit hash of the ``prefix`` it ends and the one it ``continued``.
 
     The hash is the exclusive-or of one hash per turn and position, so it rolls on in constant
     time and can be carried from one part to the next.
     """
-    distinct = stage(turns.drop("text").distinct())
-    numbered = _rolled(distinct, F.sum, lambda a, b: a + b, position=F.lit(1))
-    halves = {
-        name: F.xxhash64(F.substring("digest", start, 16), "position")
-        for name, start in (("high", 1), ("low", 17))
+    steps = {
+        half: F.xxhash64(F.substring("turn.digest", start, 16), "position")
+        for half, start in (("high", 1), ("low", 17))
     }
-    hashed = _rolled(numbered, F.bit_xor, lambda a, b: a.bitwiseXOR(b), **halves)
-    shorter = (F.col(name).bitwiseXOR(half).alias(name) for name, half in halves.items())
-    return hashed.select(
-        "piece",
-        F.struct("position", *halves).alias("prefix"),
-        F.struct((F.col("position") - 1).alias("position"), *shorter).alias("continued"),
+    parts = Window.partitionBy("piece.conv_id").orderBy("piece.part")
+    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        numbered.groupBy("piece")
+        .agg(*(F.bit_xor(step).alias(half) for half, step in steps.items()))
+        .withColumns({half: F.zeroifnull(F.bit_xor(half).over(earlier)) for half in steps})
+    )
+    so_far = Window.partitionBy("piece").orderBy("position")
+    rolled = {h: F.bit_xor(step).over(so_far).bitwiseXOR(F.col(h)) for h, step in steps.items()}
+    shorter = (F.col(half).bitwiseXOR(step).alias(half) for half, step in steps.items())
+    return (
+        numbered.join(carried, "piece")
+        .withColumns(rolled)
+        .select(
+            "piece.conv_id",
+            F.struct("position", *steps).alias("prefix"),
+            F.struct((F.col("position") - 1).alias("position"), *shorter).alias("continued"),
+        )
     )
 
 
-def _maximal_pieces(turns: DataFrame) -> DataFrame:
-    """The pieces of the conversations that no other continues, with ``part`` and ``copies``."""
-    hashed = stage(_prefix_hashes(turns))
-    conversation = F.struct("piece.conv_id").alias("conversation")
-    pieces = hashed.groupBy("piece").agg(F.max("prefix").alias("prefix")).select("*", conversation)
-    maximal = (
-        pieces.groupBy("conversation")
+def _maximal_pieces(numbered: DataFrame, turns_per_part: int) -> DataFrame:
+    """The pieces of the conversations that no other continues, with their number of ``copies``."""
+    hashed = stage(_prefix_hashes(numbered))
+    last_part = F.floor((F.col("prefix.position") - 1) / turns_per_part)
+    return (
+        hashed.groupBy("conv_id")
         .agg(F.max("prefix").alias("prefix"))
         .groupBy("prefix")
-        .agg(F.min("conversation.conv_id").alias("conv_id"), F.count("*").alias("copies"))
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
         .join(hashed.select(F.col("continued").alias("prefix")).distinct(), "prefix", "left_anti")
-        .select(F.struct("conv_id").alias("conversation"), "copies")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+        .select(F.struct("conv_id", "part").alias("piece"), "copies")
+    )
+
+
+def _rendered(pieces: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Add ``text`` and ``trained_spans`` to rows with a sorted array of ``turns``."""
+
+    def whole(item: Column) -> Column:
+        opening = F.lit(template.before_role), item.turn.role, F.lit(template.after_role)
+        return F.concat(*opening, item.text, F.lit(template.after_text))
+
+    def with_next_end(ends: Column, text: Column) -> Column:
+        return F.array_append(ends, F.element_at(ends, -1) + F.length(text))
+
+    def trained(item: Column, index: Column) -> Column:
+        end = F.col("ends")[index + 1]
+        span = F.struct(end - F.length(item.text) - len(template.after_text), end)
+        return F.when(item.turn.role == template.trained_role, span)
+
+    return (
+        pieces.withColumn("texts", F.transform("turns", whole))
+        .withColumn("ends", F.aggregate("texts", F.lit([0]).cast("array<int>"), with_next_end))
+        # As a generator's output the ends are added up once, not again for every turn.
+        .withColumn("ends", F.explode(F.array("ends")))
+        .withColumn("text", F.array_join("texts", ""))
+        .withColumn("trained_spans", F.array_compact(F.transform("turns", trained)).cast(SPANS))
     )
-    part = F.row_number().over(Window.partitionBy("conversation").orderBy("piece.block")) - 1
-    return pieces.join(maximal, "conversation").select("piece", part.alias("part"), "copies")
 
 
 def format_chats(
@@ -123,34 +135,24 @@ def format_chats(
     A conversation goes if its roles and texts, in turn order, begin a longer one. Of equal
     conversations the smallest id stays, and ``copies`` counts them. Gives conv_id, part, copies,
     n_turns, ``text`` and ``trained_spans``, the code points of the assistant's texts with their
-    endings. There is one row per ``turns_per_part`` turn numbers, so usually just part 0; the
-    parts' texts in order are the whole conversation, whatever its length.
+    endings. There is one row per ``turns_per_part`` turns, so usually just part 0; the parts'
+    texts in order are the whole conversation, whatever its length.
 
-    A null role is ``unknown`` and a null text is empty. Turns without a number make a last part,
-    and turns without a conversation form one whose id is null. Repeated rows count once; other
-    turns that share a number are ordered by role, then by a digest of their text. Other columns
-    are ignored; an empty log gives no rows.
+    A null role is ``unknown`` and a null text is empty. Turns without a number come last, and
+    turns without a conversation form one whose id is null. Repeated rows count once; other turns
+    that share a number are ordered by role, then by a digest of their text. Other columns are
+    ignored; an empty log gives no rows.
     """
-    turns = _turns(log, turns_per_part)
-    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    body = F.concat("text", F.lit(template.after_text))
-    end = F.sum(F.length(opening) + F.length(body)).over(_up_to_turn())
-    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    rendered = F.sort_array(F.collect_list(F.struct("end", F.concat(opening, body).alias("text"))))
-    identity = F.struct("turn", "digest")
-    previous = F.lag(identity).over(Window.partitionBy("piece").orderBy("turn", "role", "digest"))
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
+    turns = _turns(log)
+    numbered = stage(_numbered(turns, turns_per_part))
+    beyond_the_first = numbered.select("turn", "piece.part").where(F.col("part") > 0)
     return (
-        turns.join(_maximal_pieces(turns), "piece")
-        .withColumn("repeated", identity.eqNullSafe(previous))
-        .where(~F.col("repeated"))
-        .withColumn("end", end)
-        .groupBy("piece", "part", "copies")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(rendered["text"], "").alias("text"),
-            F.sort_array(
-                F.collect_list(F.when(F.col("role") == template.trained_role, span))
-            ).alias("trained_spans"),
-        )
-        .select("piece.conv_id", "part", "copies", "n_turns", "text", "trained_spans")
+        lookup(turns, beyond_the_first, "turn")
+        .groupBy(F.struct("turn.conv_id", F.zeroifnull("part").alias("part")).alias("piece"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "text"))).alias("turns"))
+        .join(_maximal_pieces(numbered, turns_per_part), "piece")
+        .transform(_rendered, template)
+        .select("piece.*", "copies", F.size("turns").alias("n_turns"), "text", "trained_spans")
     )
