@@ -31,7 +31,8 @@ def flipped(content: bytes, place: int) -> bytes:
 
 
 def archives(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "replica string, archive string, content binary"))
+    schema = "replica string, archive string, content binary"
+    return with_clashing_columns(frame(spark, rows, schema))
 
 
 RECORDS = [record(0, b""), record(1, record(9, b"archived WARC")), record(2, b"\xff\r\n\r\n" * 9)]
@@ -58,8 +59,9 @@ def test_damage_in_files_is_traced_to_its_replica_and_record(spark, tmp_path):
     zipped = [gzip.compress(one) for one in plain]
     at, zipped_at = offsets(plain), offsets(zipped)
     whole = {"a.warc": b"".join(plain), "b.warc.gz": b"".join(zipped), "c.warc": plain[0]}
+    grown = whole | {"c.warc": plain[0] + b"?"}
     replicas = {
-        "north": whole | {"a.warc": flipped(whole["a.warc"], at[7] + 500), "c.warc": plain[0] + b"?"},
+        "north": grown | {"a.warc": flipped(whole["a.warc"], at[7] + 500)},
         "south": whole | {"b.warc.gz": flipped(whole["b.warc.gz"], zipped_at[5] + 90)},
         "west": {"a.warc": whole["a.warc"][: at[10] + 9], "b.warc.gz": whole["b.warc.gz"]},
     }

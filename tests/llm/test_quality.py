@@ -88,7 +88,8 @@ def test_by_default_junk_goes_and_odd_rows_stay_with_their_columns(spark):
 
 def test_trusted_documents_need_a_good_label_and_are_bounded(spark):
     rows = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)]
-    docs, labels = documents(spark, CLEAN), frame(spark, rows, "doc_id long, quality int, toxic int")
+    docs = documents(spark, CLEAN)
+    labels = frame(spark, rows, "doc_id long, quality int, toxic int")
     assert_rows(trusted_documents(docs, labels), CLEAN[:2])
     assert trusted_documents(docs, labels, max_documents=1).count() == 1
 

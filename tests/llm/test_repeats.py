@@ -33,7 +33,7 @@ def counted_at_every_byte(rows, size: int) -> list[tuple]:
 
 def assert_exact(spark, rows, size: int, **options) -> None:
     found = find_repeats(documents(spark, rows), size, **options).collect()
-    plain = [(i, n, list(map(tuple, spans)), gone, bytes(kept)) for i, n, spans, gone, kept in found]
+    plain = [(i, n, list(map(tuple, spans)), gone, kept) for i, n, spans, gone, kept in found]
     assert sorted(plain, key=repr) == sorted(counted_at_every_byte(rows, size), key=repr)
 
 

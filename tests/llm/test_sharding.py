@@ -43,7 +43,8 @@ def test_one_more_shard_moves_few_rows(spark):
 
 def test_odd_rows_and_a_hot_key_are_placed_and_written(spark, tmp_path):
     rows = [*odd_documents(), *[(7, "the same")] * 300]
-    write_shards(documents(spark, rows).withColumn("slot", F.lit("old")), Ring(4), str(tmp_path / "s"))
+    sharded_before = documents(spark, rows).withColumn("slot", F.lit("old"))
+    write_shards(sharded_before, Ring(4), str(tmp_path / "s"))
     written = spark.read.parquet(str(tmp_path / "s"))
     assert written.columns == ["doc_id", "text", *CLASHING, "slot", "shard"]
     assert_rows(written.select("doc_id", "text"), rows)

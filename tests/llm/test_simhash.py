@@ -40,7 +40,7 @@ def all_pairs_result(rows) -> list[tuple]:
     prints = {value for _, value in printed}
     group = groups(prints, close_pairs(prints, 2))
     return [
-        (i, value, min((j for j, v in printed if v in group[value] and j is not None), default=None))
+        (i, value, min({j for j, v in printed if v in group[value]} - {None}, default=None))
         for i, value in printed
     ]
 

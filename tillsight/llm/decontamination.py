@@ -127,7 +127,8 @@ def _occurrences(
     start = F.col("position") - F.col("offset")
     end = start + F.size("words")
     in_bounds = (start >= 0) & (end <= F.col("n_words"))
-    found = F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, end - start)
+    skipped = F.greatest(start - F.col("context_start"), F.lit(0))
+    found = F.slice("context", skipped + 1, end - start)
     verified = candidates.where(in_bounds & (found == F.col("words")))
     return (
         verified.select("key", "window", start.alias("start"), end.alias("end")),
@@ -150,8 +151,9 @@ def find_contamination(
     not affect the result. Other columns are ignored; an empty benchmark contaminates nothing.
     """
     occurrences, items_of_window = _occurrences(docs, benchmark, window_words)
+    found_windows = occurrences.select("key", "window").distinct()
     items = (
-        lookup(occurrences.select("key", "window").distinct(), items_of_window, "window", "inner", "key")
+        lookup(found_windows, items_of_window, "window", "inner", spread_by="key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

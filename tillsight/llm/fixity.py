@@ -70,9 +70,9 @@ def merkle_trees(archives: DataFrame) -> MerkleTrees:
     null content an empty file, which has one leaf of no bytes. Repeated rows count once; of two
     different files under one name, both are hashed. Other columns are ignored.
     """
-    names = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("replica", "archive"))
+    named = archives.select(F.col("replica").cast("string"), "archive", utf8("content")).fillna("")
     records = map_batches(
-        archives.select(*names, utf8("content")),
+        named,
         _hash_records,
         "replica string, archive string, offset long, length long, record_id string, digest string",
     )
