@@ -93,7 +93,7 @@ def test_sketched_cuts_misplace_nobody_by_more_than_one_percent(spark):
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir", "empty_dir"])
 def test_sketched_scores_keep_their_bound_at_every_size(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    found = customers.approx_rfm_scores(spark, data_dir).toArrow().sort_by("customer_id").to_pandas()
+    found = customers.approx_rfm_scores(spark, data_dir).sort("customer_id").toArrow().to_pandas()
     exact = run_sql(data_dir, customers_sql.RFM_SEGMENTS).sort_by("customer_id").to_pandas()
     measured = ["customer_id", *rfm.MEASURES]
     pd.testing.assert_frame_equal(found[measured], exact[measured])

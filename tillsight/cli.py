@@ -9,11 +9,15 @@ from collections.abc import Callable, Sequence
 from tillsight.jobs import ingest
 from tillsight.jobs.analysis import run_sales_analysis
 from tillsight.jobs.churn import run_churn_model
+from tillsight.jobs.display import display_report
+from tillsight.jobs.external import CsvLayout, run_external_csv
+from tillsight.jobs.names import Inputs, Outputs
 from tillsight.jobs.prepare import export_inputs, run_preparation
 from tillsight.jobs.refresh import refresh_summary, run_full_refresh
 from tillsight.models.forest import DEFAULT_FOREST, ForestSettings
 from tillsight.plans.catalog import QUERIES
 from tillsight.session import build_session
+from tillsight.sources.csv_files import write_csv
 from tillsight.sources.raw_files import read_file_lines
 from tillsight.sources.tables import ShopTables, write_table
 
@@ -22,6 +26,12 @@ def _print(summary: dict) -> None:
     print(json.dumps(summary, indent=2))
 
 
+def _paths(kind: type[Inputs | Outputs], folder: str, args: argparse.Namespace) -> Inputs | Outputs:
+    """The usual names inside a folder, but for those that an option replaces."""
+    named = {name: path for name in kind._fields if (path := getattr(args, name))}
+    return kind.of(folder)._replace(**named)
+
+
 def _prepare(args: argparse.Namespace) -> None:
     """Price the checkout lines, and publish them and the customers as CSV."""
     _print(run_preparation(build_session(), args.input, args.output))
@@ -35,13 +45,29 @@ def _export(args: argparse.Namespace) -> None:
 
 def _analyse(args: argparse.Namespace) -> None:
     """Turn the two CSV inputs into the RFM file and the dashboard report."""
-    _print(run_sales_analysis(build_session(), args.input, args.output)["kpis"])
+    places = _paths(Inputs, args.input, args), _paths(Outputs, args.output, args)
+    _print(run_sales_analysis(build_session(), *places, args.splittable))
 
 
 def _churn(args: argparse.Namespace) -> None:
     """Fit and judge the churn forest, and add it to the report of an earlier analysis."""
     settings = ForestSettings(trees=args.trees)
-    _print(run_churn_model(build_session(), args.input, args.output, settings)["metrics"])
+    places = _paths(Inputs, args.input, args), _paths(Outputs, args.output, args)
+    _print(run_churn_model(build_session(), *places, settings, args.splittable)["metrics"])
+
+
+def _external(args: argparse.Namespace) -> None:
+    """Run the analysis and the churn model on another shop's CSV file of order lines."""
+    columns = dict(pair.partition("=")[::2] for pair in args.columns)
+    layout = CsvLayout(columns, args.date_format, not args.text_ids, args.splittable)
+    outputs, settings = _paths(Outputs, args.output, args), ForestSettings(trees=args.trees)
+    numbers = run_external_csv(build_session(), args.file, layout, outputs, settings)
+    _print(dict(numbers.where("section IN ('kpis', 'churn')").select("label", "value").collect()))
+
+
+def _display(args: argparse.Namespace) -> None:
+    """Publish the figures that the dashboard prints for a report, as CSV."""
+    write_csv(display_report(build_session(), args.report), args.output)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -100,11 +126,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command("prepare", _prepare, input=tables, output=output)
     command("export", _export, input=tables, output=output)
-    command("analyse", _analyse, input=inputs, output=output)
-    for fits_a_forest in (
-        command("churn", _churn, input=inputs, output=output),
-        command("refresh", _refresh, orders=raw, customers=raw, output=output),
-    ):
+    analyse = command("analyse", _analyse, input=inputs, output=output)
+    churn = command("churn", _churn, input=inputs, output=output)
+    refresh = command("refresh", _refresh, orders=raw, customers=raw, output=output)
+    external = command("external", _external, file="the shop's CSV file", output=output)
+    external.add_argument("--columns", nargs="+", required=True, metavar="FIELD=HEADER")
+    external.add_argument("--date-format", default=CsvLayout.date_format, help="a Spark pattern")
+    external.add_argument("--text-ids", action="store_true", help="ids are not whole numbers")
+    command("display", _display, report="the merged report", output="path of the CSV to publish")
+    both = [Inputs, Outputs]
+    for job, kinds in ((analyse, both), (churn, both), (external, [Outputs])):
+        job.add_argument("--splittable", action="store_true", help="no record spans several lines")
+        for name in (name for kind in kinds for name in kind._fields):
+            job.add_argument(f"--{name.replace('_', '-')}", help="another path for this file")
+    for fits_a_forest in (churn, refresh, external):
         fits_a_forest.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
     command("load-orders", _load_orders, files=raw, store=store)
     command("load-customers", _load_customers, files=raw, store=store)

@@ -7,51 +7,106 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import whole_quotient
-from tillsight.schemas import CUSTOMERS, MONEY, ORDER_LINES, RATE, require_columns
-
-# "amount" is the line's price times its quantity, before the discount.
-LINE_FIELDS = (
-    "order_id",
-    "customer_id",
-    "order_date",
-    "region",
-    "category",
-    "quantity",
-    "discount_pct",
-    "amount",
+from tillsight.schemas import (
+    CUSTOMERS,
+    MONEY,
+    ORDER_LINES,
+    RATE,
+    SchemaError,
+    column_named,
+    require_columns,
 )
 
+LINE_FIELDS = ("order_id", "customer_id", "order_date", "region", "category", "quantity")
+# One of the first two is needed. "amount" is the price times the quantity, before the discount.
+OPTIONAL_LINE_FIELDS = ("amount", "unit_price", "discount_pct", "margin_pct")
+
+_KINDS = {
+    "order_date": "date",
+    "quantity": "int",
+    "amount": MONEY,
+    "unit_price": "decimal(20,4)",
+    "discount_pct": RATE,
+    "margin_pct": RATE,
+}
+
 
 def _renamed(source: DataFrame, mapping: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
     require_columns(mapping, fields, "the column mapping")
     require_columns(source.columns, mapping.values(), "the mapped source")
-    return source.select(*(F.col(f"`{mapping[field]}`").alias(field) for field in fields))
+    return source.select(*(column_named(mapping[field]).alias(field) for field in fields))
+
+
+def _line_fields(mapping: Mapping[str, str]) -> list[str]:
+    if unknown := sorted(set(mapping) - {*LINE_FIELDS, *OPTIONAL_LINE_FIELDS}):
+        raise SchemaError(f"the column mapping has unknown field(s): {', '.join(unknown)}")
+    if "amount" not in mapping and "unit_price" not in mapping:
+        raise SchemaError("the column mapping lacks both amount and unit_price")
+    return [*LINE_FIELDS, *(field for field in OPTIONAL_LINE_FIELDS if field in mapping)]
+
+
+def parse_fields(
+    source: DataFrame, mapping: Mapping[str, str], date_format: str, numeric_ids: bool
+) -> DataFrame:
+    """The mapped text columns as typed line fields. Text that does not parse stops the job."""
+    kinds = _KINDS | dict.fromkeys(("order_id", "customer_id") if numeric_ids else (), "long")
+
+    def parsed(field: str) -> Column:
+        text = F.col(field)
+        value = text.try_cast(kinds[field])
+        if field == "order_date":
+            value = F.try_to_date(text, date_format)
+        unreadable = F.raise_error(F.concat(F.lit(f"unreadable {mapping[field]}: "), text))
+        return F.when(text.isNotNull(), F.coalesce(value, unreadable))
+
+    fields = _line_fields(mapping)
+    typed = {field: parsed(field) for field in fields if field in kinds}
+    return _renamed(source, mapping, fields).withColumns(typed)
 
 
 def conform_transactions(
-    source: DataFrame, mapping: Mapping[str, str], margin_rates: Mapping[str, Decimal]
+    source: DataFrame, mapping: Mapping[str, str], margin_rates: Mapping[str, Decimal] | None = None
 ) -> DataFrame:
     """One order line per source row, with unit price, net revenue and margin rate worked out.
 
-    A number that is not finite or does not fit its type becomes null, as does what depends on it.
+    An unmapped discount is 0, and an unmapped margin is the category's in ``margin_rates``. A
+    number that is not finite or does not fit its type becomes null, as does what depends on it.
+    Pass text through :func:`parse_fields` first, to stop on such values instead.
     """
-    kinds = {"order_date": "date", "quantity": "int", "discount_pct": RATE, "amount": MONEY}
-    typed = _renamed(source, mapping, LINE_FIELDS).withColumns(
-        {name: F.col(name).try_cast(kind) for name, kind in kinds.items()}
+    fields = _line_fields(mapping)
+    lines = _renamed(source, mapping, fields).withColumns(
+        {field: F.col(field).try_cast(_KINDS[field]) for field in fields if field in _KINDS}
     )
     cents_each = whole_quotient((F.col("amount") * 100).cast("long"), F.nullifzero("quantity"))
-    rate_of = F.create_map(*map(F.lit, chain(*margin_rates.items())))
-    return typed.withColumns(
-        {
-            "unit_price": (cents_each * Decimal("0.01")).cast(MONEY),
-            "revenue": (F.col("amount") * (1 - F.col("discount_pct"))).try_cast(MONEY),
-            "margin_pct": rate_of[F.col("category")].cast(RATE),
-        }
-    ).select(ORDER_LINES.names)
+    rate_of = F.create_map(*map(F.lit, chain(*(margin_rates or {}).items())))
+    stand_ins = {
+        "amount": F.col("unit_price") * F.col("quantity"),
+        "unit_price": cents_each * Decimal("0.01"),
+        "discount_pct": F.lit(0).cast(RATE),
+        "margin_pct": (rate_of[F.col("category")] if margin_rates else F.lit(None)).cast(RATE),
+    }
+    return (
+        lines.withColumns({name: value for name, value in stand_ins.items() if name not in fields})
+        .withColumn("unit_price", F.col("unit_price").try_cast(MONEY))
+        .withColumn("revenue", (F.col("amount") * (1 - F.col("discount_pct"))).try_cast(MONEY))
+        .select(ORDER_LINES.names)
+    )
+
+
+def accounts_from_lines(lines: DataFrame) -> DataFrame:
+    """An account for each buyer, with their smallest region and their first purchase as signup."""
+    return (
+        lines.where(present("customer_id"))
+        .groupBy("customer_id")
+        .agg(F.min("region").alias("region"), F.min("order_date").alias("signup_date"))
+        .withColumn("segment_true", F.lit(None).cast("string"))
+        .select(CUSTOMERS.names)
+    )
 
 
 def conform_customers(source: DataFrame, mapping: Mapping[str, str], lines: DataFrame) -> DataFrame:

@@ -37,15 +37,21 @@ def kpi_tiles(kpis: DataFrame) -> DataFrame:
     )
 
 
+def retention_text(retention: Column) -> Column:
+    """A heat map cell's whole percentage; 0 is shown as no data."""
+    return F.when(retention != 0, percent_text(retention)).otherwise(NO_DATA)
+
+
+def retention_intensity(retention: Column) -> Column:
+    """A heat map cell's opacity; null where it shows no data."""
+    return F.when(retention != 0, FAINTEST + INTENSITY_RANGE * F.least(retention, F.lit(1.0)))
+
+
 def retention_cells(matrix: DataFrame) -> DataFrame:
-    """Add each heat map cell's ``display`` text and ``intensity``; 0 is shown as no data."""
+    """Add each heat map cell's ``display`` text and ``intensity``."""
     retention = F.col("retention")
-    intensity = FAINTEST + INTENSITY_RANGE * F.least(retention, F.lit(1.0))
     return matrix.withColumns(
-        {
-            "display": F.when(retention != 0, percent_text(retention)).otherwise(NO_DATA),
-            "intensity": F.when(retention != 0, intensity),
-        }
+        {"display": retention_text(retention), "intensity": retention_intensity(retention)}
     )
 
 

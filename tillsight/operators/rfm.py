@@ -213,6 +213,11 @@ def segment_summary(rfm: DataFrame) -> DataFrame:
     )
 
 
+def value_index(worth: Column, best: Column) -> Column:
+    """An amount as a whole percentage of the best one; null unless that is positive."""
+    return F.when(best > 0, F.round(worth * 100 / best)).try_cast("int")
+
+
 def segment_value_index(summary: DataFrame) -> DataFrame:
     """Add each segment's mean monetary value as a whole percentage of the best segment's.
 
@@ -220,5 +225,4 @@ def segment_value_index(summary: DataFrame) -> DataFrame:
     """
     worth = round_half_even("avg_monetary")
     best = F.max(worth).over(Window.partitionBy())
-    percentage = F.when(best > 0, F.round(worth * 100 / best))
-    return summary.withColumn("value_index", percentage.try_cast("int"))
+    return summary.withColumn("value_index", value_index(worth, best))

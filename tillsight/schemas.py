@@ -5,7 +5,7 @@ Money is in rupees. The ``_pct`` columns are fractions: 0.25 means 25%.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -97,6 +97,11 @@ RFM = schema_of(
 )
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
     """Raise :class:`SchemaError`, naming ``source``, unless every required column is present."""
     missing = sorted(set(required) - set(present))

@@ -56,7 +56,8 @@ def read_csv(
         [declared.get(name, StructField(name, schemas.TEXT)) for name in header]
     )
     reader = spark.read.options(**_STRICT_READING).schema(as_laid_out)
-    return reader.csv(path, multiLine=not splittable).select(schema.names)
+    wanted = map(schemas.column_named, schema.names)
+    return reader.csv(path, multiLine=not splittable).select(*wanted)
 
 
 def read_transactions(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:

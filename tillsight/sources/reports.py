@@ -107,3 +107,10 @@ def churn_numbers(report: DataFrame) -> DataFrame:
         tp.alias("tp"),
         "churn.metrics.*",
     )
+
+
+def population_numbers(report: DataFrame) -> DataFrame:
+    """Whom the churn model was fitted to, in the rows of :func:`analysis_numbers`."""
+    names = enumerate(("n_eligible", "churn_rate_overall", "held_out"))
+    numbers = (_number("churn", name, "value", index, F.col(name)) for index, name in names)
+    return churn_numbers(report).select(F.inline(F.array(*numbers)))

@@ -34,7 +34,8 @@ _BUYERS = Table(
 
 def _spell_edges(rows: DataFrame, opens: str, closes: str) -> DataFrame:
     """Days with a ``step`` of 1 where a spell opens and of -1 where one closes."""
-    starts, ends = (rows.select("customer_id", day, F.lit(n)) for day, n in ((opens, 1), (closes, -1)))
+    starts = rows.select("customer_id", opens, F.lit(1))
+    ends = rows.select("customer_id", closes, F.lit(-1))
     return starts.union(ends).toDF("customer_id", "order_date", "step")
 
 

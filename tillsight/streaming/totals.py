@@ -65,4 +65,5 @@ class RunningTotals:
         # Staged: while it is small, Spark applies the semi-join ahead of the aggregation.
         doubted = stage(totals.where(in_doubt).select("customer_id"))
         afresh = self._added_up(self._shares(store.read(self.orders), "new"))
-        return totals.where(~in_doubt).unionByName(stage(afresh.join(doubted, "customer_id", "semi")))
+        settled = stage(afresh.join(doubted, "customer_id", "semi"))
+        return totals.where(~in_doubt).unionByName(settled)
