@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import Batches, Columns, chunks, map_batches, utf8
+from tillsight.llm.joins import lookup
 from tillsight.llm.warc import Record, split_records
 from tillsight.sources.scratch import stage
 
@@ -93,6 +94,16 @@ def _mismatching(nodes: DataFrame, replicas: int) -> DataFrame:
     return compared.where("differs").select("node")
 
 
+def _descend(trees: MerkleTrees, replicas: int) -> DataFrame:
+    """The records below mismatching branches. While those are few, sound ones are not shuffled."""
+    branches = trees.levels[-1]
+    for level in reversed(range(len(_LEVELS))):
+        suspects = _mismatching(branches, replicas).toDF("parent")
+        children = trees.levels[level].withColumn("parent", _parent(level))
+        branches = lookup(children, suspects, "parent", "left_semi").drop("parent")
+    return stage(branches)
+
+
 def locate_damage(trees: MerkleTrees) -> DataFrame:
     """One row for each record at which a replica departs from the majority.
 
@@ -102,13 +113,8 @@ def locate_damage(trees: MerkleTrees) -> DataFrame:
     the majority's where it has the record. Equal replicas, a single one or none give no rows.
     """
     roots = trees.roots()
-    # Equal roots leave nothing to follow, and the optimizer then drops the whole descent.
-    branches = trees.levels[-1].where(F.lit(len(set(roots.values())) > 1))
-    for level in reversed(range(len(_LEVELS))):
-        suspects = _mismatching(branches, len(roots)).toDF("parent")
-        children = trees.levels[level].withColumn("parent", _parent(level))
-        branches = children.join(suspects, "parent", "left_semi").drop("parent")
-    records = stage(branches)
+    differ = len(set(roots.values())) > 1
+    records = _descend(trees, len(roots)) if differ else trees.levels[0].limit(0)
 
     digest, expected = F.col("digest"), F.col("expected")
     votes = F.count("*").over(Window.partitionBy("node", "digest"))
