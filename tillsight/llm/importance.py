@@ -2,15 +2,18 @@
 
 A document's weight is its likelihood under a model of the target text over that under a model of
 the raw corpus. Adding Gumbel noise to the log weights and keeping the k largest draws k documents
-without replacement, in proportion to their weights.
+without replacement, in proportion to their weights. A document with a token that is foreign to the
+target (see :mod:`tillsight.llm.vocabulary`) has no likelihood under it, and is never drawn.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import map_texts, utf8
+from tillsight.llm.batches import Columns, map_texts, utf8
 from tillsight.llm.joins import row_key, without
-from tillsight.llm.ngram_model import fit_ratio
+from tillsight.llm.ngram_model import fit_ratio, tokenize
+from tillsight.llm.vocabulary import count_foreign, unknown_tokens, vocabulary_of
 from tillsight.operators.ranking import rows_at
 from tillsight.sources.scratch import stage
 
@@ -24,38 +27,54 @@ def gumbel_noise(seed: int, *identity: str) -> Column:
     return -F.log(-F.log(uniform))
 
 
+def _weighed(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Rows (key, n_ngrams, log_weight, n_foreign). No text is shuffled."""
+    target = stage(target.select("text"), compression="zstd")
+    ratio = fit_ratio(target, docs)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_of(target))
+
+    def weigh(texts: pa.Array) -> Columns:
+        tokens = tokenize(texts)
+        return *ratio.score(tokens), unknown_tokens(tokens, vocabulary.value)
+
+    columns = "n_ngrams long, log_weight double, unknown array<long>"
+    weighed = stage(map_texts(docs.select(row_key(), utf8()), weigh, columns))
+    return count_foreign(weighed, target.count() / max(weighed.count(), 1))
+
+
 def _draw(docs: DataFrame, target: DataFrame, k: int | None, seed: int) -> DataFrame:
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
-    ratio = fit_ratio(target, docs)
-    texts = docs.select(row_key(), utf8())
-    weighed = map_texts(texts, ratio.score, "n_ngrams long, log_weight double")
-    drawn = stage(weighed.withColumn("priority", F.col("log_weight") + gumbel_noise(seed, "key")))
+    priority = F.col("log_weight") + gumbel_noise(seed, "key")
+    drawn = stage(_weighed(docs, target).withColumn("priority", priority))
 
+    possible = F.col("n_foreign") == 0
     resembles = F.col("log_weight") >= -TOLERANCE * F.col("n_ngrams")
-    size, resembling = drawn.agg(F.count("*"), F.count_if(resembles)).first()
+    size, resembling = drawn.where(possible).agg(F.count("*"), F.count_if(resembles)).first()
     k = min(resembling if k is None else k, size)
     if k == 0:
         return drawn.withColumn("kept", F.lit(False))
-    last = rows_at(drawn.select("priority"), ["priority"], [size - k], size)[size - k]
-    return drawn.withColumn("kept", F.col("priority") >= last.priority)
+    priorities = drawn.where(possible).select("priority")
+    last = rows_at(priorities, ["priority"], [size - k], size)[size - k]
+    return drawn.withColumn("kept", possible & (F.col("priority") >= last.priority))
 
 
 def importance_resample(
     docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 42
 ) -> DataFrame:
-    """One row per document: doc_id, n_ngrams, log_weight, priority, and ``kept`` for the top k.
+    """One row per document: doc_id, n_ngrams, n_foreign, log_weight, priority and ``kept``.
 
-    ``target`` holds examples of the wanted text. By default k is the number of documents that
-    resemble it (see ``TOLERANCE``), so a clean corpus is kept whole. The k-th priority is found
-    exactly, without sorting the corpus or gathering the k rows.
+    ``target`` holds examples of the wanted text. Kept are the k highest priorities among the
+    documents without foreign tokens. By default k is the number of those that resemble the target
+    (see ``TOLERANCE``), so a clean corpus is kept whole, as is any corpus if the target is empty.
+    The k-th priority is found exactly, without sorting the corpus or gathering the k rows.
 
     A null or empty text has no n-grams and the weight 1; a text of any length is scored whole.
     A null id is an id like any other. Repeated rows each count and share one draw, so they are
     kept together, even as the k-th. Other columns are ignored; no documents give no rows.
     """
     drawn = _draw(docs, target, k, seed)
-    return drawn.select("key.doc_id", "n_ngrams", "log_weight", "priority", "kept")
+    return drawn.select("key.doc_id", "n_ngrams", "n_foreign", "log_weight", "priority", "kept")
 
 
 def keep_resampled(

@@ -8,6 +8,7 @@ pairs of neighbouring tokens.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,16 @@ _PLACES = 32
 _BYTE_AT_PLACE = _scrambled(np.arange(1, 256 * _PLACES + 1, dtype=np.uint64))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every token."""
+class Tokens(NamedTuple):
+    """The tokens of so many ``texts``, in order: each one's text number and hash."""
+
+    texts: int
+    owners: np.ndarray
+    hashes: np.ndarray
+
+
+def tokenize(texts: pa.Array) -> Tokens:
+    """Split non-null texts into tokens and hash them."""
     data, bounds = joined_bytes(texts)
     kinds = _KIND_OF_BYTE[data]
     opens = np.ones(len(data) + 1, bool)
@@ -57,16 +66,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.add.reduceat(_BYTE_AT_PLACE[(places & (_PLACES - 1)) << 8 | data], starts)
     is_token = kinds[starts] != _SPACE
     tokens_in_text = np.diff(np.searchsorted(starts[is_token], bounds))
-    return np.repeat(np.arange(len(texts)), tokens_in_text), hashes[is_token]
+    owners, hashes = np.repeat(np.arange(len(texts)), tokens_in_text), hashes[is_token]
+    hashes[1:][(owners[1:] == owners[:-1]) & (hashes[1:] == hashes[:-1])] = _DITTO
+    return Tokens(len(texts), owners, hashes)
 
 
-def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def hashed_ngrams(tokens: Tokens, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The text number and bucket of every n-gram."""
-    owners, tokens = _tokens(texts)
+    owners = tokens.owners
     follows = owners[1:] == owners[:-1]
-    tokens[1:][follows & (tokens[1:] == tokens[:-1])] = _DITTO
-    singles = _scrambled(tokens)
-    pairs = _scrambled(singles[:-1] + tokens[1:])[follows]
+    singles = _scrambled(tokens.hashes)
+    pairs = _scrambled(singles[:-1] + tokens.hashes[1:])[follows]
     hashes = np.concatenate([singles, pairs])
     return np.concatenate([owners, owners[1:][follows]]), (hashes % buckets).astype(np.int64)
 
@@ -77,11 +87,11 @@ class LikelihoodRatio:
 
     log_ratios: np.ndarray
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of n-grams, and its log-likelihood ratio."""
-        owners, buckets = hashed_ngrams(texts, len(self.log_ratios))
-        totals = np.bincount(owners, self.log_ratios[buckets], len(texts)).astype(np.float64)
-        return np.bincount(owners, minlength=len(texts)), totals
+        owners, buckets = hashed_ngrams(tokens, len(self.log_ratios))
+        totals = np.bincount(owners, self.log_ratios[buckets], tokens.texts).astype(np.float64)
+        return np.bincount(owners, minlength=tokens.texts), totals
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -90,7 +100,8 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     def count(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(buckets, np.int64)
         for chunk in chunks(batches):
-            counts += np.bincount(hashed_ngrams(chunk["text"], buckets)[1], minlength=buckets)
+            _, found = hashed_ngrams(tokenize(chunk["text"]), buckets)
+            counts += np.bincount(found, minlength=buckets)
         yield np.flatnonzero(counts), counts[counts > 0]
 
     partial = map_batches(docs.select(utf8()), count, "bucket long, n long")

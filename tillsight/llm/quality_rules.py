@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import Columns, map_texts, utf8
-from tillsight.llm.ngram_model import fit_ratio
+from tillsight.llm.ngram_model import fit_ratio, tokenize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -66,7 +66,7 @@ def judge_quality(
     ratio = fit_ratio(trusted, docs)
 
     def measure(texts: pa.Array) -> Columns:
-        ngrams, total = ratio.score(texts)
+        ngrams, total = ratio.score(tokenize(texts))
         base = zip(*map(_base_measures, texts.to_pylist()), strict=True)
         return [*base, ngrams, total / np.maximum(ngrams, 1)]
 
