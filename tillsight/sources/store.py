@@ -52,6 +52,12 @@ def _match(rows: DataFrame, key: Sequence[str], keys: DataFrame, how: str) -> Da
     return rows.join(keys, F.struct(*key) == F.col("_key"), how)
 
 
+def within_span(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A filter that passes every key of ``rows``, in a form that reaches the Parquet scan."""
+    spans = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in key)).first()
+    return reduce(and_, (F.col(name).isNull() | F.col(name).between(*spans[name]) for name in key))
+
+
 class Store:
     """The tables in one folder, as they stood when the store was opened."""
 
@@ -103,9 +109,7 @@ class Store:
         """
         if table.name not in self._tables:
             return self.read(table)
-        spans = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in key)).first()
-        inside = (F.col(name).isNull() | F.col(name).between(*spans[name]) for name in key)
-        return self.read(table, reduce(and_, inside))
+        return self.read(table, within_span(rows, key))
 
     def lookup(self, table: Table, rows: DataFrame) -> DataFrame:
         """Current rows of ``table`` whose key occurs in ``rows``."""

@@ -12,7 +12,7 @@ from tillsight.operators.churn import churn_eligible, features_with_customer
 from tillsight.operators.features import discount_units, mean_discount
 from tillsight.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, schema_of
 from tillsight.sources.scratch import stage
-from tillsight.sources.store import Table, Transaction
+from tillsight.sources.store import Table, Transaction, within_span
 from tillsight.streaming.runner import into_store
 from tillsight.streaming.snapshot import advance_snapshot
 from tillsight.streaming.totals import RunningTotals
@@ -115,14 +115,15 @@ def keep_churn_scores(
         affected, features = _update_features(store, pieces)
         before, now = advance_snapshot(store, pieces)
 
-        def scores(buyers: DataFrame) -> DataFrame:
+        def scores(buyers: DataFrame, known: DataFrame) -> DataFrame:
             as_of = date_of_day(now)
-            return model.score(churn_eligible(features_with_customer(buyers, accounts, as_of)))
+            return model.score(churn_eligible(features_with_customer(buyers, known, as_of)))
 
         if now == before:
-            store.upsert(CHURN_SCORES, scores(features), stale=affected)
+            nearby = accounts.where(within_span(affected, ["customer_id"]))
+            store.upsert(CHURN_SCORES, scores(features, nearby), stale=affected)
         else:
-            store.replace(CHURN_SCORES, scores(store.read(CUSTOMER_FEATURES)))
+            store.replace(CHURN_SCORES, scores(store.read(CUSTOMER_FEATURES), accounts))
 
     needed = ["order_id", "customer_id", "order_date", "category", "discount_pct", "revenue"]
     return into_store(lines.select(needed), store_dir, apply_batch)
