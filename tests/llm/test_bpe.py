@@ -55,11 +55,18 @@ def test_every_vocabulary_entry_and_very_long_words(codec, library):
     assert found == [packed(ids_of(library, text)) for text in texts]
 
 
+def test_every_pair_of_latin_1_characters_within_a_word(codec, library):
+    characters = list(map(chr, range(256)))
+    texts = [" ".join(f"a{first}{second}." for second in characters) for first in characters]
+    found = codec.encode(pa.array([text.encode() for text in texts])).to_pylist()
+    assert found == [packed(ids_of(library, text)) for text in texts]
+
+
 def test_a_shared_prefix_is_worked_out_once(monkeypatch):
     vocabulary = {"a": 0, "b": 1, "a$": 2, "b$": 3, "ab": 4, "abb$": 5}
     table = MergeTable(vocabulary, [("a", "b"), ("ab", "b$")], "ab", "$")
-    visited, last_token = [], table._last_token
-    monkeypatch.setattr(table, "_last_token", lambda *node: visited.append(1) or last_token(*node))
+    visited, endings = [], table._known_endings
+    monkeypatch.setattr(table, "_known_endings", lambda *node: visited.append(1) or endings(*node))
     assert dict(table.encode(["ababa", "ababb"])) == {"ababa": [4, 4, 2], "ababb": [4, 5]}
     assert len(visited) == 6
 

@@ -1,15 +1,17 @@
 """Encoding documents to BPE token ids and decoding them, without a shuffle.
 
 The tokenizer is a ``tokenizers`` JSON file for byte-level BPE with word ends, which drops white
-space. That library only normalises and splits each distinct run of non-space text into words. The
+space. Each distinct run of non-space text is split into words, an unusual one by that library. The
 words that a task has not met yet are encoded together in :mod:`tillsight.llm.bpe_trie`.
 """
 
+import gc
 import json
 import os
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -28,9 +30,14 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _CHUNK_BYTES = 2 << 20
 # A worker forgets the encodings it knows once they take about this much memory.
-_MEMORY_BYTES = 96 << 20
+_MEMORY_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
 
+# Most runs are Latin-1 letters and then some of these marks, and are split without the library.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_RUN = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -41,6 +48,18 @@ def _unpacked(packed: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays((bounds // 4).astype(np.int32), data.view("<i4"))
 
 
+@contextmanager
+def _no_cycle_search() -> Iterator[None]:
+    """Encoding makes many small containers but no cycles; searching them costs an eighth of it."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 class Codec:
     """One worker's tokenizer. It adds no special tokens, and neither truncates nor pads."""
 
@@ -59,8 +78,11 @@ class Codec:
         splitter = Tokenizer.from_str(json.dumps(no_model))
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
-        if [word for word, _ in self._split(self._normalize(" a \n ß"))] != ["a", "ÃŁ"]:
+        if self._library_words(" a \n ß") != ["a", "ÃŁ"]:
             raise ValueError("the tokenizer must be byte-level and drop white space")
+        self._spelling = {ord(letter): "".join(self._library_words(letter)) for letter in _LETTERS}
+        if self._library_words(_LETTERS + _MARKS) != [_LETTERS.translate(self._spelling), _MARKS]:
+            raise ValueError("the tokenizer must split runs of letters from runs of punctuation")
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = MergeTable(model["vocab"], merges, ByteLevel.alphabet(), suffix)
@@ -80,28 +102,37 @@ class Codec:
         known[name] = ids
         self._memory += _BYTES_PER_ENTRY + len(name) + len(ids)
 
+    def _library_words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
+
     def _words(self, run: bytes) -> list[str | int]:
         """The words of a run of non-space text; an added token stands as its id."""
         words: list[str | int] = []
         for piece in self._added_pattern.split(run.decode(errors="replace")):
             if piece in self._added:
                 words.append(self._added[piece])
+            elif plain := _PLAIN_RUN.fullmatch(piece):
+                words += filter(None, (plain[1].translate(self._spelling), plain[2]))
             else:
-                words += [word for word, _ in self._split(self._normalize(piece))]
+                words += self._library_words(piece)
         return words
 
+    @_no_cycle_search()
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
         if self._memory > _MEMORY_BYTES:
             self._forget()
         of_run, of_word = self._ids_of_run, self._ids_of_word
-        split_texts = [text.split() for text in texts.to_pylist()]
-        new_runs = {run: self._words(run) for run in set().union(*split_texts).difference(of_run)}
+        runs = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        numbered = runs.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new_runs = {run: self._words(run) for run in distinct if run not in of_run}
         for word, ids in self._merges.encode(set().union(*new_runs.values()).difference(of_word)):
             self._remember(of_word, word, _packed(ids))
         for run, words in new_runs.items():
             self._remember(of_run, run, b"".join(map(of_word.get, words)))
-        return pa.array([b"".join(map(of_run.get, runs)) for runs in split_texts], pa.binary())
+        ids = pa.array(list(map(of_run.get, distinct)), pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, ids), b"")
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The names of each row's tokens, joined by spaces; null and unknown ids are skipped."""

@@ -7,15 +7,32 @@ of a shorter prefix plus one token, and that last token is all a trie node has t
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 
 # A word's last symbol differs from the same character elsewhere; it is spelled this much higher.
 _WORD_END_SHIFT = 0x400
+_ANSWERS_KEPT = 1 << 16
 
 
 def _as_last(character: str) -> str:
     return chr(ord(character) + _WORD_END_SHIFT)
 
 
+def _trie_of(words: Iterable[str]) -> dict:
+    """Nested dicts by symbol, for words of which none begins another. A lone branch is its word."""
+    trie: dict = {}
+    for word in words:
+        node = trie
+        for depth, symbol in enumerate(word, 1):
+            below = node.setdefault(symbol, word)
+            if below is word:
+                break
+            if isinstance(below, str):
+                below = node[symbol] = {below[depth]: below}
+            node = below
+    return trie
+
+
 class MergeTable:
     """A vocabulary over the byte-level ``alphabet`` whose words end in ``suffix``."""
 
@@ -41,7 +58,9 @@ class MergeTable:
                 self._rank_of_pair[left, right] = rank
         self._token_of = {symbols: token for token, symbols in spelling.items()}
         self._length = {token: len(symbols) for token, symbols in spelling.items()}
-        self._longest = max(self._length.values())
+        self._beginnings = {name[:end] for name in self._token_of for end in range(len(name))}
+        self._known_apart = lru_cache(_ANSWERS_KEPT)(self._stay_apart)
+        self._known_endings = lru_cache(_ANSWERS_KEPT)(self._endings)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge joins across the two tokens while each is being built, or after."""
@@ -58,15 +77,26 @@ class MergeTable:
                 return True
         return False
 
-    def _last_token(self, tail: str, states: list[int]) -> int:
-        """The last token of a prefix that ends in ``tail``, given those of all shorter ones."""
-        for length in range(len(tail), 1, -1):
-            token = self._token_of.get(tail[-length:])
-            if token is not None and (
-                length > len(states) or self._stay_apart(states[-length], token)
-            ):
-                return token
-        return self._token_of[tail[-1]]
+    def _endings(self, tail: str) -> tuple[str, int, list[tuple[int, int]]]:
+        """Its longest end that begins a token, its last symbol's token, and its longer last tokens.
+
+        Those come with their lengths. No token that ends later can reach back beyond that end.
+        """
+        ends = [tail[start:] for start in range(len(tail) + 1)]
+        longer = [(self._token_of[end], len(end)) for end in ends[:-2] if end in self._token_of]
+        open_end = next(end for end in ends if end in self._beginnings)
+        return open_end, self._token_of[tail[-1]], longer
+
+    def _extend(self, states: list[int], tail: str, symbols: str) -> str:
+        """Add the last token of each longer prefix to ``states``, and return the new open end."""
+        for symbol in symbols:
+            tail, last, longer = self._known_endings(tail + symbol)
+            for token, length in longer:
+                if length > len(states) or self._known_apart(states[-length], token):
+                    last = token
+                    break
+            states.append(last)
+        return tail
 
     def _tokens(self, states: list[int]) -> list[int]:
         tokens, end = [], len(states)
@@ -77,21 +107,15 @@ class MergeTable:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct non-empty word with its token ids; a shared prefix is worked out once."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for character in word[:-1]:
-                node = node.setdefault(character, {})
-            node[_as_last(word[-1])] = word
-
+        word_of = {word[:-1] + _as_last(word[-1]): word for word in words}
         states: list[int] = []
-        waiting = [(0, symbol, below) for symbol, below in trie.items()]
+        waiting = [(0, "", branch) for branch in _trie_of(word_of).items()]
         while waiting:
-            depth, tail, below = waiting.pop()
+            depth, tail, (symbol, below) = waiting.pop()
             del states[depth:]
-            states.append(self._last_token(tail, states))
             if isinstance(below, str):
-                yield below, self._tokens(states)
+                self._extend(states, tail, below[depth:])
+                yield word_of[below], self._tokens(states)
             else:
-                for symbol, child in below.items():
-                    waiting.append((depth + 1, (tail + symbol)[-self._longest :], child))
+                tail = self._extend(states, tail, symbol)
+                waiting += [(depth + 1, tail, branch) for branch in below.items()]
