@@ -17,6 +17,7 @@ from tillsight.llm.ngram_model import (
     fit_ratio,
     hashed_ngrams,
     tokenize,
+    toxic_documents,
     trusted_documents,
 )
 from tillsight.llm.quality_rules import judge_quality
@@ -125,7 +126,9 @@ def kept_by_toxicity(drawn: DataFrame, labels: DataFrame) -> dict[int, float]:
 @pytest.fixture(scope="module")
 def kept_of_held_out_half(spark, large_dir) -> dict[int, float]:
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
-    drawn = importance_resample(docs, trusted_documents(docs, labels.where("doc_id % 2 = 0")))
+    half = labels.where("doc_id % 2 = 0")
+    trusted, toxic = trusted_documents(docs, half), toxic_documents(docs, half)
+    drawn = importance_resample(docs, trusted, shunned=toxic)
     return kept_by_toxicity(drawn, labels.where("doc_id % 2 = 1"))
 
 
@@ -133,7 +136,6 @@ def test_held_out_clean_documents_stay(kept_of_held_out_half):
     assert kept_of_held_out_half[0] >= 0.99
 
 
-@pytest.mark.xfail(strict=True, reason="1,500 trusted texts cannot tell rarer insults from chance")
 def test_half_of_the_labels_suffice_to_leave_out_toxic_documents(kept_of_held_out_half):
     assert kept_of_held_out_half[1] <= 0.15
 
@@ -150,6 +152,7 @@ def test_trusted_documents_need_a_good_label_and_are_bounded(spark):
     labels = frame(spark, rows, "doc_id long, quality int, toxic int")
     assert_rows(trusted_documents(docs, labels), CLEAN[:2])
     assert trusted_documents(docs, labels, max_documents=1).count() == 1
+    assert_rows(toxic_documents(docs, labels), CLEAN[2:3])
 
 
 def test_base_measures_of_odd_rows_and_edges(spark):

@@ -3,7 +3,8 @@
 A document's weight is its likelihood under a model of the target text over that under a model of
 the raw corpus. Adding Gumbel noise to the log weights and keeping the k largest draws k documents
 without replacement, in proportion to their weights. A document with a token that is foreign to the
-target (see :mod:`tillsight.llm.vocabulary`) has no likelihood under it, and is never drawn.
+target (see :mod:`tillsight.llm.vocabulary`) has no likelihood under it, and is never drawn. Nor is
+one that a model of shunned text explains far better (see :mod:`tillsight.llm.markers`).
 """
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.batches import Columns, map_texts, utf8
 from tillsight.llm.joins import row_key, without
+from tillsight.llm.markers import fit_markers, shunned_log_ratio
 from tillsight.llm.ngram_model import fit_ratio, tokenize
 from tillsight.llm.vocabulary import count_foreign, unknown_tokens, vocabulary_of
 from tillsight.operators.ranking import rows_at
@@ -19,6 +21,8 @@ from tillsight.sources.scratch import stage
 
 # A document resembles the target unless it loses more than this many nats per n-gram.
 TOLERANCE = 0.3
+# A document is ruled out if it is some 150 times as likely to be shunned text as target text.
+MAX_SHUNNED_LOG_RATIO = 5.0
 
 
 def gumbel_noise(seed: int, *identity: str) -> Column:
@@ -27,28 +31,32 @@ def gumbel_noise(seed: int, *identity: str) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _weighed(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Rows (key, n_ngrams, log_weight, n_foreign). No text is shuffled."""
+def _weighed(docs: DataFrame, target: DataFrame, shunned: DataFrame | None) -> DataFrame:
+    """Rows (key, n_ngrams, log_weight, shunned_log_ratio, n_foreign). No text is shuffled."""
     target = stage(target.select("text"), compression="zstd")
     ratio = fit_ratio(target, docs)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_of(target))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    vocabulary, markers = broadcast(vocabulary_of(target)), broadcast(fit_markers(target, shunned))
 
     def weigh(texts: pa.Array) -> Columns:
         tokens = tokenize(texts)
-        return *ratio.score(tokens), unknown_tokens(tokens, vocabulary.value)
+        unknown = unknown_tokens(tokens, vocabulary.value)
+        return *ratio.score(tokens), shunned_log_ratio(tokens, markers.value), unknown
 
-    columns = "n_ngrams long, log_weight double, unknown array<long>"
+    columns = "n_ngrams long, log_weight double, shunned_log_ratio double, unknown array<long>"
     weighed = stage(map_texts(docs.select(row_key(), utf8()), weigh, columns))
     return count_foreign(weighed, target.count() / max(weighed.count(), 1))
 
 
-def _draw(docs: DataFrame, target: DataFrame, k: int | None, seed: int) -> DataFrame:
+def _draw(
+    docs: DataFrame, target: DataFrame, k: int | None, seed: int, shunned: DataFrame | None
+) -> DataFrame:
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
     priority = F.col("log_weight") + gumbel_noise(seed, "key")
-    drawn = stage(_weighed(docs, target).withColumn("priority", priority))
+    drawn = stage(_weighed(docs, target, shunned).withColumn("priority", priority))
 
-    possible = F.col("n_foreign") == 0
+    possible = (F.col("n_foreign") == 0) & (F.col("shunned_log_ratio") <= MAX_SHUNNED_LOG_RATIO)
     resembles = F.col("log_weight") >= -TOLERANCE * F.col("n_ngrams")
     size, resembling = drawn.where(possible).agg(F.count("*"), F.count_if(resembles)).first()
     k = min(resembling if k is None else k, size)
@@ -60,25 +68,34 @@ def _draw(docs: DataFrame, target: DataFrame, k: int | None, seed: int) -> DataF
 
 
 def importance_resample(
-    docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 42
+    docs: DataFrame,
+    target: DataFrame,
+    k: int | None = None,
+    seed: int = 42,
+    shunned: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per document: doc_id, n_ngrams, n_foreign, log_weight, priority and ``kept``.
+    """Per document: doc_id, n_ngrams, n_foreign, shunned_log_ratio, log_weight, priority, ``kept``.
 
-    ``target`` holds examples of the wanted text. Kept are the k highest priorities among the
-    documents without foreign tokens. By default k is the number of those that resemble the target
-    (see ``TOLERANCE``), so a clean corpus is kept whole, as is any corpus if the target is empty.
+    ``target`` holds examples of the wanted text, and ``shunned`` any of unwanted text that looks
+    like it. Kept are the k highest priorities among the documents that have no foreign tokens and
+    are not of the shunned kind. By default k is the number of those that resemble the target (see
+    ``TOLERANCE``), so a clean corpus is kept whole, as is any corpus if the target is empty.
     The k-th priority is found exactly, without sorting the corpus or gathering the k rows.
 
     A null or empty text has no n-grams and the weight 1; a text of any length is scored whole.
     A null id is an id like any other. Repeated rows each count and share one draw, so they are
     kept together, even as the k-th. Other columns are ignored; no documents give no rows.
     """
-    drawn = _draw(docs, target, k, seed)
-    return drawn.select("key.doc_id", "n_ngrams", "n_foreign", "log_weight", "priority", "kept")
+    scores = "n_ngrams", "n_foreign", "shunned_log_ratio", "log_weight", "priority"
+    return _draw(docs, target, k, seed, shunned).select("key.doc_id", *scores, "kept")
 
 
 def keep_resampled(
-    docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 42
+    docs: DataFrame,
+    target: DataFrame,
+    k: int | None = None,
+    seed: int = 42,
+    shunned: DataFrame | None = None,
 ) -> DataFrame:
     """The documents that :func:`importance_resample` keeps, with all their columns."""
-    return without(docs, _draw(docs, target, k, seed).where(~F.col("kept")))
+    return without(docs, _draw(docs, target, k, seed, shunned).where(~F.col("kept")))

@@ -12,14 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import Batches, Columns, chunks, joined_bytes, map_batches, utf8
 
 BUCKETS = 1 << 16
 PSEUDO_COUNT = 10.0
-MAX_TRUSTED = 100_000
+MAX_LABELLED = 100_000
 
 _SPACE, _WORD, _PUNCTUATION = range(3)
 _KIND_OF_BYTE = np.array(
@@ -123,20 +123,34 @@ def fit_ratio(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> Like
     return LikelihoodRatio(np.log((seen + PSEUDO_COUNT) / (expected + PSEUDO_COUNT)))
 
 
-def trusted_documents(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRUSTED
-) -> DataFrame:
-    """The texts labelled ``quality`` 1 and not ``toxic`` 1; a null quality or id is no label.
-
-    Of more than ``max_documents`` such ids, those with the smallest hashes are taken. That bounds
-    the broadcast which picks them out of the corpus without a shuffle.
-    """
+def _labelled(docs: DataFrame, labels: DataFrame, toxicity: Column, max_ids: int) -> DataFrame:
     ids = (
-        labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+        labels.where((F.col("quality") == 1) & toxicity)
         .select("doc_id")
         .dropna()
         .distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
+        .limit(max_ids)
     )
     return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
+
+
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_LABELLED
+) -> DataFrame:
+    """The texts labelled ``quality`` 1 and not ``toxic`` 1; a null quality or id is no label.
+
+    Of more than ``max_documents`` such ids, those with the smallest hashes are taken. That bounds
+    the broadcast which picks them out of the corpus without a shuffle.
+    """
+    return _labelled(docs, labels, ~F.col("toxic").eqNullSafe(1), max_documents)
+
+
+def toxic_documents(
+    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_LABELLED
+) -> DataFrame:
+    """Like :func:`trusted_documents`, the texts labelled both ``quality`` 1 and ``toxic`` 1.
+
+    Being as well written as the trusted ones, they differ from them only in what makes them toxic.
+    """
+    return _labelled(docs, labels, F.col("toxic") == 1, max_documents)

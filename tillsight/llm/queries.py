@@ -8,7 +8,7 @@ from tillsight.llm.bpe import round_trip
 from tillsight.llm.chats import format_chats
 from tillsight.llm.decontamination import find_contamination
 from tillsight.llm.importance import importance_resample
-from tillsight.llm.ngram_model import trusted_documents
+from tillsight.llm.ngram_model import toxic_documents, trusted_documents
 from tillsight.llm.quality_rules import judge_quality
 from tillsight.llm.repeats import find_repeats
 from tillsight.llm.sharding import Ring, assign_shards
@@ -39,8 +39,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against the well-labelled ones, and whether it is drawn."""
-    docs = read_table(spark, data_dir, "documents")
-    return importance_resample(docs, trusted_documents(docs, read_table(spark, data_dir, "labels")))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    trusted, toxic = trusted_documents(docs, labels), toxic_documents(docs, labels)
+    return importance_resample(docs, trusted, shunned=toxic)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
