@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.bpe import encode_documents
 from tillsight.llm.decontamination import drop_contaminated
 from tillsight.llm.importance import keep_resampled
-from tillsight.llm.ngram_model import trusted_documents
+from tillsight.llm.ngram_model import toxic_documents, trusted_documents
 from tillsight.llm.queries import read_table
 from tillsight.llm.repeats import remove_repeats
 from tillsight.llm.simhash import drop_near_duplicates
@@ -23,7 +23,9 @@ PASSAGE_BYTES = 250
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws; without good labels, all of them."""
-    return keep_resampled(docs, trusted_documents(docs, read_table(spark, sf_dir, "labels")))
+    labels = read_table(spark, sf_dir, "labels")
+    trusted, toxic = trusted_documents(docs, labels), toxic_documents(docs, labels)
+    return keep_resampled(docs, trusted, shunned=toxic)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
