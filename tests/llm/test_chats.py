@@ -74,6 +74,13 @@ def test_odd_turns_and_the_spans_to_train_on(spark):
     assert trained == [[], [ending], [long_text + ending], ["hi 😀" + ending]]
 
 
+def test_repeated_rows_in_many_partitions_count_once_without_broadcasts(spark, no_broadcasts):
+    turns = [(conv_id, n, "user", f"{conv_id} {n}") for conv_id in (None, 7) for n in range(5)]
+    repeated = log(spark, [*turns, (8, 0, "user", "7 0"), (9, 0, "user", "9")] * 6).repartition(5)
+    parts = format_chats(repeated, turns_per_part=3).select("conv_id", "part", "n_turns")
+    assert_rows(parts, [(None, 0, 3), (None, 1, 2), (7, 0, 3), (7, 1, 2), (9, 0, 1)])
+
+
 def test_a_mass_of_turns_with_one_number_is_cut_into_parts(spark):
     turns = [(conv_id, 0, "user", str(n)) for conv_id in (None, 7) for n in range(2500)]
     parts = format_chats(log(spark, turns)).select("conv_id", "part", "copies", "n_turns")

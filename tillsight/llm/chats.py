@@ -38,22 +38,38 @@ CHATML = ChatTemplate()
 def _turns(log: DataFrame) -> DataFrame:
     """The log as ``text`` and ``turn``, a struct that sorts the turns and tells them apart."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
     turn = F.struct(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").alias("number"),
         role.alias("role"),
-        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32).alias("digest"),
+        F.unhex(digest.substr(1, 32)).alias("digest"),
     )
     return log.select(turn.alias("turn"), text.alias("text"))
 
 
-def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each distinct turn's ``position`` from 1, and its ``piece``: conversation and part."""
-    distinct = turns.select("turn.conv_id", "turn").distinct()
+def _in_pieces(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``piece``: its conversation and part. Only long conversations are ranked."""
+    chats = turns.select(F.struct("turn.conv_id").alias("chat"), "turn")
+    too_long = chats.groupBy("chat").count().where(F.col("count") > turns_per_part)
+    to_cut = lookup(chats, too_long, "chat", "inner", "turn").select("turn.conv_id", "turn")
+    positioned = with_position(in_order(to_cut.distinct(), ["turn"], ["conv_id"]), ["conv_id"])
     part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
-    positioned = with_position(in_order(distinct, ["turn"], ["conv_id"]), ["conv_id"])
-    return positioned.select("turn", "position", F.struct("conv_id", part).alias("piece"))
+    beyond_the_first = positioned.select("turn", part).where(F.col("part") > 0)
+    piece = F.struct("turn.conv_id", F.zeroifnull("part").alias("part")).alias("piece")
+    return lookup(turns, beyond_the_first, "turn").select(piece, "turn", "text")
+
+
+def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn with its piece, and its ``position`` in the conversation from 1."""
+    position = F.col("piece.part") * turns_per_part + F.col("index") + 1
+    return (
+        turns.groupBy("piece")
+        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        .select("piece", F.posexplode("turns").alias("index", "turn"))
+        .select("piece", "turn", position.alias("position"))
+    )
 
 
 def _prefix_hashes(numbered: DataFrame) -> DataFrame:
@@ -63,8 +79,8 @@ def _prefix_hashes(numbered: DataFrame) -> DataFrame:
     time and can be carried from one part to the next.
     """
     steps = {
-        half: F.xxhash64(F.substring("turn.digest", start, 16), "position")
-        for half, start in (("high", 1), ("low", 17))
+        half: F.xxhash64(F.substring("turn.digest", start, 8), "position")
+        for half, start in (("high", 1), ("low", 9))
     }
     parts = Window.partitionBy("piece.conv_id").orderBy("piece.part")
     earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
@@ -145,12 +161,10 @@ def format_chats(
     """
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
-    turns = _turns(log)
-    numbered = stage(_numbered(turns, turns_per_part))
-    beyond_the_first = numbered.select("turn", "piece.part").where(F.col("part") > 0)
+    turns = _in_pieces(_turns(log), turns_per_part)
+    numbered = _numbered(turns, turns_per_part)
     return (
-        lookup(turns, beyond_the_first, "turn")
-        .groupBy(F.struct("turn.conv_id", F.zeroifnull("part").alias("part")).alias("piece"))
+        turns.groupBy("piece")
         .agg(F.sort_array(F.collect_set(F.struct("turn", "text"))).alias("turns"))
         .join(_maximal_pieces(numbered, turns_per_part), "piece")
         .transform(_rendered, template)
