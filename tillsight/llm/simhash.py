@@ -6,6 +6,7 @@ brings the close ones together. Copies share a fingerprint and emit one ball, so
 are, a variant is reached by at most a ball's worth of rows: 65 at a distance of 2.
 """
 
+import math
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -25,6 +26,7 @@ MAX_DISTANCE = 2
 _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_VARIANTS_PER_TASK = 1 << 21
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -59,12 +61,15 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("ball hashing suits distances from 0 to 4 bits")
-    flips = F.lit(np.array(_flips((max_distance + 1) // 2), np.int64))
+    flips = np.array(_flips((max_distance + 1) // 2), np.int64)
+    # Spark would size these tasks by the fingerprints they read, not by the variants they write.
+    tasks = max(math.ceil(distinct.count() * len(flips) / _VARIANTS_PER_TASK), 1)
     variant, flip = F.col("variant"), F.col("flip")
     nearest_first = Window.partitionBy("variant").orderBy(F.bit_count(flip), flip)
     hub_flip = F.first(flip).over(nearest_first.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        distinct.select("fingerprint", F.explode(flips).alias("flip"))
+        distinct.repartition(tasks, F.xxhash64("fingerprint"))
+        .select("fingerprint", F.explode(F.lit(flips)).alias("flip"))
         .select(F.col("fingerprint").bitwiseXOR(flip).alias("variant"), flip)
         .select(
             variant.bitwiseXOR(flip).alias("fingerprint"), variant.bitwiseXOR(hub_flip).alias("hub")
