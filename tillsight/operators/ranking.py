@@ -59,9 +59,14 @@ def in_order(df: DataFrame, order_by: SortOrder, group_by: Sequence[str] = ()) -
     return _cut_into_ranges(rows, [*group_by, *order_by], rows.count())
 
 
+def lot_of(unique_id: str, seed: int) -> Column:
+    """A random number for each id, which is the same wherever and whenever it is drawn."""
+    return F.xxhash64(F.lit(seed), unique_id)
+
+
 def in_random_order(df: DataFrame, unique_id: str, seed: int) -> DataFrame:
     """Like :func:`in_order`, for a shuffled order that depends only on the ids and the seed."""
-    lot = F.xxhash64(F.lit(seed), unique_id)
+    lot = lot_of(unique_id, seed)
     range_bits = _range_count(df).bit_length() - 1
     return df.withColumns(
         {"_key": F.struct(lot, unique_id), "_range": F.shiftright(lot, 64 - range_bits)}
