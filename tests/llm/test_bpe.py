@@ -1,4 +1,5 @@
 import hashlib
+import json
 import os
 import struct
 from pathlib import Path
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import assert_rows, documents, odd_documents, table_rows
+from tests.llm.support import assert_rows, documents, odd_documents, prose, table_rows
 from tests.support import frame
 from tillsight.llm.bpe import DEFAULT_TOKENIZER, Codec, decode_documents, encode_documents
 from tillsight.llm.bpe_trie import MergeTable
@@ -62,6 +63,22 @@ def test_every_pair_of_latin_1_characters_within_a_word(codec, library):
     assert found == [packed(ids_of(library, text)) for text in texts]
 
 
+def test_a_full_memory_is_halved_and_changes_no_result(library, monkeypatch):
+    monkeypatch.setattr("tillsight.llm.bpe._KNOWN_PIECES", 50)
+    codec = Codec(definition())
+    for seed in range(20):
+        text = f"{prose(seed, 30).title()}, {'x' * 40}."
+        assert codec.encode(pa.array([text.encode()]))[0].as_py() == packed(ids_of(library, text))
+        assert len(codec._known) <= 50 + 34 and b"x" * 40 not in codec._known
+
+
+def test_bytes_that_are_no_utf_8_encode_as_replacement_characters(codec, library):
+    # Deliberately broken text, made up for the test.
+    broken = b"Caf\xe9, na\xc3 \xa9ve. \xff\xfe"
+    expected = ids_of(library, broken.decode(errors="replace"))
+    assert codec.encode(pa.array([broken, b""])).to_pylist() == [packed(expected), b""]
+
+
 def test_a_shared_prefix_is_worked_out_once(monkeypatch):
     vocabulary = {"a": 0, "b": 1, "a$": 2, "b$": 3, "ab": 4, "abb$": 5}
     table = MergeTable(vocabulary, [("a", "b"), ("ab", "b$")], "ab", "$")
@@ -94,6 +111,13 @@ def test_another_kind_of_tokenizer_is_refused():
         Codec(definition("byte_bpe_50k.json"))
 
 
+def test_an_added_token_that_could_be_part_of_a_word_is_refused():
+    tokenizer = json.loads(definition())
+    tokenizer["added_tokens"][0]["content"] = "Stop!"
+    with pytest.raises(ValueError, match="ordinary words"):
+        Codec(json.dumps(tokenizer))
+
+
 def test_query_matches_the_library(spark, small_dir, library):
     expected = []
     for doc_id, text in table_rows(small_dir, "documents", "doc_id", "text"):

@@ -1,18 +1,22 @@
 """Encoding documents to BPE token ids and decoding them, without a shuffle.
 
 The tokenizer is a ``tokenizers`` JSON file for byte-level BPE with word ends, which drops white
-space. Each distinct run of non-space text is split into words, an unusual one by that library. The
-words that a task has not met yet are encoded together in :mod:`tillsight.llm.bpe_trie`.
+space. The distinct runs of non-space text are cut into *pieces*: a plain run into its letters and
+its closing marks, so that "Word," and "word" share one, while an unusual run stays whole and is
+split by that library. The words of the pieces that a worker has not met yet are encoded together
+in :mod:`tillsight.llm.bpe_trie`.
 """
 
 import gc
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -29,14 +33,15 @@ from tillsight.llm.bpe_trie import MergeTable
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _CHUNK_BYTES = 2 << 20
-# A worker forgets the encodings it knows once they take about this much memory.
-_MEMORY_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
+# A worker remembers the ids of so many pieces of at most so many bytes, in some 80 MB.
+_KNOWN_PIECES = 600_000
+_KNOWN_PIECE_BYTES = 32
 
 # Most runs are Latin-1 letters and then some of these marks, and are split without the library.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ".,;:!?"
-_PLAIN_RUN = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PLAIN_RUN = f"^[{_LETTERS}]+[{_MARKS}]*$"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -73,6 +78,8 @@ class Codec:
         matching = ("single_word", "lstrip", "rstrip", "normalized")
         if any(token[name] for token in added for name in matching):
             raise ValueError("added tokens must match the raw text, wherever they stand")
+        if any(not token["content"].strip(_LETTERS + _MARKS) for token in added):
+            raise ValueError("added tokens must not look like ordinary words")
 
         no_model = settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         splitter = Tokenizer.from_str(json.dumps(no_model))
@@ -83,6 +90,8 @@ class Codec:
         self._spelling = {ord(letter): "".join(self._library_words(letter)) for letter in _LETTERS}
         if self._library_words(_LETTERS + _MARKS) != [_LETTERS.translate(self._spelling), _MARKS]:
             raise ValueError("the tokenizer must split runs of letters from runs of punctuation")
+        cases = (string.ascii_uppercase, string.ascii_lowercase)
+        self._ignores_case = len({case.translate(self._spelling) for case in cases}) == 1
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = MergeTable(model["vocab"], merges, ByteLevel.alphabet(), suffix)
@@ -91,47 +100,52 @@ class Codec:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {token: name for name, token in (model["vocab"] | self._added).items()}
         self._names = pa.array([names.get(token) for token in range(max(names) + 1)])
-        self._forget()
-
-    def _forget(self) -> None:
-        self._ids_of_run: dict[bytes, bytes] = {}
-        self._ids_of_word: dict[str | int, bytes] = {i: _packed([i]) for i in self._added.values()}
-        self._memory = 0
-
-    def _remember(self, known: dict, name: bytes | str, ids: bytes) -> None:
-        known[name] = ids
-        self._memory += _BYTES_PER_ENTRY + len(name) + len(ids)
+        self._known: dict[bytes, bytes] = {}
 
     def _library_words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalize(text))]
 
-    def _words(self, run: bytes) -> list[str | int]:
-        """The words of a run of non-space text; an added token stands as its id."""
+    def _words(self, piece: bytes) -> list[str | int]:
+        """The words of a piece; an added token stands as its id."""
+        text = piece.decode(errors="replace")
+        if _PLAIN_WORD.fullmatch(text):
+            return [text.translate(self._spelling)]
         words: list[str | int] = []
-        for piece in self._added_pattern.split(run.decode(errors="replace")):
-            if piece in self._added:
-                words.append(self._added[piece])
-            elif plain := _PLAIN_RUN.fullmatch(piece):
-                words += filter(None, (plain[1].translate(self._spelling), plain[2]))
-            else:
-                words += self._library_words(piece)
+        for part in self._added_pattern.split(text):
+            words += [self._added[part]] if part in self._added else self._library_words(part)
         return words
 
+    def _pieces(self, runs: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each run's first and second piece; the second may be empty."""
+        is_plain = pc.match_substring_regex(runs, _PLAIN_RUN)
+        plain = pc.if_else(is_plain, runs, "")
+        letters = pc.ascii_rtrim(pc.ascii_lower(plain) if self._ignores_case else plain, _MARKS)
+        return pc.if_else(is_plain, letters, runs), pc.utf8_ltrim(plain, _LETTERS)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        if len(self._known) > _KNOWN_PIECES:
+            # Common pieces are met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _KNOWN_PIECES // 2))
+        numbered = pieces.cast(pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, distinct))
+        new = {n: self._words(distinct[n]) for n, known in enumerate(ids) if known is None}
+        of_word = {token: _packed([token]) for token in self._added.values()}
+        for word, tokens in self._merges.encode(set().union(*new.values()).difference(of_word)):
+            of_word[word] = _packed(tokens)
+        for n, words in new.items():
+            ids[n] = b"".join(map(of_word.get, words))
+            if len(distinct[n]) <= _KNOWN_PIECE_BYTES:
+                self._known[distinct[n]] = ids[n]
+        return pa.array(ids, pa.binary()).take(numbered.indices)
+
     @_no_cycle_search()
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
-        if self._memory > _MEMORY_BYTES:
-            self._forget()
-        of_run, of_word = self._ids_of_run, self._ids_of_word
         runs = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
-        numbered = runs.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new_runs = {run: self._words(run) for run in distinct if run not in of_run}
-        for word, ids in self._merges.encode(set().union(*new_runs.values()).difference(of_word)):
-            self._remember(of_word, word, _packed(ids))
-        for run, words in new_runs.items():
-            self._remember(of_run, run, b"".join(map(of_word.get, words)))
-        ids = pa.array(list(map(of_run.get, distinct)), pa.binary()).take(numbered.indices)
+        numbered = runs.flatten().dictionary_encode()
+        halves = map(self._encode_pieces, self._pieces(numbered.dictionary))
+        ids = pc.binary_join_element_wise(*halves, b"").take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, ids), b"")
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
