@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import io
+import tracemalloc
 from itertools import accumulate
 
 import pytest
@@ -11,8 +13,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_rows, prose, with_clashing_columns
 from tests.support import frame
-from tillsight.llm.fixity import MerkleTrees, audit_replicas, locate_damage, merkle_trees
-from tillsight.llm.warc import read_replicas, split_records
+from tillsight.llm.fixity import (
+    MerkleTrees,
+    audit_folders,
+    audit_replicas,
+    locate_damage,
+    merkle_trees,
+)
+from tillsight.llm.warc import FileBytes, open_archive, read_replicas, split_records
 
 PLACE = ["replica", "archive", "offset", "finding"]
 
@@ -51,6 +59,42 @@ def test_any_damage_leaves_every_byte_in_one_range(gzipped, place, lost, inserte
     whole = b"".join(map(gzip.compress, RECORDS) if gzipped else RECORDS)
     content = whole[:place] + inserted + whole[place + lost :]
     assert b"".join(content[a:b] for a, b, _ in split_records(content, gzipped)) == content
+    streamed = split_records(FileBytes(io.BytesIO(content)), gzipped)
+    assert list(streamed) == list(split_records(content, gzipped))
+
+
+@pytest.mark.parametrize("damaged_bytes", range(4088, 4100))
+def test_a_record_is_found_again_wherever_the_damage_ends(damaged_bytes):
+    found = split_records(b"?" * damaged_bytes + RECORDS[0], gzipped=False)
+    assert [(one.offset, one.record_id) for one in found] == [(0, None), (damaged_bytes, "<urn:0>")]
+
+
+def test_an_archive_beyond_2_gb_is_split_in_little_memory(tmp_path):
+    path, size = tmp_path / "huge.warc", 3 << 30
+    header = f"WARC/1.1\r\nContent-Length: {size}\r\n\r\n".encode()
+    with path.open("wb") as sparse:
+        sparse.write(header)
+        sparse.seek(size, io.SEEK_CUR)
+        sparse.write(b"\r\n\r\n" + RECORDS[1])
+    tracemalloc.start()
+    with open_archive(path.as_uri()) as content:
+        found = list(split_records(content, gzipped=False))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    edge = len(header) + size + 4
+    assert found == [(0, edge, None), (edge, edge + len(RECORDS[1]), "<urn:1>")]
+    assert peak < 16 << 20
+
+
+def test_a_replica_that_lost_everything_is_reported(spark, tmp_path):
+    folders = {name: tmp_path / f"{name} é+%" for name in ("a", "b", "wiped")}
+    for name, folder in folders.items():
+        folder.mkdir()
+        if name != "wiped":
+            (folder / "x.warc").write_bytes(b"".join(RECORDS))
+    found = audit_folders(spark, {name: str(folder) for name, folder in folders.items()})
+    expected = [("wiped", "x.warc", offset, "missing") for offset in offsets(RECORDS)[:-1]]
+    assert_rows(found.select(PLACE), expected)
 
 
 def test_damage_in_files_is_traced_to_its_replica_and_record(spark, tmp_path):
@@ -70,7 +114,7 @@ def test_damage_in_files_is_traced_to_its_replica_and_record(spark, tmp_path):
         for name, content in files.items():
             (tmp_path / replica / name).write_bytes(content)
 
-    found = audit_replicas(read_replicas(spark, {r: str(tmp_path / r) for r in replicas}))
+    folders = {replica: str(tmp_path / replica) for replica in replicas}
     sha = [hashlib.sha256(one).hexdigest() for one in plain]
     zipped_sha = hashlib.sha256(zipped[5]).hexdigest()
     expected = [
@@ -81,7 +125,8 @@ def test_damage_in_files_is_traced_to_its_replica_and_record(spark, tmp_path):
         ("west", "a.warc", at[11], "missing", "<urn:11>", sha[11]),
         ("west", "c.warc", 0, "missing", "<urn:0>", sha[0]),
     ]
-    assert_rows(found.select(*PLACE, "record_id", "expected_sha256"), expected)
+    for found in (audit_replicas(read_replicas(spark, folders)), audit_folders(spark, folders)):
+        assert_rows(found.select(*PLACE, "record_id", "expected_sha256"), expected)
 
 
 def test_odd_rows_a_tie_and_branches_that_are_not_followed(spark):

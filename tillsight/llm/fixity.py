@@ -7,15 +7,16 @@ records, and a majority of the replicas says which copy is damaged.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain, islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import Batches, Columns, chunks, map_batches, utf8
 from tillsight.llm.joins import lookup
-from tillsight.llm.warc import Record, split_records
+from tillsight.llm.warc import Content, Record, list_replicas, open_archive, split_records
 from tillsight.sources.scratch import stage
 
 # Archives are dealt onto shelves by a hash of their name, so that no node has many children.
@@ -31,6 +32,10 @@ _LEVELS = (
     (0, False, 63),
 )
 
+_HASHED_AT_ONCE = 1 << 20
+_LEAVES_AT_ONCE = 10_000
+_LEAF = "replica string, archive string, offset long, length long, record_id string, digest string"
+
 
 def _parent(level: int) -> Column:
     """The node above a ``node`` of the given level; the records are level 0."""
@@ -42,15 +47,28 @@ def _parent(level: int) -> Column:
     )
 
 
-def _hash_records(batches: Batches) -> Iterator[Columns]:
-    for chunk in chunks(batches):
-        leaves = []
-        for replica, archive, content in zip(*chunk.to_pydict().values(), strict=True):
-            records = split_records(content, archive.endswith(".gz"))
-            for offset, end, record_id in records if content else [Record(0, 0, None)]:
-                digest = hashlib.sha256(memoryview(content)[offset:end]).hexdigest()
-                leaves.append((replica, archive, offset, end - offset, record_id, digest))
-        yield list(zip(*leaves, strict=True))
+def _leaves(replica: str, archive: str, content: Content) -> Iterator[tuple]:
+    records = split_records(content, archive.endswith(".gz"))
+    for offset, end, record_id in records if content else [Record(0, 0, None)]:
+        digest = hashlib.sha256()
+        for start in range(offset, end, _HASHED_AT_ONCE):
+            digest.update(content[start : min(start + _HASHED_AT_ONCE, end)])
+        yield replica, archive, offset, end - offset, record_id, digest.hexdigest()
+
+
+def _leaves_of_file(replica: str, archive: str, uri: str) -> Iterator[tuple]:
+    with open_archive(uri) as content:
+        yield from _leaves(replica, archive, content)
+
+
+def _hash_records(archives: DataFrame, leaves_of: Callable[..., Iterator[tuple]]) -> DataFrame:
+    def work(batches: Batches) -> Iterator[Columns]:
+        for chunk in chunks(batches):
+            leaves = chain.from_iterable(map(leaves_of, *chunk.to_pydict().values()))
+            while some := list(islice(leaves, _LEAVES_AT_ONCE)):
+                yield list(zip(*some, strict=True))
+
+    return map_batches(archives, work, _LEAF)
 
 
 @dataclass(frozen=True)
@@ -72,11 +90,18 @@ def merkle_trees(archives: DataFrame) -> MerkleTrees:
     different files under one name, both are hashed. Other columns are ignored.
     """
     named = archives.select(F.col("replica").cast("string"), "archive", utf8("content")).fillna("")
-    records = map_batches(
-        named,
-        _hash_records,
-        "replica string, archive string, offset long, length long, record_id string, digest string",
-    )
+    return _trees_over(_hash_records(named, _leaves))
+
+
+def merkle_trees_of_folders(spark: SparkSession, folders: Mapping[str, str]) -> MerkleTrees:
+    """The :func:`merkle_trees` of the archives in each replica's folder.
+
+    Tasks stream the files, so an archive or a record of any size takes a few megabytes of memory.
+    """
+    return _trees_over(_hash_records(list_replicas(spark, folders), _leaves_of_file))
+
+
+def _trees_over(records: DataFrame) -> MerkleTrees:
     shelf = F.pmod(F.xxhash64("archive"), F.lit(1 << _SHELF_BITS)).alias("shelf")
     node = F.struct(shelf, "archive", "offset").alias("node")
     levels = [stage(records.select("replica", node, "digest", "length", "record_id"))]
@@ -104,15 +129,18 @@ def _descend(trees: MerkleTrees, replicas: int) -> DataFrame:
     return stage(branches)
 
 
-def locate_damage(trees: MerkleTrees) -> DataFrame:
+def locate_damage(trees: MerkleTrees, replicas: Iterable[str] = ()) -> DataFrame:
     """One row for each record at which a replica departs from the majority.
 
     Gives replica, archive, offset, length, record_id, ``found_sha256``, ``expected_sha256`` and
     the ``finding``: the record is ``altered``, ``missing``, or ``unexpected`` at that offset. With
     no strict majority, as in a tie of two replicas, every copy is ``disputed``. Length and id are
     the majority's where it has the record. Equal replicas, a single one or none give no rows.
+
+    A replica that has lost all its archives has no tree. Name it in ``replicas`` to have it vote
+    and be reported.
     """
-    roots = trees.roots()
+    roots = dict.fromkeys(replicas) | trees.roots()
     differ = len(set(roots.values())) > 1
     records = _descend(trees, len(roots)) if differ else trees.levels[0].limit(0)
 
@@ -148,3 +176,8 @@ def locate_damage(trees: MerkleTrees) -> DataFrame:
 def audit_replicas(archives: DataFrame) -> DataFrame:
     """:func:`locate_damage` in the :func:`merkle_trees` of rows (replica, archive, content)."""
     return locate_damage(merkle_trees(archives))
+
+
+def audit_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """:func:`locate_damage` in the :func:`merkle_trees_of_folders`, empty folders included."""
+    return locate_damage(merkle_trees_of_folders(spark, folders), folders)

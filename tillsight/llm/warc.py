@@ -1,16 +1,21 @@
 """Reading WARC archives, plain or gzipped record by record, even where they are damaged."""
 
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MAX_HEADER_BYTES = 1 << 16
-_INFLATE_BYTES = 1 << 12
+_STEP_BYTES = 1 << 12
+_BUFFER_BYTES = 4 << 20
 
 _BLANK_LINE = b"\r\n\r\n"
 _PLAIN_START = b"WARC/1."
@@ -27,29 +32,80 @@ class Record(NamedTuple):
     record_id: str | None
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """Rows (replica, archive, content) for the ``*.warc[.gz]`` files below each named folder.
+class FileBytes:
+    """An open file that is sliced like bytes, without being held in memory."""
 
-    An archive is known by its file name, which WARC requires to be unique. Spark reads each file
-    as one row of at most 2 GB; crawlers close theirs at 1 GB.
-    """
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._size = file, file.seek(0, io.SEEK_END)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, end, _ = span.indices(self._size)
+        self._file.seek(start)
+        return self._file.read(max(end - start, 0))
+
+
+Content = bytes | FileBytes
+
+
+@contextmanager
+def open_archive(uri: str) -> Iterator[FileBytes]:
+    """Open a file that Spark has listed, on a file system that Arrow can reach."""
+    # Hadoop has its own name for S3, and leaves letters beyond ASCII unescaped.
+    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@%"))
+    with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
+        yield FileBytes(file)
+
+
+def _archives(spark: SparkSession, folders: Mapping[str, str], wanted: Column) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
+    archive = F.col("_metadata.file_name").alias("archive")
     replicas = (
-        reader.load(folder).select(
-            F.lit(name).alias("replica"), F.col("_metadata.file_name").alias("archive"), "content"
-        )
+        reader.load(folder).select(F.lit(name).alias("replica"), archive, wanted)
         for name, folder in folders.items()
     )
     return reduce(DataFrame.unionByName, replicas)
 
 
-def _header(content: bytes, offset: int) -> bytes:
+def list_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Rows (replica, archive, uri) for the ``*.warc[.gz]`` files below each named folder.
+
+    An archive is known by its file name, which WARC requires to be unique. No file is opened, yet
+    Spark deals the rows to tasks by the files' sizes.
+    """
+    return _archives(spark, folders, F.col("_metadata.file_path").alias("uri"))
+
+
+def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Like :func:`list_replicas`, with each file's ``content``: for storage only Spark can read.
+
+    A file is then one row, which must fit an executor's memory and cannot exceed 2 GB.
+    """
+    return _archives(spark, folders, F.col("content"))
+
+
+def _holds(content: Content, wanted: bytes, offset: int) -> bool:
+    return content[offset : offset + len(wanted)] == wanted
+
+
+def _find(content: Content, wanted: bytes, start: int, end: int) -> int:
+    """Like ``bytes.find``, a few thousand bytes at a time."""
+    for offset in range(start, min(end, len(content)), _STEP_BYTES):
+        found = content[offset : min(offset + _STEP_BYTES + len(wanted), end)].find(wanted)
+        if found >= 0:
+            return offset + found
+    return -1
+
+
+def _header(content: Content, offset: int) -> bytes:
     """The header lines of the record at ``offset``; empty if none starts there."""
-    if not content.startswith(_PLAIN_START, offset):
+    if not _holds(content, _PLAIN_START, offset):
         return b""
-    end = content.find(_BLANK_LINE, offset, offset + _MAX_HEADER_BYTES)
+    end = _find(content, _BLANK_LINE, offset, offset + _MAX_HEADER_BYTES)
     return content[offset : end + len(_BLANK_LINE)] if end >= 0 else b""
 
 
@@ -58,20 +114,20 @@ def _record_id(header: bytes) -> str | None:
     return found[1].decode(errors="replace") if found else None
 
 
-def _plain_record(content: bytes, offset: int) -> Record | None:
+def _plain_record(content: Content, offset: int) -> Record | None:
     header = _header(content, offset)
     if not (length := _CONTENT_LENGTH.search(header)):
         return None
     block_end = offset + len(header) + int(length[1])
-    if not content.startswith(_BLANK_LINE, block_end):
+    if not _holds(content, _BLANK_LINE, block_end):
         return None
     return Record(offset, block_end + len(_BLANK_LINE), _record_id(header))
 
 
-def _gzip_record(content: bytes, offset: int) -> Record | None:
+def _gzip_record(content: Content, offset: int) -> Record | None:
     member, opening, end = zlib.decompressobj(wbits=31), b"", offset
     try:
-        while not member.eof and (piece := content[end : end + _INFLATE_BYTES]):
+        while not member.eof and (piece := content[end : end + _STEP_BYTES]):
             opening += member.decompress(piece)[: _MAX_HEADER_BYTES - len(opening)]
             end += len(piece)
     except zlib.error:
@@ -81,14 +137,14 @@ def _gzip_record(content: bytes, offset: int) -> Record | None:
     return Record(offset, end - len(member.unused_data), _record_id(_header(opening, 0)))
 
 
-def split_records(content: bytes, gzipped: bool) -> Iterator[Record]:
+def split_records(content: Content, gzipped: bool) -> Iterator[Record]:
     """Ranges that cover every byte once. Damage runs up to the next start of a record."""
     read, start = (_gzip_record, _GZIP_START) if gzipped else (_plain_record, _PLAIN_START)
     offset = 0
     while offset < len(content):
         record = read(content, offset)
         if record is None:
-            resume = content.find(start, offset + 1)
+            resume = _find(content, start, offset + 1, len(content))
             record = Record(offset, resume if resume >= 0 else len(content), None)
         yield record
         offset = record.end
