@@ -71,7 +71,8 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
 def _sightings(docs: DataFrame, shingles: DataFrame, window_words: int) -> DataFrame:
     """Where documents have a benchmark shingle, with the words that a window there could span.
 
-    All other shingles of the corpus are dropped in the task that reads them.
+    All other shingles of the corpus are dropped in the task that reads them. Each block is a job
+    of its own, run now; in a single plan all their broadcasts would be held at once.
     """
     sizes = F.sort_array(F.collect_set("length")), F.count_distinct("shingle")
     lengths, wanted = shingles.agg(*sizes).first()
@@ -95,7 +96,7 @@ def _sightings(docs: DataFrame, shingles: DataFrame, window_words: int) -> DataF
 
     def seen(block: int) -> DataFrame:
         hashes = shingles.select("shingle").where(F.pmod("shingle", F.lit(blocks)) == block)
-        return everywhere.join(F.broadcast(hashes.distinct()), "shingle")
+        return stage(everywhere.join(F.broadcast(hashes.distinct()), "shingle"))
 
     return reduce(DataFrame.unionByName, map(seen, range(blocks)))
 
@@ -121,7 +122,7 @@ def _occurrences(
         raise ValueError("a window needs at least one word")
     windows = stage(_item_windows(benchmark, window_words))
     shingles = stage(_window_shingles(windows))
-    sightings = stage(_sightings(docs, shingles, window_words))
+    sightings = _sightings(docs, shingles, window_words)
     candidates = lookup(sightings, _prefixes(shingles, sightings), "shingle", "inner", "key")
 
     start = F.col("position") - F.col("offset")
