@@ -5,6 +5,9 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the
 Nulls, empty texts, repeated rows and empty tables get the results that the operators state.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,16 @@ from tillsight.llm.ngram_model import toxic_documents, trusted_documents
 from tillsight.llm.queries import read_table
 from tillsight.llm.repeats import remove_repeats
 from tillsight.llm.simhash import drop_near_duplicates
+from tillsight.session import build_session
+from tillsight.sources.files import child, exists, read_json, write_json
 from tillsight.sources.scratch import stage
+from tillsight.sources.tables import table_path, write_table
 
 # Fifty words of prose, at five bytes a word.
 PASSAGE_BYTES = 250
 
+PROGRESS_FILE = "stages.json"
+
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws; without good labels, all of them."""
@@ -67,3 +75,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def publish(
+    spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = False
+) -> dict[str, int]:
+    """Like :func:`run`, but keep each stage's result as a table in ``output_dir``.
+
+    Returns how many documents each stage left, which ``PROGRESS_FILE`` records as they finish.
+    With ``resume`` the stages it lists are not run again, so the input must not have changed.
+    """
+    progress = child(output_dir, PROGRESS_FILE)
+    left = read_json(spark, progress) if resume and exists(spark, progress) else {}
+    write_json(spark, left, progress)
+    source = sf_dir, "documents"
+    for name, apply in STAGES:
+        if name not in left:
+            result = apply(spark, read_table(spark, *source), sf_dir)
+            write_table(result, table_path(output_dir, name))
+            left[name] = read_table(spark, output_dir, name).count()
+            write_json(spark, left, progress)
+        source = output_dir, name
+    return left
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`publish` from the command line, and print what each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for one table per stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the last finished stage")
+    options = parser.parse_args(arguments)
+    left = publish(build_session("corpus-pipeline"), options.input, options.output, options.resume)
+    for name, documents in left.items():
+        print(f"{name}: {documents} documents")
+
+
+if __name__ == "__main__":
+    main()
