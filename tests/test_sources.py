@@ -129,8 +129,15 @@ def test_recent_rows_open_only_the_files_that_hold_them(spark, tmp_path):
         os.utime(tmp_path / f"{day}.parquet", (day, day))
     table, is_recent = spark.read.parquet(str(tmp_path)), F.dayofmonth("at") > 1
     expected = [(datetime(2024, 1, 2),), (datetime(2024, 1, 3),)]
-    assert rows_of(tables.recent_rows(table.distinct(), is_recent)) == expected
-    recent = tables.recent_rows(table, is_recent)
+
+    def recent_rows(rows):
+        written = tables.written_at(rows)
+        span = rows.where(is_recent).agg(F.min(written), F.max(written)).first()
+        return rows.where(is_recent & written.between(*span))
+
+    assert rows_of(recent_rows(table.distinct())) == expected
+    assert rows_of(recent_rows(table.groupBy("at").count().select("at"))) == expected
+    recent = recent_rows(table)
     (tmp_path / "1.parquet").write_bytes(b"damaged for the test, so that opening it would fail")
     assert rows_of(recent) == expected
 

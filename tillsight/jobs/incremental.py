@@ -7,7 +7,7 @@ landing then, so the store keeps the lines it has had of it, and the next run ap
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.functions.nulls import present
@@ -16,7 +16,7 @@ from tillsight.operators.orders import order_rollup
 from tillsight.schemas import BOOKED_LINES, DATE, LONG, MONEY_TOTAL, TEXT, TIMESTAMP, schema_of
 from tillsight.sources.scratch import materialize, stage
 from tillsight.sources.store import Table, Transaction, transaction
-from tillsight.sources.tables import recent_rows
+from tillsight.sources.tables import written_at
 
 ORDERS = Table(
     "orders",
@@ -100,28 +100,46 @@ def fold_into_months(store: Transaction, lines: DataFrame) -> DataFrame:
     return store.merge(MONTHS, materialize(additions), rules | {"last_restated_on": F.max})
 
 
+def _moment(time: datetime | str | None) -> Column:
+    return F.lit(time and str(time)).cast(TIMESTAMP)
+
+
+def _take_stock(lines: DataFrame, reached: Column, written: Column) -> Row:
+    """Count the lines before, in and after the load ``reached``, in one scan of ``loaded_at``.
+
+    Also tells when the files of that load and the later ones were written, and as ``newest`` the
+    last load with its own count and files.
+    """
+    loaded_at, load, size = F.col("loaded_at"), F.col("load"), F.col("size")
+    is_recent = reached.isNull() | (loaded_at >= reached)
+    loads = lines.groupBy(F.when(is_recent, loaded_at).alias("load")).agg(
+        F.count("*").alias("size"),
+        F.min(F.when(is_recent, written)).alias("first_file"),
+        F.max(F.when(is_recent, written)).alias("last_file"),
+    )
+    return loads.agg(
+        total(size).alias("lines"),
+        total(F.when(load.isNull(), size)).alias("older"),
+        total(F.when(load.isNull() | (load == reached), size)).alias("known"),
+        F.min("first_file").alias("first_file"),
+        F.max("last_file").alias("last_file"),
+        F.max(F.struct(*loads.columns)).alias("newest"),
+    ).first()
+
+
 def apply_loads(lines: DataFrame, store_dir: str, fold: Fold, through: datetime) -> None:
     """Fold the lines loaded by ``through`` that the store lacks; each fold needs its own store.
 
     Lines added to a load after a later one was applied cannot be told from those already there.
     They raise :class:`BackdatedLoadError` rather than go missing.
     """
-
-    def moment(time: datetime | str | None) -> Column:
-        return F.lit(time and str(time)).cast(TIMESTAMP)
-
-    loaded_at = F.col("loaded_at")
+    loaded_at, written = F.col("loaded_at"), written_at(lines)
     with transaction(lines.sparkSession, store_dir) as store:
         reached = store.progress.get("loaded_through")
         if reached and through < datetime.fromisoformat(reached):
             return
-        due = lines.where(loaded_at <= moment(through))
-        found = due.agg(
-            F.max(loaded_at).alias("newest"),
-            F.count("*").alias("lines"),
-            F.count_if(loaded_at < moment(reached)).alias("older"),
-            F.count_if(loaded_at <= moment(reached)).alias("known"),
-        ).first()
+        due = lines.where(loaded_at <= _moment(through))
+        found = _take_stock(due, _moment(reached), written)
         older = store.progress.get("older_lines", found.older)
         applied = store.progress.get("applied_lines", found.known)
         if found.older > older:
@@ -130,17 +148,19 @@ def apply_loads(lines: DataFrame, store_dir: str, fold: Fold, through: datetime)
         if found.lines == found.known and not stragglers:
             return
 
-        recent = recent_rows(due, loaded_at >= moment(reached)) if reached else due
-        new = recent.where(~loaded_at.eqNullSafe(moment(reached)))
+        recent = due.where(written.between(found.first_file, found.last_file))
+        new = recent.where(loaded_at > _moment(reached)) if reached else recent
         if stragglers:
-            reopened = recent.where(loaded_at == moment(reached))
+            reopened = recent.where(loaded_at == _moment(reached))
             new = new.union(reopened.exceptAll(store.read(_NEWEST_LOAD)))
         fold(store, new)
-        newest_load = store.replace(_NEWEST_LOAD, recent.where(loaded_at == moment(found.newest)))
+        newest = found.newest
+        in_its_files = written.between(newest.first_file, newest.last_file)
+        store.replace(_NEWEST_LOAD, due.where(in_its_files & (loaded_at == _moment(newest.load))))
         store.progress.update(
-            loaded_through=found.newest.isoformat(),
+            loaded_through=newest.load.isoformat(),
             applied_lines=found.lines,
-            older_lines=found.lines - newest_load.count(),
+            older_lines=found.lines - newest.size,
         )
 
 

@@ -23,20 +23,18 @@ def write_table(df: DataFrame, path: str) -> None:
         df.write.parquet(draft)
 
 
-def recent_rows(table: DataFrame, condition: Column) -> DataFrame:
-    """``table.where(condition)``, for rows that lie in files written at about the same time.
+def written_at(table: DataFrame) -> Column:
+    """When each row's file was written, or 0 if the table does not come straight from files.
 
-    Spark cannot skip Parquet files by a timestamp without a time zone. So one narrow scan finds
-    when the files that hold such rows were written, and later scans open only those files.
+    Spark cannot skip Parquet files by a timestamp without a time zone, but it can by this. So one
+    narrow scan finds when the wanted rows were written, and later scans open only those files.
     """
-    rows = table.where(condition)
     written = F.unix_micros("_metadata.file_modification_time")
     try:
-        span = rows.agg(F.min(written), F.max(written))
+        table.agg(F.min(written))
     except AnalysisException:
-        # The table does not come straight from files.
-        return rows
-    return rows.where(written.between(*span.first()))
+        return F.lit(0)
+    return written
 
 
 @dataclass(frozen=True)
