@@ -5,13 +5,15 @@ null therefore counts only in the subtotals that do not use that dimension.
 """
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import margin
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import total
+from tillsight.operators.spread import deal_by_key
 
 DIMENSIONS = ("month_end", "region", "category")
 
@@ -23,11 +25,44 @@ def _subtotals(df: DataFrame, *aggregates: Column) -> DataFrame:
     return subtotals.where("known").drop("known")
 
 
+def _grouping_id(subset: tuple[str, ...]) -> int:
+    """The number that a cube gives to the subtotals over these dimensions."""
+    return sum(2**bit for bit, name in enumerate(reversed(DIMENSIONS)) if name not in subset)
+
+
+def _first_sightings(lines: DataFrame, key: str) -> DataFrame:
+    """Per finest cell and subset, the keys whose first line in their subtotal lies in that cell.
+
+    With a key's lines sorted by the dimensions, a line is the first under some leading dimensions
+    if it differs in them from the line before. Every subset leads one of the three rotations.
+    """
+    keyed = lines.where(present(key)).select(key, *DIMENSIONS)
+    rows, firsts = deal_by_key(keyed, key, lambda heavy: heavy.distinct()), {}
+    for turn in range(len(DIMENSIONS)):
+        order, before = DIMENSIONS[turn:] + DIMENSIONS[:turn], F.col("before")
+        differs = [before.isNull(), *(~before[name].eqNullSafe(F.col(name)) for name in order)]
+        leading = {
+            f"{key}_{_grouping_id(order[:size])}": reduce(or_, differs[: size + 1])
+            for size in range(len(order) + 1)
+        }
+        further = {name: first for name, first in leading.items() if name not in firsts}
+        line_before = F.lag(F.struct(*order)).over(Window.partitionBy(key).orderBy(*order))
+        rows = rows.withColumn("before", line_before).withColumns(further)
+        firsts |= further
+    return rows.groupBy(*DIMENSIONS).agg(*(F.count_if(name).alias(name) for name in firsts))
+
+
+def _distinct_count(key: str) -> Column:
+    """Aggregate that adds up the :func:`_first_sightings` of the subtotal's own subset."""
+    by_subset = F.array(*(total(f"{key}_{subset}") for subset in range(2 ** len(DIMENSIONS))))
+    return F.get(by_subset, F.grouping_id().cast("int"))
+
+
 def revenue_mix(lines: DataFrame) -> DataFrame:
     """Lines, revenue, margin and exact distinct orders and buyers of every subtotal.
 
-    One cube with two distinct counts would copy every line 24 times. Instead the sums are rolled
-    up from the finest cells, and each distinct count runs on just the columns it needs.
+    A cube over the lines would copy each of them eight times per distinct count. Instead an order
+    or buyer counts on one of its lines in each subtotal, and only the finest cells are rolled up.
     """
     lines = lines.withColumn("month_end", F.last_day("order_date"))
     cells = lines.groupBy(*DIMENSIONS).agg(
@@ -35,13 +70,11 @@ def revenue_mix(lines: DataFrame) -> DataFrame:
         total("revenue").alias("revenue"),
         total(margin()).alias("margin"),
     )
-    sums = [F.sum(name).alias(name) for name in ("line_count", "revenue", "margin")]
-    orders = _subtotals(lines, F.count_distinct("order_id").alias("orders"))
-    buyers = _subtotals(lines, F.count_distinct("customer_id").alias("buyers"))
-    return (
-        _subtotals(cells, *sums)
-        .unionByName(orders, allowMissingColumns=True)
-        .unionByName(buyers, allowMissingColumns=True)
-        .groupBy(*DIMENSIONS)
-        .agg(*sums, total("orders").alias("orders"), total("buyers").alias("buyers"))
+    for key in ("order_id", "customer_id"):
+        cells = cells.unionByName(_first_sightings(lines, key), allowMissingColumns=True)
+    return _subtotals(
+        cells,
+        *(F.sum(name).alias(name) for name in ("line_count", "revenue", "margin")),
+        _distinct_count("order_id").alias("orders"),
+        _distinct_count("customer_id").alias("buyers"),
     )
