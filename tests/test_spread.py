@@ -1,11 +1,15 @@
 """Work per order or customer: tasks stay small as the rows grow, and results stay the same."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings
+from tillsight import schemas
 from tillsight.operators import spread
 from tillsight.operators.drilldown import DIMENSIONS, revenue_mix
+from tillsight.operators.quality import failing_lines
 
 SIZE = 12_000
 TASK_ROWS = 500
@@ -36,6 +40,10 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+def fullest_task(df) -> int:
+    return max(size for _, size in df.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_subtotals_count_exactly_without_a_cube_over_the_lines(lines, capsys):
     known = sum(((F.grouping(d) == 1) | F.col(d).isNotNull()).cast("int") for d in DIMENSIONS)
     counts = (F.count_distinct(key) for key in ("order_id", "customer_id"))
@@ -45,3 +53,17 @@ def test_subtotals_count_exactly_without_a_cube_over_the_lines(lines, capsys):
     found.explain()
     assert capsys.readouterr().out.count("Expand") == 1
     assert_same_rows(found.select(*DIMENSIONS, "orders", "buyers"), expected)
+
+
+def test_validation_shares_out_the_lines_of_a_busy_customer(spark, lines, monkeypatch):
+    buyers = lines.select("customer_id").where("customer_id != '7'").distinct()
+    accounts = buyers.withColumns({"region": F.lit("1"), "signup_date": F.lit(date(2024, 2, 1))})
+    tables = lines, accounts, frame(spark, [], schemas.CATEGORIES)
+    monkeypatch.setattr(
+        "tillsight.operators.quality.category_lookup",
+        lambda rows, prices: rows.join(F.broadcast(prices), "category", "left"),
+    )
+    found = failing_lines(*tables)
+    assert fullest_task(found) < 2 * TASK_ROWS
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", SIZE)
+    assert_same_rows(found, failing_lines(*tables))

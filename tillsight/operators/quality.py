@@ -12,6 +12,7 @@ from tillsight.functions.nulls import present
 from tillsight.functions.numbers import total
 from tillsight.operators.orders import order_rollup
 from tillsight.operators.pricing import category_lookup
+from tillsight.operators.spread import attach_by_key
 from tillsight.schemas import ORDER_LINES, TEXT, schema_of
 from tillsight.sources.scratch import stage
 from tillsight.sources.small_tables import literal_table
@@ -54,10 +55,11 @@ def failing_lines(lines: DataFrame, accounts: DataFrame, categories: DataFrame)
     price_list = categories.withColumnRenamed("margin_pct", "listed_margin")
     checks = line_checks()
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    # Staged, so that Spark can broadcast the conflicts or else split a huge order's lines.
+    conflicts, keys = stage(conflicting_orders(lines)), lines.select("order_id", "customer_id")
     return (
-        # Staged, so that Spark can broadcast the conflicts or else split a huge order's lines.
-        lines.join(stage(conflicting_orders(lines)), "order_id", "left")
-        .join(account_facts, "customer_id", "left")
+        lines.transform(attach_by_key, conflicts, "order_id", keys)
+        .transform(attach_by_key, account_facts, "customer_id", keys)
         .transform(category_lookup, price_list)
         .where(reduce(or_, checks.values()))
         .select(*lines.columns, failed.alias("failed_checks"))
