@@ -59,6 +59,21 @@ def test_rows_at_finds_order_statistics(rows):
     assert found == {place: in_order[place] for place in places}
 
 
+def test_rows_at_in_bands_finds_the_same_order_statistics(rows):
+    banded = rows.dropna(subset="value").withColumn("band", F.floor(F.col("value") / 30) - 5)
+    in_order = banded.orderBy("value", "id").collect()
+    places = [0, 1, 2_000, 2_001, 4_000, len(in_order) - 1]
+    found = ranking.rows_at_in_bands(banded, ["value", "id"], places)
+    assert found == {place: in_order[place] for place in places}
+
+
+def test_the_search_for_a_range_is_compiled_and_survives_a_filter(rows, capsys):
+    ranking.in_order(rows, ["value", "id"]).where("_range = 3").explain()
+    plan = capsys.readouterr().out
+    assert "lambdafunction" not in plan
+    assert plan.count("CASE WHEN") <= ranking.MAX_RANGES.bit_length()
+
+
 def test_labels_get_the_same_numbers_however_many_there_are(rows, monkeypatch):
     in_one_task = ranking.rank_by_measure(rows, "id", "value", "weight")
     monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", SIZE - 1)

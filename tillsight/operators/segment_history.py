@@ -4,6 +4,7 @@ Customers are segmented anew at each month's end, from the orders dated up to it
 any order ages everyone alike and changes no segment, so only months with orders are worked out.
 """
 
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillsight.functions.nulls import present
-from tillsight.operators.ranking import rows_at
+from tillsight.functions.numbers import as_double
+from tillsight.operators.ranking import rows_at_in_bands
 from tillsight.operators.rfm import BINS, MEASURES, cut_places, rfm_segment
+from tillsight.operators.spread import partition_count
 from tillsight.schemas import INT, MONEY_TOTAL, schema_of
 from tillsight.sources.scratch import stage
 from tillsight.sources.small_tables import literal_table
 
+# Bands about 3% wide. A number of 38 digits then lies fewer than 3,000 bands from zero.
+_BANDS_PER_LOG = 32
+_BANDS_PER_MEASURE = 6_000
+
 
 def _standings(orders: DataFrame) -> DataFrame:
     """Each customer's measures at the end of every month from their first; ``period`` counts it."""
@@ -43,18 +50,30 @@ def _standings(orders: DataFrame) -> DataFrame:
     )
 
 
+def _banded(standings: DataFrame, measure: str) -> DataFrame:
+    """A measure's values, in bands that ascend with the period, the measure and the value."""
+    number = as_double(measure)
+    block = F.col("period").cast("long") * len(MEASURES) + MEASURES.index(measure)
+    magnitude = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG)
+    return standings.select(
+        (block * _BANDS_PER_MEASURE + magnitude).alias("band"),
+        F.col(measure).cast(MONEY_TOTAL).alias("value"),
+        "customer_id",
+    )
+
+
 def _cuts(standings: DataFrame) -> DataFrame:
     """One row per period with each measure's exact cuts, all found in a single search."""
     sizes = dict(sorted(standings.groupBy("period").count().collect()))
-    values = F.array(*(F.col(measure).cast(MONEY_TOTAL) for measure in MEASURES))
-    stacked = standings.select("period", F.posexplode(values).alias("no", "value"), "customer_id")
+    stacked = reduce(DataFrame.union, (_banded(standings, measure) for measure in MEASURES))
     blocks = [(period, measure) for period in sizes for measure in MEASURES]
     *starts, size = accumulate((sizes[period] for period, _ in blocks), initial=0)
     places = {
         block: [start + place for place in cut_places(sizes[block[0]])]
         for block, start in zip(blocks, starts, strict=True)
     }
-    found = rows_at(stacked, stacked.columns, set().union(*places.values()), size) if size else {}
+    wanted = set().union(*places.values())
+    found = rows_at_in_bands(stacked, ["value", "customer_id"], wanted) if size else {}
     rows = [
         (period, *([found[place].asDict() for place in places[period, m]] for m in MEASURES))
         for period in sizes
@@ -69,7 +88,8 @@ def _quintile(measure: str, ids_split_ties: bool = False) -> Column:
         tied_below = (F.col(measure) == cut.value) & (F.col("customer_id") > cut.customer_id)
         return (F.col(measure) > cut.value) | (tied_below & ids_split_ties)
 
-    return 1 + F.size(F.filter(f"{measure}_cuts", below))
+    cuts = (F.col(f"{measure}_cuts")[index] for index in range(BINS - 1))
+    return sum((F.when(below(cut), 1).otherwise(0) for cut in cuts), F.lit(1))
 
 
 def segment_history(orders: DataFrame) -> DataFrame:
@@ -90,6 +110,7 @@ def segment_history(orders: DataFrame) -> DataFrame:
         standings.join(F.broadcast(_cuts(standings)), "period")
         .withColumns(scores)
         .transform(rfm_segment)
+        .repartition(partition_count(standings, standings.count()), "customer_id")
         .withColumn("previous_segment", F.lag("segment").over(history))
         .where(~F.col("segment").eqNullSafe(F.col("previous_segment")))
         .select("customer_id", "valid_from", valid_to, "segment", "previous_segment", *MEASURES)
