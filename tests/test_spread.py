@@ -10,6 +10,8 @@ from tillsight import schemas
 from tillsight.operators import spread
 from tillsight.operators.drilldown import DIMENSIONS, revenue_mix
 from tillsight.operators.quality import failing_lines
+from tillsight.operators.risk import revenue_at_risk
+from tillsight.sources.scratch import stage
 
 SIZE = 12_000
 TASK_ROWS = 500
@@ -67,3 +69,14 @@ def test_validation_shares_out_the_lines_of_a_busy_customer(spark, lines, monkey
     assert fullest_task(found) < 2 * TASK_ROWS
     monkeypatch.setattr(spread, "ROWS_PER_TASK", SIZE)
     assert_same_rows(found, failing_lines(*tables))
+
+
+def test_revenue_at_risk_shuffles_ordinary_orders_by_customer_only(lines, capsys):
+    orders = lines.withColumnRenamed("revenue", "order_value")
+    buyers = stage(orders.groupBy("customer_id").agg(F.max("order_date").alias("last_order")))
+    rfm = buyers.withColumns({"segment": F.lit("all"), "recency": F.lit(1)})
+    found = revenue_at_risk(buyers.withColumn("probability", F.lit(0.5)), rfm, orders, 365)
+    found.explain()
+    assert f", {SIZE // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    spent = orders.dropna(subset=["customer_id", "order_date"]).agg(F.sum("order_value"))
+    assert_same_rows(found.select("recent_revenue"), spent)

@@ -10,6 +10,12 @@ from tillsight.functions.numbers import as_double, ratio, total
 from tillsight.operators.churn import INACTIVE_DAYS
 from tillsight.operators.evaluation import CHURN_THRESHOLD
 from tillsight.operators.ranking import in_order, running_sums
+from tillsight.operators.spread import deal_by_key
+
+
+def _daily_spend(orders: DataFrame) -> DataFrame:
+    spend = F.sum("order_value").alias("order_value")
+    return orders.groupBy("customer_id", "order_date").agg(spend)
 
 
 def revenue_at_risk(
@@ -29,8 +35,8 @@ def revenue_at_risk(
     age = F.datediff("last_order", "order_date") + F.when(lapsed, 1).otherwise(F.col("recency"))
     in_last_horizon = total(F.when(age <= horizon_days, F.col("order_value")))
     customers = (
-        orders.groupBy("customer_id", "order_date")
-        .agg(F.sum("order_value").alias("order_value"))
+        orders.select("customer_id", "order_date", "order_value")
+        .transform(deal_by_key, "customer_id", _daily_spend)
         .join(rfm, "customer_id")
         .groupBy("customer_id", "segment", "recency")
         .agg(F.greatest(in_last_horizon, F.lit(0)).alias("spend"))
