@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings
 from tillsight import schemas
+from tillsight.models import customer_spend
 from tillsight.operators import spread
 from tillsight.operators.drilldown import DIMENSIONS, revenue_mix
 from tillsight.operators.quality import failing_lines
@@ -80,3 +81,14 @@ def test_revenue_at_risk_shuffles_ordinary_orders_by_customer_only(lines, capsys
     assert f", {SIZE // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
     spent = orders.dropna(subset=["customer_id", "order_date"]).agg(F.sum("order_value"))
     assert_same_rows(found.select("recent_revenue"), spent)
+
+
+def test_spend_outlooks_are_worked_out_in_small_tasks(lines, monkeypatch):
+    staged = []
+    monkeypatch.setattr(customer_spend, "stage", lambda df: staged.append(df) or df)
+    orders = lines.withColumnRenamed("revenue", "order_value")
+    found = customer_spend.predict_spend(orders, F.lit(date(2024, 8, 1)))
+    assert fullest_task(*staged) < TASK_ROWS
+    dated = orders.dropna(subset=["customer_id", "order_date"])
+    expected = dated.groupBy("customer_id").sum("order_value")
+    assert_same_rows(found.select("customer_id", "monetary"), expected)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.nulls import present
 from tillsight.functions.numbers import as_double, ratio, total
 from tillsight.operators.churn import INACTIVE_DAYS
+from tillsight.operators.spread import aggregate_by_key
 from tillsight.sources.scratch import stage
 
 # An order's weight in the pace falls to 1/e in this many days.
@@ -64,9 +65,12 @@ def predict_spend(
 ) -> DataFrame:
     """Per buyer before ``cutoff``: spend so far, and the actual and predicted spend from it on.
 
-    Orders from the cutoff on never influence ``predicted``, which is never negative.
+    Orders from the cutoff on never influence ``predicted``, which is never negative. The orders
+    are read more than once, so they should be staged.
     """
-    outlooks = stage(_outlooks(orders, cutoff, horizon_days))
+    outlooks = stage(
+        aggregate_by_key(orders, "customer_id", lambda some: _outlooks(some, cutoff, horizon_days))
+    )
     now, earlier = (outlooks.where(test) for test in ("back = 0", "back > 0"))
     held = ratio(F.sum("placed") + CELL_PRIOR_ORDERS, F.sum("at_pace") + CELL_PRIOR_ORDERS)
     shares = earlier.groupBy(_CELL).agg(held.alias("share"))
