@@ -10,6 +10,7 @@ from tillsight import schemas
 from tillsight.models import customer_spend
 from tillsight.operators import spread
 from tillsight.operators.drilldown import DIMENSIONS, revenue_mix
+from tillsight.operators.orders import order_baskets
 from tillsight.operators.quality import failing_lines
 from tillsight.operators.risk import revenue_at_risk
 from tillsight.sources.scratch import stage
@@ -92,3 +93,15 @@ def test_spend_outlooks_are_worked_out_in_small_tasks(lines, monkeypatch):
     dated = orders.dropna(subset=["customer_id", "order_date"])
     expected = dated.groupBy("customer_id").sum("order_value")
     assert_same_rows(found.select("customer_id", "monetary"), expected)
+
+
+def test_baskets_are_rolled_up_in_small_tasks(lines):
+    found = order_baskets(lines)
+    assert fullest_task(found) < TASK_ROWS
+    expected = lines.groupBy("order_id").agg(
+        *map(F.min, ("customer_id", "order_date", "region")),
+        F.sum("revenue"),
+        F.count_distinct("category"),
+        F.avg(F.col("discount_pct").cast("double")),
+    )
+    assert_same_rows(found, expected)
