@@ -10,6 +10,7 @@ from tillsight import schemas
 from tillsight.models import customer_spend
 from tillsight.operators import spread
 from tillsight.operators.drilldown import DIMENSIONS, revenue_mix
+from tillsight.operators.features import customer_features
 from tillsight.operators.orders import order_baskets
 from tillsight.operators.quality import failing_lines
 from tillsight.operators.risk import revenue_at_risk
@@ -105,3 +106,14 @@ def test_baskets_are_rolled_up_in_small_tasks(lines):
         F.avg(F.col("discount_pct").cast("double")),
     )
     assert_same_rows(found, expected)
+
+
+def test_customer_features_are_gathered_in_small_tasks(lines):
+    baskets = lines.withColumnsRenamed(
+        {"revenue": "order_value", "quantity": "n_categories", "discount_pct": "avg_discount"}
+    )
+    found = customer_features(baskets)
+    assert fullest_task(found) < TASK_ROWS
+    buyers = lines.dropna(subset="customer_id").groupBy("customer_id")
+    expected = buyers.agg(F.count("*"), F.sum("revenue"))
+    assert_same_rows(found.select("customer_id", "frequency", "monetary"), expected)

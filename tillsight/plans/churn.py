@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.numbers import decimals_as_doubles
 from tillsight.models.splits import stratified_split
 from tillsight.operators import churn, estimates, features, purchase_gaps, risk, survival
-from tillsight.operators.orders import order_baskets, order_rollup, rfm_base, snapshot_of
+from tillsight.operators.orders import order_rollup, rfm_base, snapshot_of
 from tillsight.sources.tables import ShopTables
 
 
@@ -56,7 +56,7 @@ def monthly_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying account's orders, spend, basket breadth, discount use, recency and tenure."""
     shop = ShopTables(spark, data_dir)
-    buyers = features.customer_features(order_baskets(shop.lines))
+    buyers = features.customer_features(features.staged_baskets(shop.lines))
     profiles = churn.features_with_customer(buyers, shop.accounts, snapshot_of(shop.lines))
     return decimals_as_doubles(
         profiles.select(
@@ -81,9 +81,8 @@ def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_forward_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features as they stood 90 days before the snapshot, labelled by the 90 days since."""
     shop = ShopTables(spark, data_dir)
-    return decimals_as_doubles(
-        features.forward_table(order_baskets(shop.lines), shop.accounts, snapshot_of(shop.lines))
-    )
+    history = features.staged_baskets(shop.lines), shop.accounts, snapshot_of(shop.lines)
+    return decimals_as_doubles(features.forward_table(*history))
 
 
 def churn_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
