@@ -11,7 +11,7 @@ from tests.awkward_tables import awkward_tables
 from tests.support import SMALL_FOREST, Stopped, rows_of, run_sql, stop, write_tables
 from tillsight.cli import main
 from tillsight.jobs import churn, names, refresh
-from tillsight.jobs.analysis import run_sales_analysis
+from tillsight.jobs.analysis import publish_analysis, run_sales_analysis
 from tillsight.jobs.ingest import ACCOUNTS, CUSTOMER_FEED, ORDER_FEED
 from tillsight.jobs.prepare import export_inputs, run_preparation
 from tillsight.plans import cohorts, customers, loading_sql, quality, reports, shared_sql
@@ -204,3 +204,13 @@ def test_queries_can_be_listed_and_saved_from_the_command_line(spark, small_dir,
     assert len(pq.read_table(tmp_path / "kpis")) == 1
     with pytest.raises(SystemExit, match="publishes nothing"):
         main(["query", "sales_kpis", "--input", small_dir, "--output", str(tmp_path)])
+
+
+def test_both_jobs_share_one_rollup_and_publish_the_same_report(awkward, tmp_path, monkeypatch):
+    tables, apart, together = (awkward.lines, awkward.accounts), tmp_path / "a", tmp_path / "b"
+    publish_analysis(*tables, str(apart))
+    churn.publish_churn(*tables, str(apart), SMALL_FOREST)
+    monkeypatch.setattr("tillsight.jobs.analysis.stage", stop)
+    monkeypatch.setattr("tillsight.operators.features.staged_baskets", stop)
+    churn.publish_analysis_and_churn(*tables, str(together), SMALL_FOREST)
+    assert document(together, names.REPORT_JSON) == document(apart, names.REPORT_JSON)

@@ -95,16 +95,20 @@ def analysis_report(
     return dict(zip(sections, side_by_side(lines.sparkSession, *sections.values()), strict=True))
 
 
-def publish_analysis(lines: DataFrame, accounts: DataFrame, outputs: Outputs | str) -> dict:
+def publish_analysis(
+    lines: DataFrame, accounts: DataFrame, outputs: Outputs | str, baskets: DataFrame | None = None
+) -> dict:
     """Publish the RFM file and the report in place of earlier ones, and return its ``kpis``.
 
-    The lines are read twice, to condense them and to roll them up into orders.
+    The lines are read to condense them, and again to roll them up into orders unless their staged
+    ``baskets`` are given.
     """
     spark, outputs = lines.sparkSession, Outputs.of(outputs)
+    rollup = order_rollup(lines).drop("order_id", "region")
     condensed, orders = side_by_side(
         spark,
         partial(materialize, sales.condensed_lines(lines)),
-        partial(stage, order_rollup(lines).drop("order_id", "region")),
+        lambda: stage(rollup) if baskets is None else baskets,
     )
     scored = rfm.rfm_scores(orders, snapshot_of(condensed))
     report = analysis_report(condensed, orders, accounts, scored)

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.jobs.analysis import load_inputs, parallel_lists
+from tillsight.jobs.analysis import load_inputs, parallel_lists, publish_analysis
 from tillsight.jobs.names import Inputs, Outputs
 from tillsight.models.churn import fit_descriptive_model
 from tillsight.models.forest import DEFAULT_FOREST, ForestSettings
 from tillsight.operators import evaluation
 from tillsight.operators.churn import churn_rate
+from tillsight.operators.features import staged_baskets
 from tillsight.operators.orders import snapshot_of
 from tillsight.session import side_by_side
 from tillsight.sources.csv_files import read_rfm
@@ -67,13 +68,14 @@ def publish_churn(
     accounts: DataFrame,
     outputs: Outputs | str,
     settings: ForestSettings = DEFAULT_FOREST,
+    baskets: DataFrame | None = None,
 ) -> dict:
     """Publish the churn section, on its own and merged into the published analysis."""
     spark, outputs = lines.sparkSession, Outputs.of(outputs)
     report = read_json(spark, outputs.report)
     _require_same_snapshot(lines, outputs.rfm)
 
-    model, eligible = fit_descriptive_model(lines, accounts, settings)
+    model, eligible = fit_descriptive_model(lines, accounts, settings, baskets)
     scored = model.score(eligible.where(F.col("split") == "test"))
     held_out = materialize(scored.select("churned", F.col("probability").alias("score")))
     churn = churn_report(held_out, eligible, model.feature_importance())
@@ -84,6 +86,18 @@ def publish_churn(
     return churn
 
 
+def publish_analysis_and_churn(
+    lines: DataFrame,
+    accounts: DataFrame,
+    outputs: Outputs | str,
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> dict:
+    """Publish the analysis and then its churn section, from one rollup of the lines."""
+    baskets = staged_baskets(lines)
+    publish_analysis(lines, accounts, outputs, baskets)
+    return publish_churn(lines, accounts, outputs, settings, baskets)
+
+
 def run_churn_model(
     spark: SparkSession,
     inputs: Inputs | str,

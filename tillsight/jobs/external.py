@@ -5,8 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.jobs.analysis import publish_analysis
-from tillsight.jobs.churn import publish_churn
+from tillsight.jobs.churn import publish_analysis_and_churn
 from tillsight.jobs.names import Outputs
 from tillsight.models.forest import DEFAULT_FOREST, ForestSettings
 from tillsight.operators.conform import accounts_from_lines, conform_transactions, parse_fields
@@ -49,7 +48,6 @@ def run_external_csv(
     """Publish the RFM file, the churn section and the merged report; list the report's numbers."""
     lines = read_external_lines(spark, path, layout)
     accounts = stage(accounts_from_lines(lines))
-    publish_analysis(lines, accounts, outputs)
-    publish_churn(lines, accounts, outputs, settings)
+    publish_analysis_and_churn(lines, accounts, outputs, settings)
     report = read_report(spark, Outputs.of(outputs).report)
     return analysis_numbers(report).unionByName(population_numbers(report))

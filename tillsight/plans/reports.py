@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.numbers import decimals_as_doubles
 from tillsight.jobs import analysis, names, prepare, refresh
-from tillsight.jobs.churn import publish_churn
+from tillsight.jobs.churn import publish_analysis_and_churn
 from tillsight.operators.churn import churn_rate, churn_status
 from tillsight.operators.dashboard import headline_metrics
 from tillsight.operators.evaluation import roc_auc, scored_cases
@@ -58,9 +58,7 @@ def churn_model_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark, "churn")
     shop = ShopTables(spark, data_dir)
     prepare.export_inputs(shop.lines, shop.accounts, output_dir, by_date=False)
-    lines, accounts = analysis.load_inputs(spark, output_dir)
-    analysis.publish_analysis(lines, accounts, output_dir)
-    publish_churn(lines, accounts, output_dir)
+    publish_analysis_and_churn(*analysis.load_inputs(spark, output_dir), output_dir)
     return churn_numbers(read_report(spark, child(output_dir, names.REPORT_JSON)))
 
 
