@@ -209,13 +209,22 @@ class Transaction(Store):
         return self._scan_changes(table, part).where("NOT _removed").drop("_removed")
 
     def merge(
-        self, table: Table, rows: DataFrame, rules: Mapping[str, Callable[[str], Column]]
+        self,
+        table: Table,
+        rows: DataFrame,
+        rules: Mapping[str, Callable[[str], Column]],
+        fresh: DataFrame | None = None,
     ) -> DataFrame:
-        """Fold ``rows`` into the stored row with their key; ``rules`` aggregate each column."""
+        """Fold ``rows`` into the stored row with their key; ``rules`` aggregate each column.
+
+        ``fresh`` rows share their key with no other row, so they are stored without a shuffle.
+        """
         parts = self.lookup(table, rows).unionByName(cast_to(rows, table.schema))
         merged = parts.groupBy(*table.key).agg(
             *(aggregate(name).alias(name) for name, aggregate in rules.items())
         )
+        if fresh is not None:
+            merged = cast_to(merged, table.schema).unionByName(cast_to(fresh, table.schema))
         return self.upsert(table, merged)
 
     def commit(self) -> None:

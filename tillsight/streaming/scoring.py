@@ -1,15 +1,19 @@
 """Live churn probabilities from a saved model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
 
 from tillsight.functions.months import date_of_day
+from tillsight.functions.nulls import present
 from tillsight.functions.numbers import ratio, total
 from tillsight.models.forest import ChurnModel
 from tillsight.operators.churn import churn_eligible, features_with_customer
 from tillsight.operators.features import discount_units, mean_discount
+from tillsight.operators.spread import aggregate_by_key
 from tillsight.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, schema_of
 from tillsight.sources.scratch import stage
 from tillsight.sources.store import Table, Transaction, within_span
@@ -59,25 +63,43 @@ _ORDER_CATEGORIES = Table("order_categories", schema_of(order_id=TEXT, category=
 
 
 def _fold_into_baskets(store: Transaction, pieces: DataFrame) -> DataFrame:
-    new_categories = store.append_unseen(_ORDER_CATEGORIES, pieces)
+    fresh, others = pieces.where("fresh"), pieces.where("NOT fresh")
+    pairs = "order_id", F.explode("categories").alias("category")
+    new_categories = store.append_unseen(_ORDER_CATEGORIES, others.select(*pairs))
+    store.append(_ORDER_CATEGORIES, fresh.select(*pairs))
     counted = new_categories.withColumn("n_categories", F.lit(1))
-    additions = pieces.unionByName(counted, allowMissingColumns=True)
+    additions = others.unionByName(counted, allowMissingColumns=True)
     sums = dict.fromkeys(("order_value", "n_categories", "discount_total", "discount_lines"), total)
-    return store.merge(_BASKETS, additions, {"customer_id": F.min, "order_date": F.min, **sums})
+    rules = {"customer_id": F.min, "order_date": F.min, **sums}
+    complete = fresh.withColumn("n_categories", F.size("categories"))
+    return store.merge(_BASKETS, additions, rules, fresh=complete)
+
 
+def _basket_pieces(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines merged into one piece per order, or one per category for a huge order.
 
-def _basket_pieces(lines: DataFrame) -> DataFrame:
-    """The lines, read once and merged where only their amounts differ."""
-    return stage(
-        lines.groupBy("order_id", "customer_id", "order_date", "category").agg(
-            F.sum("revenue").alias("order_value"),
-            F.sum("discount_pct").alias("discount_total"),
+    A piece is ``fresh`` if it is all there is of its order, which then needs no further merging.
+    """
+
+    def merged(some: DataFrame, whole: bool) -> DataFrame:
+        pieces = some.groupBy("order_id" if whole else ["order_id", "category"]).agg(
+            F.min("customer_id").alias("customer_id"),
+            F.min("order_date").alias("order_date"),
+            total("revenue").alias("order_value"),
+            total("discount_pct").alias("discount_total"),
             F.count("discount_pct").alias("discount_lines"),
+            F.array_distinct(F.collect_list("category")).alias("categories"),
         )
+        return pieces.drop("category").withColumn("fresh", present("order_id") & F.lit(whole))
+
+    pieces = aggregate_by_key(
+        lines, "order_id", partial(merged, whole=True), if_heavy=partial(merged, whole=False)
     )
+    marked = pieces.join(stored.select("order_id", F.lit(True).alias("known")), "order_id", "left")
+    return stage(marked.withColumn("fresh", F.col("fresh") & F.isnull("known")).drop("known"))
 
 
-def _update_features(store: Transaction, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _update_features(store: Transaction, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the customers whom a batch affects, and the new features of those with orders."""
     units = discount_units(ratio("discount_total", "discount_lines"))
     running = RunningTotals(
@@ -90,7 +112,8 @@ def _update_features(store: Transaction, pieces: DataFrame) -> tuple[DataFrame,
         },
         maxima={"last_order": F.col("order_date"), "distinct_categories": F.col("n_categories")},
     )
-    totals = running.after(store, store.lookup(_BASKETS, pieces), _fold_into_baskets(store, pieces))
+    stored = stage(store.lookup(_BASKETS, lines))
+    totals = running.after(store, stored, _fold_into_baskets(store, _basket_pieces(lines, stored)))
     features = totals.where(F.col("frequency") > 0).withColumns(
         {
             "avg_order_value": ratio("monetary", "frequency"),
@@ -111,9 +134,9 @@ def keep_churn_scores(
     model = ChurnModel.load(lines.sparkSession, model_dir)
 
     def apply_batch(store: Transaction, batch: DataFrame) -> None:
-        pieces = _basket_pieces(batch)
-        affected, features = _update_features(store, pieces)
-        before, now = advance_snapshot(store, pieces)
+        arrived = stage(batch)
+        affected, features = _update_features(store, arrived)
+        before, now = advance_snapshot(store, arrived)
 
         def scores(buyers: DataFrame, known: DataFrame) -> DataFrame:
             as_of = date_of_day(now)
