@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import frame, rows_of, run_sql
-from tillsight.operators import rfm
+from tillsight.operators import ranking, rfm
 from tillsight.plans import customers, customers_sql
 
 BUYERS = "customer_id long, recency int, frequency long, monetary decimal(38,2)"
@@ -105,3 +105,20 @@ def test_sketched_scores_keep_their_bound_at_every_size(spark, request, tables):
     ):
         below = exact[measure].rank(method=ties) - 1
         assert below.between((quintile - 1) * last / 5 - leeway, quintile * last / 5 + leeway).all()
+
+
+def test_exact_cuts_search_only_the_values_near_a_cut(spark, monkeypatch):
+    buyers = spark.range(5_001).selectExpr(
+        "id AS customer_id",
+        "int(id) AS recency",
+        "id div 3 AS frequency",
+        "CAST(if(id < 10, NULL, id - 2500) AS decimal(38,2)) AS monetary",
+    )
+    rows_at, searched = ranking.rows_at, []
+    monkeypatch.setattr(
+        ranking, "rows_at", lambda df, *args: searched.append(df.count()) or rows_at(df, *args)
+    )
+    cuts = rfm.exact_cuts(buyers)
+    assert 0 < sum(searched) < 1_500
+    for measure in rfm.MEASURES:
+        assert [cut.customer_id for cut in cuts[measure]] == [1_000, 2_000, 3_000, 4_000]

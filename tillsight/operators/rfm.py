@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.nulls import present
-from tillsight.functions.numbers import mean, round_half_even
+from tillsight.functions.numbers import as_double, mean, round_half_even
 from tillsight.operators.orders import recency_days, rfm_base
 from tillsight.operators.quantiles import ids_near, quantile_grid, value_near
-from tillsight.operators.ranking import in_order, rows_at, with_position
+from tillsight.operators.ranking import in_order, rows_at_in_bands, with_position
 from tillsight.schemas import DOUBLE, INT, LONG, MONEY_TOTAL, RFM, TEXT, schema_of
 from tillsight.sources.scratch import materialize
 from tillsight.sources.small_tables import literal_table
@@ -28,6 +28,10 @@ from tillsight.sources.small_tables import literal_table
 BINS = 5
 MEASURES = ("recency", "frequency", "monetary")
 
+# Bands about 3% wide. A number of 38 digits then lies fewer than 3,000 bands from zero.
+_BANDS_PER_LOG = 32
+_BANDS_PER_MEASURE = 6_000
+
 Cuts = dict[str, list[Row]]
 
 
@@ -56,20 +60,33 @@ def rfm_measures(orders: DataFrame, snapshot: Column) -> DataFrame:
     return recency_days(rfm_base(orders).where(present("last_order")), snapshot)
 
 
+def banded_measures(buyers: DataFrame, period: Column) -> DataFrame:
+    """A row per buyer and measure, in bands that ascend with the period, measure and value."""
+
+    def banded(measure: str) -> DataFrame:
+        number = as_double(measure)
+        block = period.cast("long") * len(MEASURES) + MEASURES.index(measure)
+        magnitude = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG)
+        nulls_first = F.coalesce(magnitude, F.lit(-_BANDS_PER_MEASURE // 2))
+        return buyers.select(
+            (block * _BANDS_PER_MEASURE + nulls_first).alias("band"),
+            F.col(measure).cast(MONEY_TOTAL).alias("value"),
+            "customer_id",
+        )
+
+    return reduce(DataFrame.union, map(banded, MEASURES))
+
+
 def _values_at(buyers: DataFrame, size: int, places: Sequence[int]) -> Cuts:
     """For each measure, the ``value`` and ``customer_id`` at these places of its order."""
     if size == 0:
         return {measure: [] for measure in MEASURES}
-    one_per_measure = (
-        buyers.select(F.lit(measure_no), F.col(measure).cast(MONEY_TOTAL), "customer_id")
-        for measure_no, measure in enumerate(MEASURES)
-    )
-    stacked = reduce(DataFrame.union, one_per_measure).toDF("measure_no", "value", "customer_id")
+    stacked = banded_measures(buyers, period=F.lit(0))
     wanted = {
         measure: [measure_no * size + place for place in places]
         for measure_no, measure in enumerate(MEASURES)
     }
-    found = rows_at(stacked, stacked.columns, set().union(*wanted.values()), size * len(MEASURES))
+    found = rows_at_in_bands(stacked, ["value", "customer_id"], set().union(*wanted.values()))
     return {measure: [found[place] for place in wanted[measure]] for measure in MEASURES}
 
 

@@ -4,7 +4,6 @@ Customers are segmented anew at each month's end, from the orders dated up to it
 any order ages everyone alike and changes no segment, so only months with orders are worked out.
 """
 
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,18 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillsight.functions.nulls import present
-from tillsight.functions.numbers import as_double
 from tillsight.operators.ranking import rows_at_in_bands
-from tillsight.operators.rfm import BINS, MEASURES, cut_places, rfm_segment
+from tillsight.operators.rfm import BINS, MEASURES, banded_measures, cut_places, rfm_segment
 from tillsight.operators.spread import partition_count
 from tillsight.schemas import INT, MONEY_TOTAL, schema_of
 from tillsight.sources.scratch import stage
 from tillsight.sources.small_tables import literal_table
 
-# Bands about 3% wide. A number of 38 digits then lies fewer than 3,000 bands from zero.
-_BANDS_PER_LOG = 32
-_BANDS_PER_MEASURE = 6_000
-
 
 def _standings(orders: DataFrame) -> DataFrame:
     """Each customer's measures at the end of every month from their first; ``period`` counts it."""
@@ -50,22 +44,10 @@ def _standings(orders: DataFrame) -> DataFrame:
     )
 
 
-def _banded(standings: DataFrame, measure: str) -> DataFrame:
-    """A measure's values, in bands that ascend with the period, the measure and the value."""
-    number = as_double(measure)
-    block = F.col("period").cast("long") * len(MEASURES) + MEASURES.index(measure)
-    magnitude = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG)
-    return standings.select(
-        (block * _BANDS_PER_MEASURE + magnitude).alias("band"),
-        F.col(measure).cast(MONEY_TOTAL).alias("value"),
-        "customer_id",
-    )
-
-
 def _cuts(standings: DataFrame) -> DataFrame:
     """One row per period with each measure's exact cuts, all found in a single search."""
     sizes = dict(sorted(standings.groupBy("period").count().collect()))
-    stacked = reduce(DataFrame.union, (_banded(standings, measure) for measure in MEASURES))
+    stacked = banded_measures(standings, F.col("period"))
     blocks = [(period, measure) for period in sizes for measure in MEASURES]
     *starts, size = accumulate((sizes[period] for period, _ in blocks), initial=0)
     places = {
