@@ -108,6 +108,13 @@ def test_baskets_are_rolled_up_in_small_tasks(lines):
     assert_same_rows(found, expected)
 
 
+def test_only_a_huge_order_takes_a_distinct_count(lines, capsys):
+    order_baskets(lines.where("order_id != 'bulk'")).explain()
+    assert "count(distinct" not in capsys.readouterr().out
+    order_baskets(lines).explain()
+    assert "count(distinct" in capsys.readouterr().out
+
+
 def test_customer_features_are_gathered_in_small_tasks(lines):
     baskets = lines.withColumnsRenamed(
         {"revenue": "order_value", "quantity": "n_categories", "discount_pct": "avg_discount"}
