@@ -4,12 +4,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, assert_rows, documents, odd_documents, prose, table_rows
-from tests.support import session_settings
+from tests.support import session_settings, write_tables
 from tillsight.llm.prefix_free import Geometry, trigger_starts
 from tillsight.llm.queries import repeated_passages
 from tillsight.llm.repeats import find_repeats, remove_repeats
@@ -98,7 +99,22 @@ def test_no_documents(spark):
 def test_query_matches_a_count_of_every_window(spark, small_dir):
     counted = counted_at_every_byte(table_rows(small_dir, "documents", "doc_id", "text"), 400)
     expected = [
-        (i, size, gone, len(spans), hashlib.sha256(kept).hexdigest())
+        (i, size, gone, len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for i, size, spans, gone, kept in counted
     ]
     assert_rows(repeated_passages(spark, small_dir), expected)
+
+
+def test_query_flags_documents_by_their_repeats_and_not_their_length(spark, tmp_path):
+    just, short = (prose(n, 200).encode("ascii", "ignore")[:n].decode() for n in (400, 399))
+    repeating = {1: just, 2: f"{prose(2, 2000)} {just}", 3: prose(3, 100) * 2}
+    clean = {4: f"1{short}2", 5: f"3{short}4", 6: prose(6, 5000), 7: "", 8: None}
+    texts = repeating | clean
+    table = pa.table({"doc_id": list(texts), "text": list(texts.values())})
+    result = repeated_passages(spark, write_tables(tmp_path, {"documents": table}))
+    assert result.dtypes == [
+        *((name, "bigint") for name in ("doc_id", "n_bytes", "n_removed", "n_spans")),
+        ("kept_sha256", "string"),
+        ("has_repeats", "boolean"),
+    ]
+    assert_rows(result.select("doc_id", "has_repeats"), [(i, i in repeating) for i in texts])
